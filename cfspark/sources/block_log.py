@@ -51,15 +51,15 @@ def classify_block_log(
             header,
             F.struct(
                 F.col("line_no").alias("at"),
-                F.try_cast(F.get(parts, 0), "long").alias("user_id"),
-                F.coalesce(F.try_cast(F.get(parts, 1), "long"), F.lit(_MAX_LONG)).alias("n"),
+                (F.get(parts, 0)).try_cast("long").alias("user_id"),
+                F.coalesce((F.get(parts, 1)).try_cast("long"), F.lit(_MAX_LONG)).alias("n"),
             ),
         ).alias("_header"),
         header.alias("_is_header"),
         (F.size(fields) >= 2).alias("_long_enough"),
         (all_digits(f1) & is_decimal(f2)).alias("_good"),
-        F.when(all_digits(f1), F.try_cast(f1, "long")).alias("item_id"),
-        F.when(is_decimal(f2), F.try_cast(f2, "double")).alias("rating"),
+        F.when(all_digits(f1), f1.try_cast("long")).alias("item_id"),
+        F.when(is_decimal(f2), f2.try_cast("double")).alias("rating"),
         F.when(all_digits(f3) & (F.length(f3) <= 9), f3.cast("int")).alias("day"),
         f4.alias("time_of_day"),
     ]

@@ -23,12 +23,12 @@ def read_piped_log(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     parsed = lines.select(
         "file_name",
         "line_no",
-        F.when(header, F.struct(F.col("line_no").alias("at"), F.try_cast(f1, "long").alias("user_id"))).alias(
+        F.when(header, F.struct(F.col("line_no").alias("at"), f1.try_cast("long").alias("user_id"))).alias(
             "_header"
         ),
         ((F.size(fields) == 4) & all_digits(f1) & is_decimal(f2)).alias("_good"),
-        F.try_cast(f1, "long").alias("item_id"),
-        F.try_cast(f2, "double").alias("rating"),
+        f1.try_cast("long").alias("item_id"),
+        f2.try_cast("double").alias("rating"),
         F.when(all_digits(f3) & (F.length(f3) <= 9), f3.cast("int")).alias("day"),
         f4.alias("time_of_day"),
     ).filter(F.col("_header").isNotNull() | F.col("_good"))

@@ -30,9 +30,9 @@ def classify_posting_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "line",
         reason.alias("reason"),
-        F.try_cast(F.get(fields, 0), "long").alias("item_id"),
-        F.try_cast(F.get(pair, 0), "long").alias("user_id"),
-        F.try_cast(F.get(pair, 1), "double").alias("rating"),
+        (F.get(fields, 0)).try_cast("long").alias("item_id"),
+        (F.get(pair, 0)).try_cast("long").alias("user_id"),
+        (F.get(pair, 1)).try_cast("double").alias("rating"),
     )
 
 

@@ -18,9 +18,9 @@ def classify_rating_triples(lines: DataFrame) -> DataFrame:
     return lines.select(
         "line_id",
         "line",
-        F.try_cast(u, "long").alias("user_id"),
-        F.try_cast(i, "long").alias("item_id"),
-        F.when(ok, F.try_cast(s, "double")).alias("rating"),
+        u.try_cast("long").alias("user_id"),
+        i.try_cast("long").alias("item_id"),
+        F.when(ok, s.try_cast("double")).alias("rating"),
         ok.alias("_ok"),
     ).withColumn("decoded", F.col("_ok") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()).drop("_ok")
 
