@@ -35,9 +35,15 @@ def co_ratings(ratings: DataFrame, value: str = "rating") -> DataFrame:
 
 def pair_components(co: DataFrame) -> DataFrame:
     """Per (user1, user2): dot product, both sums of squares (NULL terms skipped)
-    and ``overlap``, the number of co-rating row pairs."""
+    and ``overlap``, the number of co-rating row pairs.
+
+    A pair's shared items are hashed to different partitions, so a map-side
+    partial aggregate almost never finds two rows of one pair in the same
+    task; the rows are shuffled on the pair instead and summed once.  Hashing
+    on both users spreads a very active user's pairs over all tasks.
+    """
     v1, v2 = F.col("value1"), F.col("value2")
-    return co.groupBy("user1", "user2").agg(
+    return co.repartition("user1", "user2").groupBy("user1", "user2").agg(
         F.sum(v1 * v2).alias("dot"),
         F.sum(v1 * v1).alias("sumsq1"),
         F.sum(v2 * v2).alias("sumsq2"),
@@ -91,7 +97,7 @@ def cosine_full(kept: DataFrame) -> DataFrame:
     user's kept scores.  Rows with a NULL score are ignored.
     """
     scored = kept.filter(F.col("rating").isNotNull())
-    dots = co_ratings(scored).groupBy("user1", "user2").agg(F.sum(F.col("value1") * F.col("value2")).alias("dot"))
+    dots = co_ratings(scored).repartition("user1", "user2").groupBy("user1", "user2").agg(F.sum(F.col("value1") * F.col("value2")).alias("dot"))
     norms = user_norms(scored)
     n1 = norms.select(F.col("user_id").alias("user1"), F.col("norm").alias("n1"))
     n2 = norms.select(F.col("user_id").alias("user2"), F.col("norm").alias("n2"))
