@@ -52,9 +52,12 @@ def pair_components(co: DataFrame) -> DataFrame:
 
 
 def _cosine(components: DataFrame) -> DataFrame:
-    denom = F.sqrt("sumsq1") * F.sqrt("sumsq2")
+    # One square root of the product rounds once, so with whole-number sums
+    # proportional vectors (and any single shared item) score exactly 1.
     # Cauchy-Schwarz bounds the value by 1; clamping only removes rounding noise.
-    sim = F.when(denom != 0, F.least(F.greatest(F.col("dot") / denom, F.lit(-1.0)), F.lit(1.0)))
+    denom = F.sqrt(F.col("sumsq1") * F.col("sumsq2"))
+    q = F.col("dot") / denom
+    sim = F.when(denom != 0, F.when(q > 1.0, F.lit(1.0)).when(q < -1.0, F.lit(-1.0)).otherwise(q))
     return components.select("user1", "user2", sim.alias("similarity"), "overlap")
 
 
@@ -97,11 +100,17 @@ def cosine_full(kept: DataFrame) -> DataFrame:
     user's kept scores.  Rows with a NULL score are ignored.
     """
     scored = kept.filter(F.col("rating").isNotNull())
-    dots = co_ratings(scored).repartition("user1", "user2").groupBy("user1", "user2").agg(F.sum(F.col("value1") * F.col("value2")).alias("dot"))
-    norms = user_norms(scored)
-    n1 = norms.select(F.col("user_id").alias("user1"), F.col("norm").alias("n1"))
-    n2 = norms.select(F.col("user_id").alias("user2"), F.col("norm").alias("n2"))
-    denom = F.col("n1") * F.col("n2")
+    dots = (
+        co_ratings(scored)
+        .repartition("user1", "user2")
+        .groupBy("user1", "user2")
+        .agg(F.sum(F.col("value1") * F.col("value2")).alias("dot"))
+    )
+    r = F.col("rating")
+    squares = scored.groupBy("user_id").agg(F.sum(r * r).alias("sq"))
+    n1 = squares.select(F.col("user_id").alias("user1"), F.col("sq").alias("sq1"))
+    n2 = squares.select(F.col("user_id").alias("user2"), F.col("sq").alias("sq2"))
+    denom = F.sqrt(F.col("sq1") * F.col("sq2"))
     return (
         dots.join(n1, "user1")
         .join(n2, "user2")

@@ -86,10 +86,9 @@ def run_upsert_job(spark: SparkSession, ratings_root: str, events_path: str) ->
 
 _VALID_EVENTS_SQL = """
 WITH first AS (
-  SELECT event_id, arg_min(UserID, arrived_at) AS UserID, arg_min(ItemID, arrived_at) AS ItemID,
-         arg_min(Rating, arrived_at) AS Rating, arg_min(Timestamp, arrived_at) AS Timestamp,
-         min(arrived_at) AS arrived_at
-  FROM rating_events GROUP BY event_id
+  SELECT event_id, UserID, ItemID, Rating, Timestamp, arrived_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at) AS delivery FROM rating_events
+  ) WHERE delivery = 1
 ),
 timed AS (
   SELECT *, CASE WHEN regexp_matches(trim(Timestamp, ' \t\r\n'), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
@@ -135,10 +134,9 @@ DROP_DUPLICATE_EVENTS_SQL = "SELECT DISTINCT UserID, ItemID, Rating, Timestamp F
 
 _LAST_EVENT_SQL = """
 WITH first AS (
-  SELECT event_id, arg_min(UserID, arrived_at) AS UserID, arg_min(ItemID, arrived_at) AS ItemID,
-         arg_min(Rating, arrived_at) AS Rating, arg_min(Timestamp, arrived_at) AS Timestamp,
-         min(arrived_at) AS arrived_at
-  FROM rating_events GROUP BY event_id
+  SELECT event_id, UserID, ItemID, Rating, Timestamp, arrived_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at) AS delivery FROM rating_events
+  ) WHERE delivery = 1
 ),
 timed AS (
   SELECT *, CASE WHEN regexp_matches(trim(Timestamp, ' \t\r\n'), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')

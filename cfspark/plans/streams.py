@@ -49,10 +49,11 @@ FROM rating_events GROUP BY ItemID
 """
 
 STREAM_DEDUPE_EVENTS_SQL = """
-SELECT event_id, arg_min(UserID, arrived_at) AS UserID, arg_min(ItemID, arrived_at) AS ItemID,
-       arg_min(Rating, arrived_at) AS Rating, arg_min(Timestamp, arrived_at) AS Timestamp,
-       min(arrived_at) AS first_arrived_at, count(*) AS n_deliveries
-FROM rating_events GROUP BY event_id
+SELECT event_id, UserID, ItemID, Rating, Timestamp, arrived_at AS first_arrived_at, n_deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at) AS delivery,
+         count(*) OVER (PARTITION BY event_id) AS n_deliveries
+  FROM rating_events
+) WHERE delivery = 1
 """
 
 INGEST_RATING_EVENTS_STREAM_SQL = """
