@@ -78,7 +78,7 @@ def _ingest_batch(state_root: str):
     quarantine = os.path.join(state_root, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = _classify(batch).persist()
+        classified = _classify(batch.dropDuplicates(["event_id"])).persist()
         winners = (
             classified.filter(F.col("reason").isNull())
             .groupBy(F.col("UserID").alias("user_id"), F.col("ItemID").alias("item_id"))
@@ -99,22 +99,21 @@ def start_ingest(
     source_dir: str,
     state_root: str,
     file_glob: str = None,
-    redelivery_window: str = "7 days",
     max_files_per_trigger: int = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream the feed into a current-ratings table keyed by (user_id, item_id).
 
-    Redelivered events are dropped by event_id within ``redelivery_window`` of
-    arrival; later redeliveries are harmless because merging is idempotent.
-    Events with an invalid time or a score outside [0, 100] go to the
-    quarantine with their reason.  A valid event replaces the row of its key
-    when it is later (ties by larger event_id); older late events change
-    nothing.  Read the result with :func:`current_ratings`.
+    Redelivered events are dropped by event_id inside each micro-batch;
+    redeliveries in later batches change nothing because the merge keeps the
+    latest valid event per key (ties by larger event_id), which is idempotent
+    and order-free.  So no de-duplication state grows with the feed and no
+    event is dropped for arriving late.  Events with an invalid time or a
+    score outside [0, 100] go to the quarantine with their reason.  Read the
+    result with :func:`current_ratings`.
     """
     events = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    deduped = events.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["event_id"])
-    writer = deduped.writeStream.foreachBatch(_ingest_batch(state_root))
+    writer = events.writeStream.foreachBatch(_ingest_batch(state_root))
     writer = writer.option("checkpointLocation", os.path.join(state_root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
