@@ -25,10 +25,17 @@ RANK_DECIMALS = 6
 
 def co_ratings(ratings: DataFrame, value: str = "rating") -> DataFrame:
     """One row per pair of rating rows of the same item from users u < v:
-    (item_id, user1, user2, value1, value2).  Repeated rows multiply."""
+    (item_id, user1, user2, value1, value2).  Repeated rows multiply.
+
+    Expects banded input: the rows of one item meet in one task, so an
+    unbanded hot item would produce all of its pairs in that task.
+    """
     a = ratings.select("item_id", F.col("user_id").alias("user1"), F.col(value).alias("value1"))
     b = ratings.select("item_id", F.col("user_id").alias("user2"), F.col(value).alias("value2"))
-    return a.join(b, "item_id").filter(F.col("user1") < F.col("user2")).select(
+    # Every item matches up to the band's row cap on both sides.  A sort-merge
+    # join walks those runs directly; a broadcast hash join would chain through
+    # the duplicates of each key and is several times slower.
+    return a.hint("merge").join(b, "item_id").filter(F.col("user1") < F.col("user2")).select(
         "item_id", "user1", "user2", "value1", "value2"
     )
 
