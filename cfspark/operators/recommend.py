@@ -35,12 +35,17 @@ def mirror_edges(edges: DataFrame) -> DataFrame:
     return edges.select("user1", "user2", "similarity").unionByName(back)
 
 
-def neighbor_ratings(edges: DataFrame, ratings: DataFrame) -> DataFrame:
+def neighbor_ratings(edges: DataFrame, ratings: DataFrame, extra=()) -> DataFrame:
     """One row per edge and rating row of the neighbour:
-    (user_id, neighbor, item_id, rating, similarity)."""
-    e = edges.select(F.col("user1").alias("user_id"), F.col("user2").alias("neighbor"), "similarity")
+    (user_id, neighbor, item_id, rating, similarity).
+
+    Both sides are shuffled on the neighbour id: the edge list grows with the
+    user count and is never assumed small, and a neighbour shared by many
+    users is split across tasks by adaptive skew handling.
+    """
+    e = edges.select(F.col("user1").alias("user_id"), F.col("user2").alias("neighbor"), "similarity", *extra)
     r = ratings.select(F.col("user_id").alias("neighbor"), "item_id", "rating")
-    return e.join(r, "neighbor").select("user_id", "neighbor", "item_id", "rating", "similarity")
+    return e.hint("merge").join(r, "neighbor").select("user_id", "neighbor", "item_id", "rating", "similarity", *extra)
 
 
 def predict_scores(candidates: DataFrame, denominator: str = "signed") -> DataFrame:
@@ -49,9 +54,10 @@ def predict_scores(candidates: DataFrame, denominator: str = "signed") -> DataFr
     ``sum(r * s) / sum(s)`` over candidates, skipping NULL terms; NULL when the
     denominator is exactly zero or has no term.  ``denominator="abs"`` divides
     by ``sum(|s|)`` so negative neighbours cannot push scores out of range.
-    Adds ``n_candidates`` (all candidate rows).
+    Adds ``n_candidates`` (all candidate rows).  A ``weight`` column of whole
+    millionths, when present, is used instead of rounding each row again.
     """
-    w = half_up_units("similarity", RANK_DECIMALS)
+    w = F.col("weight") if "weight" in candidates.columns else half_up_units("similarity", RANK_DECIMALS)
     if denominator == "signed":
         den_term = w
     elif denominator == "abs":
@@ -68,8 +74,13 @@ def predict_scores(candidates: DataFrame, denominator: str = "signed") -> DataFr
 
 
 def exclude_rated(scores: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Drop (user, item) pairs the user already has any rating row for."""
-    return scores.join(ratings.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    """Drop (user, item) pairs the user already has any rating row for.
+
+    The scores come out of an aggregate partitioned on (user_id, item_id), so
+    a sort-merge anti join only has to shuffle the rating keys.
+    """
+    rated = ratings.select("user_id", "item_id")
+    return scores.hint("merge").join(rated, ["user_id", "item_id"], "left_anti")
 
 
 def top_n_items(scores: DataFrame, n: int = 10) -> DataFrame:
@@ -89,7 +100,8 @@ def candidate_scores(
     edges = distinct_edges(neighbors)
     if symmetric:
         edges = mirror_edges(edges)
-    scores = predict_scores(neighbor_ratings(edges, ratings), denominator)
+    edges = edges.withColumn("weight", half_up_units("similarity", RANK_DECIMALS))
+    scores = predict_scores(neighbor_ratings(edges, ratings, extra=("weight",)), denominator)
     return exclude_rated(scores, ratings)
 
 
