@@ -30,13 +30,20 @@ def co_ratings(ratings: DataFrame, value: str = "rating") -> DataFrame:
     Expects banded input: the rows of one item meet in one task, so an
     unbanded hot item would produce all of its pairs in that task.
     """
-    a = ratings.select("item_id", F.col("user_id").alias("user1"), F.col(value).alias("value1"))
-    b = ratings.select("item_id", F.col("user_id").alias("user2"), F.col(value).alias("value2"))
-    # Every item matches up to the band's row cap on both sides.  A sort-merge
-    # join walks those runs directly; a broadcast hash join would chain through
-    # the duplicates of each key and is several times slower.
-    return a.hint("merge").join(b, "item_id").filter(F.col("user1") < F.col("user2")).select(
-        "item_id", "user1", "user2", "value1", "value2"
+    # Both sides are the same DataFrame, so Spark computes and shuffles the
+    # input once and reuses that exchange for the other side.  Every item
+    # matches up to the band's row cap on both sides; a sort-merge join walks
+    # those runs directly, where a broadcast hash join would chain through the
+    # duplicates of each key and is several times slower.
+    base = ratings.select("item_id", "user_id", F.col(value).alias("_v"))
+    a, b = base.alias("a"), base.alias("b")
+    cond = (F.col("a.item_id") == F.col("b.item_id")) & (F.col("a.user_id") < F.col("b.user_id"))
+    return a.hint("merge").join(b, cond).select(
+        F.col("a.item_id").alias("item_id"),
+        F.col("a.user_id").alias("user1"),
+        F.col("b.user_id").alias("user2"),
+        F.col("a._v").alias("value1"),
+        F.col("b._v").alias("value2"),
     )
 
 
