@@ -172,3 +172,81 @@ def build_neighbors(
     else:
         raise ValueError(f"unknown metric {metric!r}")
     return top_k_neighbors(pairs, k, symmetric, keep=("similarity", "overlap"))
+
+
+def _window_pairs(left: DataFrame, right: DataFrame, width) -> DataFrame:
+    """Co-rating rows (user1 from ``left``, user2 from ``right``) of pairs whose
+    ids differ by at most ``width``; ``width=None`` keeps every pair.
+
+    Ids are cut into buckets of ``width``; a pair within the width lies in the
+    same or the next bucket, so an equi-join on (item, bucket) finds it
+    without enumerating the item's other pairs.  Every co-rating row of a kept
+    pair passes, so the pair's sums are exact.
+    """
+    a = left.select("item_id", F.col("user_id").alias("user1"), F.col("rating").alias("value1"))
+    b = right.select("item_id", F.col("user_id").alias("user2"), F.col("rating").alias("value2"))
+    if width is None:
+        return a.hint("merge").join(b, "item_id").filter(F.col("user1") < F.col("user2"))
+    a = a.withColumn("_bucket", F.explode(F.array(F.floor(F.col("user1") / width), F.floor(F.col("user1") / width) + 1)))
+    b = b.withColumn("_bucket", F.floor(F.col("user2") / width))
+    cond = (F.col("user1") < F.col("user2")) & (F.col("user2") - F.col("user1") <= width)
+    return a.hint("merge").join(b, ["item_id", "_bucket"]).filter(cond).drop("_bucket")
+
+
+def approx_top_k_corated(kept: DataFrame, k: int = 25, first_window: int = 256, growth: int = 8) -> DataFrame:
+    """About k most similar users per user1 by raw co-rated cosine, scoring
+    only pairs of nearby ids where that is enough.
+
+    Ties at a rounded similarity of 1.0 are broken by the smaller user2, so
+    most neighbours sit just above user1 in id order.  Round one scores only
+    pairs whose ids lie within ``first_window`` users of each other (in id
+    units: the id range over the user count times the window).  A user that
+    already has k partners at a rounded 1.0, the highest possible value, is
+    finished: every row of its exact top k also rounds to 1.0.  So is a user
+    whose window already reaches the largest id.  The other users are scored
+    again with a window ``growth`` times wider, and the last round takes every
+    pair of the users still open, so their lists are exact.
+    Every returned similarity is the exact cosine of its pair.
+    """
+    from cfspark.operators.common import bounded_broadcast
+
+    kept = kept.select("user_id", "item_id", "rating").persist()
+    stats = kept.agg(F.min("user_id"), F.max("user_id"), F.count_distinct("user_id")).first()
+    if stats[2] == 0:
+        return top_k_neighbors(cosine_corated(kept), k)
+    span = int(stats[1]) - int(stats[0]) + 1
+    per_user = span / stats[2]
+    users = first_window
+    pending = None
+    finished = []
+    top_value = 10**RANK_DECIMALS
+    while True:
+        width = int(per_user * users) + 1
+        last = width >= span
+        left = kept if pending is None else kept.join(bounded_broadcast(pending), "user_id", "left_semi")
+        pairs = _window_pairs(left, kept, None if last else width)
+        top = top_k_neighbors(_cosine(pair_components(pairs)), k).persist()
+        if last:
+            finished.append(top)
+            break
+        saturated = (
+            top.filter(half_up_units("similarity", RANK_DECIMALS) == top_value)
+            .groupBy("user1")
+            .count()
+            .filter(F.col("count") >= k)
+            .select(F.col("user1").alias("user_id"))
+        )
+        # A user whose window already reaches the largest id has seen all of
+        # its partners, so its list is exact as well.
+        covered = left.select("user_id").filter(F.col("user_id") + F.lit(width) >= F.lit(int(stats[1])))
+        done = saturated.unionByName(covered).distinct()
+        finished.append(top.join(done.withColumnRenamed("user_id", "user1"), "user1", "left_semi"))
+        open_users = left.select("user_id").distinct().join(done, "user_id", "left_anti").persist()
+        if open_users.count() == 0:
+            break
+        pending = open_users
+        users *= growth
+    out = finished[0]
+    for part in finished[1:]:
+        out = out.unionByName(part)
+    return out

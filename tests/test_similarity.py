@@ -144,3 +144,29 @@ def test_pair_whose_shared_terms_are_all_null_has_null_similarity(spark):
     r = _ratings(spark, rows)
     assert _sims(cosine_centered(r)) == {(1, 2): None}
     assert _sims(cosine_corated(r)) == {(1, 2): None}
+
+
+def test_approximate_neighbors_are_exact_pairs_with_high_recall(spark, mid_dir):
+    from cfspark.functions.numeric import half_up_units
+    from cfspark.operators.prepare import filter_items_by_popularity
+    from cfspark.operators.similarity import approx_top_k_corated
+
+    kept = filter_items_by_popularity(read_table(spark, mid_dir, "ratings"))
+    exact = top_k_neighbors(cosine_corated(kept), 25).select("user1", "user2", "similarity")
+    approx = approx_top_k_corated(kept, 25, first_window=32).select("user1", "user2", "similarity")
+    all_pairs = _sims(cosine_corated(kept))
+    rows = approx.collect()
+    assert len({(r.user1, r.user2) for r in rows}) == len(rows)
+    per_user = {}
+    for r in rows:
+        assert r.user1 < r.user2
+        s = all_pairs[(r.user1, r.user2)]
+        assert (s is None and r.similarity is None) or r.similarity == pytest.approx(s, rel=1e-9)
+        per_user[r.user1] = per_user.get(r.user1, 0) + 1
+    assert max(per_user.values()) <= 25
+    # An exact row may be matched by any row of the same user with the same rounded similarity.
+    q = half_up_units("similarity", 6)
+    ex = exact.groupBy("user1", q.alias("q")).count().withColumnRenamed("count", "ne")
+    ap = approx.groupBy("user1", q.alias("q")).count().withColumnRenamed("count", "na")
+    hit = ex.join(ap, ["user1", "q"], "left").select(F.sum(F.least("ne", F.coalesce("na", F.lit(0))))).first()[0]
+    assert hit / exact.count() >= 0.9
