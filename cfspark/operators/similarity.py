@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cfspark.functions.numeric import half_up_units
+from cfspark.operators.common import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from cfspark.operators.prepare import filter_items_by_popularity
 
 RANK_DECIMALS = 6
 
 
-def co_ratings(ratings: DataFrame, value: str = "rating") -> DataFrame:
+def co_ratings(ratings: DataFrame, value: str = "rating", extra=()) -> DataFrame:
     """One row per pair of rating rows of the same item from users u < v:
     (item_id, user1, user2, value1, value2).  Repeated rows multiply.
+    Each column in ``extra`` is carried along as ``<name>1`` and ``<name>2``.
 
     Expects banded input: the rows of one item meet in one task, so an
     unbanded hot item would produce all of its pairs in that task.
@@ -35,7 +37,7 @@ def co_ratings(ratings: DataFrame, value: str = "rating") -> DataFrame:
     # matches up to the band's row cap on both sides; a sort-merge join walks
     # those runs directly, where a broadcast hash join would chain through the
     # duplicates of each key and is several times slower.
-    base = ratings.select("item_id", "user_id", F.col(value).alias("_v"))
+    base = ratings.select("item_id", "user_id", F.col(value).alias("_v"), *extra)
     a, b = base.alias("a"), base.alias("b")
     cond = (F.col("a.item_id") == F.col("b.item_id")) & (F.col("a.user_id") < F.col("b.user_id"))
     return a.hint("merge").join(b, cond).select(
@@ -44,6 +46,8 @@ def co_ratings(ratings: DataFrame, value: str = "rating") -> DataFrame:
         F.col("b.user_id").alias("user2"),
         F.col("a._v").alias("value1"),
         F.col("b._v").alias("value2"),
+        *[F.col(f"a.{c}").alias(f"{c}1") for c in extra],
+        *[F.col(f"b.{c}").alias(f"{c}2") for c in extra],
     )
 
 
@@ -107,29 +111,42 @@ def user_norms(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.sqrt(F.sum(r * r)).alias("norm"))
 
 
-def cosine_full(kept: DataFrame) -> DataFrame:
+def cosine_full(kept: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Cosine of whole user vectors for every pair sharing an item.
 
     The dot product runs over co-rated row pairs, each norm over all of the
-    user's kept scores.  Rows with a NULL score are ignored.
+    user's kept scores.  Rows with a NULL score are ignored.  The per-user
+    sums of squares are broadcast to the pair table when counted small
+    enough; otherwise they are attached to the rating rows before pairing,
+    so the large pair table is never shuffled for a join.
     """
-    scored = kept.filter(F.col("rating").isNotNull())
-    dots = (
-        co_ratings(scored)
-        .repartition("user1", "user2")
-        .groupBy("user1", "user2")
-        .agg(F.sum(F.col("value1") * F.col("value2")).alias("dot"))
-    )
     r = F.col("rating")
+    scored = kept.filter(r.isNotNull())
     squares = scored.groupBy("user_id").agg(F.sum(r * r).alias("sq"))
-    n1 = squares.select(F.col("user_id").alias("user1"), F.col("sq").alias("sq1"))
-    n2 = squares.select(F.col("user_id").alias("user2"), F.col("sq").alias("sq2"))
+    if fits_broadcast(squares, max_broadcast_rows):
+        dots = (
+            co_ratings(scored)
+            .repartition("user1", "user2")
+            .groupBy("user1", "user2")
+            .agg(F.sum(F.col("value1") * F.col("value2")).alias("dot"))
+        )
+        small = F.broadcast(squares)
+        sums = dots.join(small.select(F.col("user_id").alias("user1"), F.col("sq").alias("sq1")), "user1").join(
+            small.select(F.col("user_id").alias("user2"), F.col("sq").alias("sq2")), "user2"
+        )
+    else:
+        sums = (
+            co_ratings(scored.join(squares, "user_id"), extra=("sq",))
+            .repartition("user1", "user2")
+            .groupBy("user1", "user2")
+            .agg(
+                F.sum(F.col("value1") * F.col("value2")).alias("dot"),
+                F.max("sq1").alias("sq1"),
+                F.max("sq2").alias("sq2"),
+            )
+        )
     denom = F.sqrt(F.col("sq1") * F.col("sq2"))
-    return (
-        dots.join(n1, "user1")
-        .join(n2, "user2")
-        .select("user1", "user2", F.when(denom != 0, F.col("dot") / denom).alias("similarity"))
-    )
+    return sums.select("user1", "user2", F.when(denom != 0, F.col("dot") / denom).alias("similarity"))
 
 
 def top_k_neighbors(pairs: DataFrame, k: int = 25, symmetric: bool = False, keep=("similarity",)) -> DataFrame:

@@ -134,6 +134,24 @@ def als_recommend_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_unseen(model, seen, 10)
 
 
+def evaluate_als_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, relevant_at: float = 60.0) -> DataFrame:
+    """Precision, recall and NDCG at 10 of the factor model's ten unseen items
+    per user against held-out ratings of at least 60, the ranking side of the
+    model evaluation (the neighbour recommender is scored the same way)."""
+    from cfspark.operators.evaluate import ranking_metrics
+
+    recs = als_recommend_top10(spark, tables_dir)
+    heldout = read_table(spark, tables_dir, "heldout_ratings")
+    relevant = heldout.filter(F.col("rating") >= relevant_at).select("user_id", "item_id").distinct()
+    m = ranking_metrics(recs.select("user_id", "item_id", "rank"), relevant, k)
+    return m.select(
+        F.col("precision").alias(f"precision_at_{k}"),
+        F.col("recall").alias(f"recall_at_{k}"),
+        F.col("ndcg").alias(f"ndcg_at_{k}"),
+        "n_users",
+    )
+
+
 TUNING_GRID = {"rank": (5, 10, 20), "reg": (0.03, 0.1, 0.3)}
 
 

@@ -170,3 +170,14 @@ def test_approximate_neighbors_are_exact_pairs_with_high_recall(spark, mid_dir):
     ap = approx.groupBy("user1", q.alias("q")).count().withColumnRenamed("count", "na")
     hit = ex.join(ap, ["user1", "q"], "left").select(F.sum(F.least("ne", F.coalesce("na", F.lit(0))))).first()[0]
     assert hit / exact.count() >= 0.9
+
+
+def test_full_cosine_same_with_and_without_broadcast(spark, small_dir):
+    from cfspark.operators.prepare import filter_items_by_popularity
+
+    kept = filter_items_by_popularity(read_table(spark, small_dir, "ratings"), 25, 40)
+    broadcast = _sims(cosine_full(kept))
+    shuffled = _sims(cosine_full(kept, max_broadcast_rows=0))
+    assert broadcast.keys() == shuffled.keys() and broadcast
+    for key, s in broadcast.items():
+        assert (s is None and shuffled[key] is None) or shuffled[key] == pytest.approx(s, rel=1e-12)
