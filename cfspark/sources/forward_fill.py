@@ -10,6 +10,10 @@ into one task, so the work is cut into fixed chunks of line numbers:
    these summaries (a few rows per file) gives each chunk the marker it
    inherits from earlier chunks, including chunks that contain no marker;
 3. the inherited marker fills the lines above the chunk's first marker.
+
+The summary is a partial aggregate in its own branch, so it ships one row per
+chunk and task; the input lines are read a second time for it, but only the
+columns that find markers.
 """
 
 from pyspark.sql import DataFrame, Window
