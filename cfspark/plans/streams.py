@@ -57,10 +57,15 @@ SELECT event_id, UserID, ItemID, Rating, Timestamp, arrived_at AS first_arrived_
 """
 
 INGEST_RATING_EVENTS_STREAM_SQL = """
-WITH timed AS (
+WITH first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at) AS delivery FROM rating_events
+  ) WHERE delivery = 1
+),
+timed AS (
   SELECT *, CASE WHEN regexp_matches(trim(Timestamp, ' \t\r\n'), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
                  THEN try_strptime(trim(Timestamp, ' \t\r\n'), '%Y-%m-%d %H:%M:%S') END AS rated_at
-  FROM rating_events
+  FROM first
 )
 SELECT user_id, item_id, rating, rated_at, event_id FROM (
   SELECT UserID AS user_id, ItemID AS item_id, Rating AS rating, rated_at, event_id,

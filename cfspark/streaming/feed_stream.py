@@ -73,12 +73,18 @@ def _classify(events: DataFrame) -> DataFrame:
     return events.withColumn("rated_at", rated_at).withColumn("reason", reason)
 
 
+def first_delivery(events: DataFrame) -> DataFrame:
+    """One row per event_id: the values of its earliest delivery."""
+    first = F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f")
+    return events.groupBy("event_id").agg(first).select("event_id", "_f.*")
+
+
 def _ingest_batch(state_root: str):
     changes = os.path.join(state_root, "changes")
     quarantine = os.path.join(state_root, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = _classify(batch.dropDuplicates(["event_id"])).persist()
+        classified = _classify(first_delivery(batch)).persist()
         winners = (
             classified.filter(F.col("reason").isNull())
             .groupBy(F.col("UserID").alias("user_id"), F.col("ItemID").alias("item_id"))
@@ -104,7 +110,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Stream the feed into a current-ratings table keyed by (user_id, item_id).
 
-    Redelivered events are dropped by event_id inside each micro-batch;
+    Redelivered events are dropped by event_id inside each micro-batch,
+    keeping the earliest delivery;
     redeliveries in later batches change nothing because the merge keeps the
     latest valid event per key (ties by larger event_id), which is idempotent
     and order-free.  So no de-duplication state grows with the feed and no

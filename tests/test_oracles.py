@@ -40,10 +40,14 @@ def test_query_matches_sql(spark, module, query, sql_name, scale):
 
 
 @pytest.mark.parametrize("query", ["stream_item_counts", "stream_dedupe_events", "ingest_rating_events_stream"])
-def test_stream_matches_batch_sql(spark, small_dir, query):
-    df = getattr(streams, query)(spark, small_dir)
-    compare_with_sql(df, getattr(streams, query.upper() + "_SQL"), small_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_matches_batch_sql(spark, scale, query):
+    folder = os.path.join(data_root(), scale)
+    df = getattr(streams, query)(spark, folder)
+    compare_with_sql(df, getattr(streams, query.upper() + "_SQL"), folder)
 
 
-def test_stream_monthly_trends_equal_batch(spark, small_dir):
-    compare_with_sql(streams.stream_monthly_trends(spark, small_dir), feed.RATING_TRENDS_MONTHLY_SQL, small_dir)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_monthly_trends_equal_batch(spark, scale):
+    folder = os.path.join(data_root(), scale)
+    compare_with_sql(streams.stream_monthly_trends(spark, folder), feed.RATING_TRENDS_MONTHLY_SQL, folder)
