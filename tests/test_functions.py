@@ -45,3 +45,34 @@ def test_event_time_is_utc_whatever_the_session_zone(spark, zone):
         assert [r.m for r in rows] == [1109635200, None, None, None, None, None, None, 1075593600]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_rounding_agrees_with_decimal_on_random_doubles(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=400, derandomize=True, database=None)
+    @given(
+        st.one_of(
+            st.floats(min_value=-1000, max_value=1000, allow_nan=False),
+            # exact halves at four and six places: odd multiples of 1/32 and 1/128
+            st.integers(-5000, 5000).map(lambda n: (2 * n + 1) / 32.0),
+            st.integers(-5000, 5000).map(lambda n: (2 * n + 1) / 128.0),
+        )
+    )
+    def collect(x):
+        values.append(x)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", half_up_units("x", 6).alias("u6"), fixed_decimals("x", 4).alias("f4")).collect()
+    for r in rows:
+        d = Decimal(r.x)
+        assert r.u6 == int(d.scaleb(6).quantize(Decimal(1), rounding=ROUND_HALF_UP)), r.x
+        q4 = d.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        expected = ("-" if r.x < 0 else "") + format(abs(q4), "f")
+        assert r.f4 == expected, (r.x, r.f4, expected)

@@ -74,3 +74,16 @@ def test_exports(spark, small_dir):
     assert all(r.line.startswith(f"Similarity between User {r.user1} and User {r.user2}: ") for r in sentences)
     postings = conversion.export_item_postings(spark, small_dir)
     assert postings.filter(F.col("line").contains(".0")).count() == 0
+
+
+def test_command_line_builds_a_graph(spark, mid_dir):
+    from cfspark.plans import cli
+
+    work = _dir()
+    ratings_csv = os.path.join(work, "ratings")
+    write_ratings_csv(read_table(spark, mid_dir, "ratings"), ratings_csv)
+    out = os.path.join(work, "graph")
+    cli.main(["neighbors", "--ratings", ratings_csv, "--output", out, "--metric", "corated", "--k", "5"])
+    got = sorted((r.user1, r.user2) for r in read_neighbors_csv(spark, out).collect())
+    expected = sorted((r.user1, r.user2) for r in neighbors.neighbors_raw_top5(spark, mid_dir).collect())
+    assert got == expected and got
