@@ -2,7 +2,6 @@
 removal, latest ratings, trends, lateness and the factorisation training table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cfspark.operators import feed
 from cfspark.schemas import RATING_EVENTS, RATINGS

@@ -5,7 +5,6 @@ extra scan and can guess differently from file to file.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -97,5 +96,4 @@ __all__ = [
     "RATING_LOG_ROWS",
     "TIMED_RATINGS_CSV",
     "TABLE_SCHEMAS",
-    "BooleanType",
 ]
