@@ -126,7 +126,9 @@ def user_vectors(events: DataFrame) -> DataFrame:
     """One sparse item-to-score map per user from the latest score of each item.
 
     Keys whose latest score is NULL are left out.  The map of one user is
-    built in one task; it holds one entry per distinct item of that user.
+    built in one task from one entry per distinct item of that user, so its
+    size is bounded by the item catalogue, not by the user's row count:
+    repeated and re-rated rows are collapsed by the keep-last step first.
     """
     latest = keep_last_event_rating(events).filter(F.col("rating").isNotNull())
     return latest.groupBy("user_id").agg(
