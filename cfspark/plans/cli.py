@@ -1,9 +1,10 @@
 """Command-line entry points for the batch and streaming jobs.
 
-Run with ``spark-submit`` (or ``python -m cfspark.plans.cli``), for example::
+Run with ``spark-submit`` (shipping the package with ``--py-files``) or
+locally with ``python -m cfspark.plans.cli``, for example::
 
-    spark-submit -m cfspark.plans.cli neighbors --ratings s3://bucket/ratings.csv \\
-        --output s3://bucket/neighbors --metric centered --lo 50 --hi 1000 --k 25
+    spark-submit --py-files cfspark.zip cfspark/plans/cli.py neighbors \\
+        --ratings ratings.csv --output neighbors --metric centered --lo 50 --hi 1000 --k 25
 
 Every job reads with declared schemas and replaces earlier output.  The
 session comes from the submit configuration; streaming jobs and ALS keep
