@@ -51,21 +51,45 @@ def co_ratings(ratings: DataFrame, value: str = "rating", extra=()) -> DataFrame
     )
 
 
-def pair_components(co: DataFrame) -> DataFrame:
+_ID_BITS = 31
+
+
+def ids_fit_pair_key(ratings: DataFrame) -> bool:
+    """True when every user id lies in [0, 2**31), so a user pair packs into
+    one long.  One small aggregate over the (banded) ratings."""
+    low, high = ratings.agg(F.min("user_id"), F.max("user_id")).first()
+    return low is None or (low >= 0 and high < (1 << _ID_BITS))
+
+
+def pair_components(co: DataFrame, packed_key: bool = False) -> DataFrame:
     """Per (user1, user2): dot product, both sums of squares (NULL terms skipped)
     and ``overlap``, the number of co-rating row pairs.
 
     A pair's shared items are hashed to different partitions, so a map-side
     partial aggregate almost never finds two rows of one pair in the same
     task; the rows are shuffled on the pair instead and summed once.  Hashing
-    on both users spreads a very active user's pairs over all tasks.
+    on both users spreads a very active user's pairs over all tasks.  With
+    ``packed_key`` (ids checked by :func:`ids_fit_pair_key`) the pair is
+    grouped as one long, which hashes faster than two columns.
     """
     v1, v2 = F.col("value1"), F.col("value2")
-    return co.repartition("user1", "user2").groupBy("user1", "user2").agg(
+    sums = [
         F.sum(v1 * v2).alias("dot"),
         F.sum(v1 * v1).alias("sumsq1"),
         F.sum(v2 * v2).alias("sumsq2"),
         F.count(F.lit(1)).alias("overlap"),
+    ]
+    if not packed_key:
+        return co.repartition("user1", "user2").groupBy("user1", "user2").agg(*sums)
+    key = F.shiftleft(F.col("user1"), _ID_BITS) + F.col("user2")
+    grouped = co.withColumn("_pair", key).repartition("_pair").groupBy("_pair").agg(*sums)
+    return grouped.select(
+        F.shiftright("_pair", _ID_BITS).alias("user1"),
+        F.col("_pair").bitwiseAND(F.lit((1 << _ID_BITS) - 1)).alias("user2"),
+        "dot",
+        "sumsq1",
+        "sumsq2",
+        "overlap",
     )
 
 
@@ -85,7 +109,7 @@ def cosine_corated(kept: DataFrame, min_overlap: int = 1) -> DataFrame:
     NULL when a norm is zero.  Adds ``overlap``; pairs with fewer co-rating
     row pairs than ``min_overlap`` are dropped.
     """
-    out = _cosine(pair_components(co_ratings(kept)))
+    out = _cosine(pair_components(co_ratings(kept), ids_fit_pair_key(kept)))
     return out if min_overlap <= 1 else out.filter(F.col("overlap") >= min_overlap)
 
 
@@ -101,7 +125,8 @@ def centered_scores(kept: DataFrame) -> DataFrame:
 
 def cosine_centered(kept: DataFrame, min_overlap: int = 1) -> DataFrame:
     """Mean-centred cosine on co-rated items; in [-1, 1] or NULL (constant raters)."""
-    out = _cosine(pair_components(co_ratings(centered_scores(kept), value="centered")))
+    packed = ids_fit_pair_key(kept)
+    out = _cosine(pair_components(co_ratings(centered_scores(kept), value="centered"), packed))
     return out if min_overlap <= 1 else out.filter(F.col("overlap") >= min_overlap)
 
 
@@ -232,6 +257,7 @@ def approx_top_k_corated(kept: DataFrame, k: int = 25, first_window: int = 256,
     if stats[2] == 0:
         return top_k_neighbors(cosine_corated(kept), k)
     span = int(stats[1]) - int(stats[0]) + 1
+    packed = int(stats[0]) >= 0 and int(stats[1]) < (1 << _ID_BITS)
     per_user = span / stats[2]
     users = first_window
     pending = None
@@ -242,7 +268,7 @@ def approx_top_k_corated(kept: DataFrame, k: int = 25, first_window: int = 256,
         last = width >= span
         left = kept if pending is None else kept.join(bounded_broadcast(pending), "user_id", "left_semi")
         pairs = _window_pairs(left, kept, None if last else width)
-        top = top_k_neighbors(_cosine(pair_components(pairs)), k).persist()
+        top = top_k_neighbors(_cosine(pair_components(pairs, packed)), k).persist()
         if last:
             finished.append(top)
             break

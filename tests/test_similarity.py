@@ -181,3 +181,18 @@ def test_full_cosine_same_with_and_without_broadcast(spark, small_dir):
     assert broadcast.keys() == shuffled.keys() and broadcast
     for key, s in broadcast.items():
         assert (s is None and shuffled[key] is None) or shuffled[key] == pytest.approx(s, rel=1e-12)
+
+
+def test_packed_pair_key_matches_two_columns(spark, small_dir):
+    from cfspark.operators.prepare import filter_items_by_popularity
+    from cfspark.operators.similarity import ids_fit_pair_key
+
+    kept = filter_items_by_popularity(read_table(spark, small_dir, "ratings"), 25, 40)
+    assert ids_fit_pair_key(kept)
+    co = co_ratings(kept)
+    a = sorted(pair_components(co, packed_key=False).collect())
+    b = sorted(pair_components(co, packed_key=True).collect())
+    assert a == b and a
+    big = spark.createDataFrame([(1 << 40, 1, 5.0), (2, 1, 5.0)], "user_id long, item_id long, rating double")
+    assert not ids_fit_pair_key(big)
+    assert _sims(cosine_corated(big)) == {(2, 1 << 40): 1.0}
