@@ -42,6 +42,8 @@ def seeded_odd(seed: int, n: int) -> np.ndarray:
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(_SPACE_BYTES)] = True
+_IS_ALPHANUMERIC = np.array([chr(b).isascii() and chr(b).isalnum() for b in range(256)])
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,!?;:"))
 _BYTE_CODE = seeded_odd(7, 256)
 _BYTE_CODE_FOLDED = _BYTE_CODE.copy()
 _BYTE_CODE_FOLDED[ord("A") : ord("Z") + 1] = _BYTE_CODE[ord("a") : ord("z") + 1]
@@ -97,12 +99,18 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         at = end
 
 
-def split_words(texts: Texts, fold_case: bool = False) -> Words:
-    """Find and hash all words; ``fold_case`` lets A-Z count as a-z."""
+def split_words(texts: Texts, fold_case: bool = False, split_punctuation: bool = False) -> Words:
+    """Find and hash all words; ``fold_case`` lets A-Z count as a-z.
+
+    ``split_punctuation`` also ends a word between an ASCII letter or digit and
+    one of ``.,!?;:``.
+    """
     data = texts.data
     inside = ~_IS_SPACE[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[texts.bounds] = True
+    if split_punctuation:
+        edge[1:-1] |= _IS_ALPHANUMERIC[data[:-1]] & _IS_PUNCTUATION[data[1:]]
     before = np.concatenate(([False], inside))
     after = np.concatenate((inside, [False]))
     starts = np.flatnonzero(after & (edge | ~before))
