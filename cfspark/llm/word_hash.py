@@ -99,6 +99,15 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Te
         at = end
 
 
+def span_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hash of each span of bytes ``starts[i]:ends[i]``; equal spans have equal hashes."""
+    codes = (_BYTE_CODE_FOLDED if fold_case else _BYTE_CODE)[texts.data]
+    codes *= _power_table(_BASE, len(codes) + 1)[: len(codes)]
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes, out=sums[1:])
+    return mix64((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(codes) + 1)[starts])
+
+
 def split_words(texts: Texts, fold_case: bool = False, split_punctuation: bool = False) -> Words:
     """Find and hash all words; ``fold_case`` lets A-Z count as a-z.
 
@@ -115,11 +124,7 @@ def split_words(texts: Texts, fold_case: bool = False, split_punctuation: bool =
     after = np.concatenate((inside, [False]))
     starts = np.flatnonzero(after & (edge | ~before))
     ends = np.flatnonzero(before & (edge | ~after))
-    codes = (_BYTE_CODE_FOLDED if fold_case else _BYTE_CODE)[data]
-    codes *= _power_table(_BASE, len(data) + 1)[: len(data)]
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes, out=sums[1:])
-    hashes = mix64((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
+    hashes = span_hashes(texts, starts, ends, fold_case)
     return Words(starts, ends, hashes, np.searchsorted(starts, texts.bounds))
 
 
