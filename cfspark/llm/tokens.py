@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from cfspark.llm.word_hash import Texts, split_words, text_chunks
+from cfspark.llm.word_hash import Texts, WordIndex, split_words, text_chunks
 
 #: Words remembered by one worker before it starts afresh (about 100 MB).
 REMEMBERED_WORDS = 1 << 21
@@ -28,42 +28,6 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _WordIndex:
-    """Open-addressing table from 64-bit word hashes to positions, filled in bulk."""
-
-    def __init__(self, capacity: int):
-        bits = (2 * capacity).bit_length()
-        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
-        self.keys = np.zeros(1 << bits, dtype=np.uint64)
-        self.values = np.zeros(1 << bits, dtype=np.int32)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Position of each hash, -1 where it is unknown."""
-        slots = (hashes >> self.shift).astype(np.int64)
-        keys = self.keys[slots]
-        found = np.where(keys == hashes, self.values[slots], -1)
-        open_ = np.flatnonzero((keys != hashes) & (keys != 0))
-        while len(open_):
-            slots[open_] = (slots[open_] + 1) & self.mask
-            keys = self.keys[slots[open_]]
-            hit = keys == hashes[open_]
-            found[open_[hit]] = self.values[slots[open_[hit]]]
-            open_ = open_[~hit & (keys != 0)]
-        return found
-
-    def add(self, hashes: np.ndarray, values: np.ndarray) -> None:
-        """Insert distinct, unknown hashes."""
-        slots = (hashes >> self.shift).astype(np.int64)
-        left = np.arange(len(hashes))
-        while len(left):
-            free = left[self.keys[slots[left]] == 0]
-            self.keys[slots[free]] = hashes[free]
-            placed = self.keys[slots[left]] == hashes[left]
-            self.values[slots[left[placed]]] = values[left[placed]]
-            left = left[~placed]
-            slots[left] = (slots[left] + 1) & self.mask
-
-
 #: The split pattern of tokenizers that encode word by word.
 _WORDWISE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -103,7 +67,7 @@ class TokenIds:
     def _forget(self, capacity: int = REMEMBERED_WORDS) -> None:
         """Start with an empty memory for up to ``capacity`` words."""
         self.capacity = max(capacity, REMEMBERED_WORDS)
-        self.index = _WordIndex(self.capacity)
+        self.index = WordIndex(self.capacity)
         self.n_words, self.n_ids = 0, 0
         self.word_bounds = np.zeros(self.capacity + 1, dtype=np.int64)
         self.word_ids = np.zeros(1 << 16, dtype=np.uint32)

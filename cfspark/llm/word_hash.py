@@ -108,14 +108,16 @@ def span_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: b
     return mix64((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(codes) + 1)[starts])
 
 
-def split_words(texts: Texts, fold_case: bool = False, split_punctuation: bool = False) -> Words:
+def split_words(
+    texts: Texts, fold_case: bool = False, split_punctuation: bool = False, gaps: np.ndarray = _IS_SPACE
+) -> Words:
     """Find and hash all words; ``fold_case`` lets A-Z count as a-z.
 
     ``split_punctuation`` also ends a word between an ASCII letter or digit and
-    one of ``.,!?;:``.
+    one of ``.,!?;:``.  ``gaps`` marks the byte values that separate words.
     """
     data = texts.data
-    inside = ~_IS_SPACE[data]
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[texts.bounds] = True
     if split_punctuation:
@@ -147,3 +149,39 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
         total[bounds[i]] = np.dot(np.append(own, np.uint64(len(own))), np.append(multipliers[: len(own)], multipliers[size]))
     return mix64(total), bounds
+
+
+class WordIndex:
+    """Open-addressing table from 64-bit word hashes to positions, filled in bulk."""
+
+    def __init__(self, capacity: int):
+        bits = (2 * capacity).bit_length()
+        self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys = np.zeros(1 << bits, dtype=np.uint64)
+        self.values = np.zeros(1 << bits, dtype=np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Position of each hash, -1 where it is unknown."""
+        slots = (hashes >> self.shift).astype(np.int64)
+        keys = self.keys[slots]
+        found = np.where(keys == hashes, self.values[slots], -1)
+        open_ = np.flatnonzero((keys != hashes) & (keys != 0))
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) & self.mask
+            keys = self.keys[slots[open_]]
+            hit = keys == hashes[open_]
+            found[open_[hit]] = self.values[slots[open_[hit]]]
+            open_ = open_[~hit & (keys != 0)]
+        return found
+
+    def add(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        """Insert distinct, unknown hashes."""
+        slots = (hashes >> self.shift).astype(np.int64)
+        left = np.arange(len(hashes))
+        while len(left):
+            free = left[self.keys[slots[left]] == 0]
+            self.keys[slots[free]] = hashes[free]
+            placed = self.keys[slots[left]] == hashes[left]
+            self.values[slots[left[placed]]] = values[left[placed]]
+            left = left[~placed]
+            slots[left] = (slots[left] + 1) & self.mask
