@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfspark.llm.components import connected_components
-from cfspark.llm.storage import read_documents, stored, texts_of
+from cfspark.llm.storage import read_documents, sent_if_small, stored, texts_of
 from cfspark.llm.word_hash import mix64, seeded_odd, shingle_hashes, split_words, text_chunks
 
 SHINGLE_WORDS = 5
@@ -131,7 +131,7 @@ def _close_pairs(group: pa.Table) -> pa.Table:
     sizes = group.column("n_shingles").to_numpy()
     packed = np.frombuffer(b"".join(group.column("signs").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
     bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
-    band = group.column("band")[0].as_py()
+    band = np.flatnonzero(bands[0] == group.column("bucket")[0].as_py())[0]
     other = np.unpackbits(packed[right], axis=1).astype(np.float32) * 2 - 1
     found_a, found_b = [], []
     for at in range(0, len(left), 512):
@@ -201,11 +201,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     reps = sketches.join(
         classes.select(F.col("rep").alias("doc_id"), "set_high", "set_low"), ["doc_id", "set_high", "set_low"]
     )
-    places = reps.select(F.col("doc_id").alias("rep"), F.posexplode("bands").alias("band", "bucket"))
-    shared = places.groupBy("band", "bucket").agg(F.count("*").alias("members"), F.min("rep").alias("centre"))
-    buckets = stored(places.join(shared.where("members > 1"), ["band", "bucket"]), "buckets")
-    candidates = texts.join(buckets.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    candidates = stored(candidates, "candidate-texts")
+    places = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket"))
+    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min("rep").alias("centre"))
+    buckets = stored(places.join(shared.where("members > 1"), "bucket"), "buckets")
+    members = buckets.select(F.col("rep").alias("doc_id")).distinct()
+    candidates = stored(texts.join(sent_if_small(members), "doc_id", "left_semi"), "candidate-texts")
 
     spokes = buckets.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct()
     links = stored(_confirmed(spokes, candidates), "centre-links")
@@ -214,9 +214,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     labels = near.join(further, "parent", "left").select("rep", F.coalesce("grandparent", "parent").alias("label"))
 
     open_members = buckets.join(labels, "rep", "left").withColumn("label", F.coalesce("label", "rep"))
-    divided = open_members.groupBy("band", "bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    divided = open_members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     open_members = (
-        open_members.join(divided.where("low < high").select("band", "bucket"), ["band", "bucket"])
+        open_members.join(divided.where("low < high").select("bucket"), "bucket")
         .join(reps.select(F.col("doc_id").alias("rep"), "n_shingles", "signs", "bands"), "rep")
         .withColumn("blocks", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
@@ -225,7 +225,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .withColumn("right_block", F.greatest("block", "facing"))
         .drop("centre", "members", "blocks", "facing")
     )
-    apart = open_members.groupBy("band", "bucket", "left_block", "right_block").applyInArrow(
+    apart = open_members.groupBy("bucket", "left_block", "right_block").applyInArrow(
         _close_pairs, "a long, b long"
     )
     all_links = links.unionByName(_confirmed(apart, candidates))

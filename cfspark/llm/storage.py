@@ -32,3 +32,12 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, typed, whatever else the table carries."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def sent_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
+
+    For tables of an id or two per row that are cheap to compute: the rows are
+    counted first, and beyond the bound Spark shuffles both sides of the join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
