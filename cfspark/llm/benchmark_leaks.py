@@ -90,6 +90,8 @@ def align(item: bytes, region: bytes, budget: int) -> tuple[int, int] | None:
     exact = region.find(item)
     if exact >= 0:
         return 0, exact + len(item)
+    if len(region) + budget < len(item):
+        return None
     text = np.frombuffer(region, dtype=np.uint8)
     steps = np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, dtype=np.int64)
