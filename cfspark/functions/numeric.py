@@ -60,7 +60,15 @@ def fixed_decimals(x, decimals: int = 4) -> Column:
 
 def score_text(x) -> Column:
     """Print a score as the rating files do: whole numbers without a decimal
-    point (``70``), other values in Spark's shortest round-trip form."""
+    point (``70``), other values as the shortest plain decimal that reads back
+    (``0.0005``, never ``5.0E-4``), exact for scores of up to 18 decimals."""
     x = _col(x)
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
-    return F.when(whole, x.cast("long").cast("string")).otherwise(x.cast("string"))
+    shortest = x.cast("string")
+    plain = F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"0+\z", "")
+    exponent = F.coalesce(plain, shortest)
+    return (
+        F.when(whole, x.cast("long").cast("string"))
+        .when(shortest.contains("E"), exponent)
+        .otherwise(shortest)
+    )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # A decimal number as the rating files write it: optional minus, digits,
 # then optionally a point followed by digits ("70", "70.0", "-1").
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -30,12 +30,12 @@ def stream_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly ratings, distinct users and mean score by event time."""
-    return fs.monthly_trends(spark, _run(fs.start_monthly_trends, spark, tables_dir, "monthly-trends"))
+    return fs.monthly_trends(spark, _run(fs.start_ingest, spark, tables_dir, "monthly-trends"))
 
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event with its first delivery and delivery count."""
-    return fs.deduplicated_events(spark, _run(fs.start_dedupe_events, spark, tables_dir, "dedupe"))
+    return fs.deduplicated_events(spark, _run(fs.start_ingest, spark, tables_dir, "dedupe"))
 
 
 def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,10 +38,13 @@ def classify_block_log(
     Slots are found from line numbers alone, so with ``candidates_only`` the
     lines that can never give a rating are dropped before the shuffle.
     """
-    t = strip_ws("line")
-    parts = F.split(t, r"\|")
+    # The generator keeps the split fields as columns, so that no later filter
+    # or expression strips and splits the line again.
+    lines = lines.withColumn("_text", strip_ws("line"))
+    split = F.struct(F.split("_text", r"\|").alias("piped"), split_ws("_text").alias("spaced"))
+    lines = lines.withColumn("_split", F.explode(F.array(split)))
+    parts, fields = F.col("_split.piped"), F.col("_split.spaced")
     header = (F.size(parts) == 2) & all_digits(F.get(parts, 0)) & all_digits(F.get(parts, 1))
-    fields = split_ws(t)
     f1, f2, f3, f4 = (F.get(fields, i) for i in range(4))
     cols = [
         "file_name",

@@ -38,7 +38,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write with a header, replacing earlier output.  ``single_file`` funnels
     the rows through one task and is meant for small results only."""
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)
     df.write.mode("overwrite").option("header", True).csv(path)
 
 

@@ -17,7 +17,11 @@ from cfspark.sources.forward_fill import DEFAULT_CHUNK_LINES, attach_latest_mark
 
 def read_piped_log(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Rating rows with day, clock time, distance from the header (``seq``) and source line."""
-    fields = F.transform(F.split("line", r"\|"), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    # The generator keeps the fields as a column, so that the filter below does
+    # not split the line again.
+    split = F.split(F.regexp_replace("line", r"^\s+|\s+\z", ""), r"\s*\|\s*", -1)
+    lines = lines.withColumn("_fields", F.explode(F.array(split)))
+    fields = F.col("_fields")
     f1, f2, f3, f4 = (F.get(fields, i) for i in range(4))
     header = (F.size(fields) == 2) & all_digits(f1)
     parsed = lines.select(

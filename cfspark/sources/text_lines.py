@@ -3,13 +3,17 @@
 A rating line of a block log does not name its user, so the parsers need each
 line's position in its file.  Reading whole files, or numbering all lines in
 one global window, would put a whole file on one task.  Instead each file
-split is read by its own task, its lines are numbered inside the split, and a
-small table with one row per split supplies each split's line offset.
+split is read by its own task and its lines are numbered inside the split.  The
+numbered lines are written once to the session's checkpoint folder; a small
+table with one row per split, made from those same rows, supplies each split's
+line offset.  Reading the files a second time could cut them elsewhere.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cfspark.plans.workspace import fresh_dir
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` as (line_id, file_name, line_no, line).
@@ -23,6 +27,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+    numbered = fresh_dir(spark, "numbered-lines")
+    raw.write.parquet(numbered)
+    raw = spark.read.schema(raw.schema).parquet(numbered)
     splits = raw.groupBy("file_name", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cfspark.functions.time import utc_instant, utc_month_start
+from cfspark.functions.time import utc_instant
+from cfspark.operators.feed import rating_trends
 from cfspark.schemas import RATING_EVENTS
 
 
@@ -73,33 +74,34 @@ def _classify(events: DataFrame) -> DataFrame:
     return events.withColumn("rated_at", rated_at).withColumn("reason", reason)
 
 
-def first_delivery(events: DataFrame) -> DataFrame:
-    """One row per event_id: the values of its earliest delivery."""
-    first = F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f")
-    return events.groupBy("event_id").agg(first).select("event_id", "_f.*")
-
-
-def _ingest_batch(state_root: str):
-    changes = os.path.join(state_root, "changes")
-    quarantine = os.path.join(state_root, "quarantine")
+def _log_deliveries(log: str):
+    """foreachBatch sink that appends each event's first delivery in the batch and their number."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = _classify(first_delivery(batch)).persist()
-        winners = (
-            classified.filter(F.col("reason").isNull())
-            .groupBy(F.col("UserID").alias("user_id"), F.col("ItemID").alias("item_id"))
-            .agg(F.max(F.struct("rated_at", "event_id", "Rating")).alias("_w"))
-            .select("user_id", "item_id", "_w")
+        counted = batch.groupBy("event_id").agg(
+            F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f"),
+            F.count(F.lit(1)).alias("n_deliveries"),
         )
-        tag = f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        winners.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(os.path.join(changes, tag))
-        bad = classified.filter(F.col("reason").isNotNull()).drop("rated_at")
-        bad.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(os.path.join(quarantine, tag))
-        classified.unpersist()
+        rows = counted.select("event_id", "_f.*", "n_deliveries", F.lit(batch_id).cast("long").alias("_batch"))
+        rows.write.parquet(os.path.join(log, f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"))
 
     return write
 
 
+def deliveries(spark: SparkSession, state_root: str) -> DataFrame:
+    """One row per event of the feed so far: its earliest delivery and the number of deliveries.
+
+    The earliest delivery counts wherever the stream was stopped and restarted;
+    a batch that was written twice counts once.
+    """
+    logged = spark.read.parquet(os.path.join(state_root, "deliveries", "batch=*"))
+    first = F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f")
+    by_batch = logged.groupBy("event_id", "_batch").agg(first, F.max("n_deliveries").alias("n"))
+    return by_batch.groupBy("event_id").agg(F.min("_f").alias("_f"), F.sum("n").alias("n_deliveries")).select(
+        "event_id", "_f.*", "n_deliveries"
+    )
+
+
 def start_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -110,28 +112,26 @@ def start_ingest(
 ) -> StreamingQuery:
     """Stream the feed into a current-ratings table keyed by (user_id, item_id).
 
-    Redelivered events are dropped by event_id inside each micro-batch,
-    keeping the earliest delivery;
-    redeliveries in later batches change nothing because the merge keeps the
-    latest valid event per key (ties by larger event_id), which is idempotent
-    and order-free.  So no de-duplication state grows with the feed and no
-    event is dropped for arriving late.  Events with an invalid time or a
-    score outside [0, 100] go to the quarantine with their reason.  Read the
-    result with :func:`current_ratings`.
+    Each micro-batch appends its events to a log of deliveries, so no state
+    grows in the executors' memory and no event is dropped for arriving late.
+    Readers judge every event by its earliest delivery of all batches: those
+    with an invalid time or a score outside [0, 100] are quarantined with
+    their reason (:func:`quarantined_events`), and the latest valid event of
+    each key is its rating (:func:`current_ratings`).
     """
     events = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    writer = events.writeStream.foreachBatch(_ingest_batch(state_root))
+    writer = events.writeStream.foreachBatch(_log_deliveries(os.path.join(state_root, "deliveries")))
     writer = writer.option("checkpointLocation", os.path.join(state_root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current-ratings table: per key the winning valid event."""
-    changes = spark.read.parquet(os.path.join(state_root, "changes", "batch=*"))
+    """The current-ratings table: per key the latest valid event, ties by larger event_id."""
+    valid = _classify(deliveries(spark, state_root)).filter(F.col("reason").isNull())
     return (
-        changes.groupBy("user_id", "item_id")
-        .agg(F.max("_w").alias("_w"))
+        valid.groupBy(F.col("UserID").alias("user_id"), F.col("ItemID").alias("item_id"))
+        .agg(F.max(F.struct("rated_at", "event_id", "Rating")).alias("_w"))
         .select(
             "user_id",
             "item_id",
@@ -144,8 +144,8 @@ def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
 
 def quarantined_events(spark: SparkSession, state_root: str) -> DataFrame:
     """Rejected events, one row per event_id, with the reason."""
-    bad = spark.read.parquet(os.path.join(state_root, "quarantine", "batch=*"))
-    return bad.drop("_batch").dropDuplicates(["event_id"])
+    judged = _classify(deliveries(spark, state_root)).filter(F.col("reason").isNotNull())
+    return judged.drop("rated_at", "n_deliveries")
 
 
 # --- running counts -------------------------------------------------------
@@ -174,62 +174,25 @@ def item_counts(spark: SparkSession, state_root: str) -> DataFrame:
     return latest_by_key(spark, os.path.join(state_root, "out"), ["item_id"])
 
 
-def start_monthly_trends(
-    spark: SparkSession, source_dir: str, state_root: str, file_glob: str = None, max_files_per_trigger: int = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Running monthly counts, distinct users and score sums by event time.
+def monthly_trends(spark: SparkSession, state_root: str) -> DataFrame:
+    """Monthly counts, distinct users and mean score by event time of what :func:`start_ingest` logged.
 
-    No watermark is used, so events of any lateness update their own month.
+    Events of any lateness update their own month.
     """
-    events = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    timed = events.withColumn("period", utc_month_start("Timestamp")).filter(F.col("period").isNotNull())
-    r = F.col("Rating")
-    in_range = F.when((r >= 0) & (r <= 100), r)
-    by_event = timed.dropDuplicates(["event_id"]).select(
-        "period", F.lit(1).alias("n"), F.lit(0).alias("u"), in_range.alias("r")
-    )
-    by_user = timed.dropDuplicates(["period", "UserID"]).select(
-        "period", F.lit(0).alias("n"), F.lit(1).alias("u"), F.lit(None).cast("double").alias("r")
-    )
-    trends = by_event.unionByName(by_user).groupBy("period").agg(
-        F.sum("n").cast("long").alias("n_ratings"),
-        F.sum("u").cast("long").alias("n_users"),
-        F.sum("r").alias("rating_sum"),
-        F.count("r").alias("rating_n"),
-    )
-    return _start(trends, os.path.join(state_root, "out"), os.path.join(state_root, "checkpoint"), "update",
-                  available_now=available_now)
-
-
-def monthly_trends(spark: SparkSession, state_root: str) -> DataFrame:
-    t = latest_by_key(spark, os.path.join(state_root, "out"), ["period"])
-    avg = F.when(F.col("rating_n") > 0, F.col("rating_sum") / F.col("rating_n"))
-    return t.select("period", "n_ratings", "n_users", avg.alias("avg_rating"))
+    return rating_trends(deliveries(spark, state_root))
 
 
-def start_dedupe_events(
-    spark: SparkSession, source_dir: str, state_root: str, file_glob: str = None, max_files_per_trigger: int = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Exactly one row per event: its first delivery and the delivery count."""
-    events = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    first = F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f")
-    per_event = events.groupBy("event_id").agg(first, F.count(F.lit(1)).alias("n_deliveries")).select(
+def deduplicated_events(spark: SparkSession, state_root: str) -> DataFrame:
+    """Exactly one row per event that :func:`start_ingest` logged: its first delivery and the delivery count."""
+    return deliveries(spark, state_root).select(
         "event_id",
-        F.col("_f.UserID").alias("UserID"),
-        F.col("_f.ItemID").alias("ItemID"),
-        F.col("_f.Rating").alias("Rating"),
-        F.col("_f.Timestamp").alias("Timestamp"),
-        F.col("_f.arrived_at").alias("first_arrived_at"),
+        "UserID",
+        "ItemID",
+        "Rating",
+        "Timestamp",
+        F.col("arrived_at").alias("first_arrived_at"),
         "n_deliveries",
     )
-    return _start(per_event, os.path.join(state_root, "out"), os.path.join(state_root, "checkpoint"), "update",
-                  available_now=available_now)
-
-
-def deduplicated_events(spark: SparkSession, state_root: str) -> DataFrame:
-    return latest_by_key(spark, os.path.join(state_root, "out"), ["event_id"])
 
 
 def start_hourly_counts(

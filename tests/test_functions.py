@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cfspark.functions import fixed_decimals, half_up_units, score_text, utc_instant, utc_month_start
+from cfspark.functions.text import all_digits, is_decimal
 
 
 def _one(spark, expr, values, dtype="double"):
@@ -76,3 +77,14 @@ def test_rounding_agrees_with_decimal_on_random_doubles(spark):
         q4 = d.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
         expected = ("-" if r.x < 0 else "") + format(abs(q4), "f")
         assert r.f4 == expected, (r.x, r.f4, expected)
+
+
+def test_scores_print_as_plain_decimals_that_read_back(spark):
+    values = [0.0005, 70.5, 12345678.5, 70.0, 1e-7, -0.25]
+    texts = [r.t for r in spark.createDataFrame([(v,) for v in values], "x double").select(score_text("x").alias("t")).collect()]
+    assert texts == ["0.0005", "70.5", "12345678.5", "70", "0.0000001", "-0.25"]
+
+
+def test_numbers_before_an_inner_line_break_are_rejected(spark):
+    df = spark.createDataFrame([("10\r",), ("10\n",), ("10",)], "t string")
+    assert [tuple(r) for r in df.select(all_digits("t"), is_decimal("t")).collect()] == [(False, False)] * 2 + [(True, True)]

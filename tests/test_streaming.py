@@ -81,3 +81,23 @@ def test_hourly_counts_close_hours(spark, small_dir):
     rows = fs.hourly_counts(spark, state).collect()
     assert rows and all(r.n_ratings > 0 for r in rows)
     assert all((r.hour_end - r.hour_start).total_seconds() == 3600 for r in rows)
+
+
+def test_a_conflicting_redelivery_in_a_later_batch_changes_nothing(spark):
+    # Made-up events: number 1 arrives without a score, and again later with one.
+    rows = [(1, 7, 70, None, "2008-02-01 10:00:00", 1), (2, 7, 71, 50.0, "2008-02-02 10:00:00", 2)]
+    late = [(1, 7, 70, 70.0, "2008-02-01 10:00:00", 9)]
+    schema = "event_id long, UserID long, ItemID long, Rating double, Timestamp string, at int"
+    results = []
+    for batches in ([rows + late], [rows, late]):
+        source, state = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="state-")
+        for batch in batches:
+            events = spark.createDataFrame(batch, schema).withColumn("arrived_at", F.timestamp_seconds("at")).drop("at")
+            events.coalesce(1).write.mode("append").parquet(source)
+            fs.start_ingest(spark, source, state).awaitTermination()
+        views = (fs.current_ratings, fs.quarantined_events, fs.monthly_trends, fs.deduplicated_events)
+        results.append([sorted(map(str, view(spark, state).collect())) for view in views])
+    assert results[0] == results[1]
+    current, quarantined, _, events = results[0]
+    assert len(current) == len(quarantined) == 1 and "event_id=2" in current[0] and "event_id=1" in quarantined[0]
+    assert len(events) == 2 and "n_deliveries=2" in events[0]
