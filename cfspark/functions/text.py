@@ -14,11 +14,8 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove surrounding white space, tabs and carriage returns included.
-
-    Spark's ``trim`` only removes spaces, so a regex is used instead.
-    """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space, tabs and carriage returns included."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def split_ws(c) -> Column:

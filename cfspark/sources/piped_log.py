@@ -11,7 +11,7 @@ decimal number.  Lines before a file's first header give nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cfspark.functions.text import all_digits, is_decimal
+from cfspark.functions.text import all_digits, is_decimal, strip_ws
 from cfspark.sources.forward_fill import DEFAULT_CHUNK_LINES, attach_latest_marker
 
 
@@ -19,7 +19,7 @@ def read_piped_log(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     """Rating rows with day, clock time, distance from the header (``seq``) and source line."""
     # The generator keeps the fields as a column, so that the filter below does
     # not split the line again.
-    split = F.split(F.regexp_replace("line", r"^\s+|\s+\z", ""), r"\s*\|\s*", -1)
+    split = F.split(strip_ws("line"), r"\s*\|\s*", -1)
     lines = lines.withColumn("_fields", F.explode(F.array(split)))
     fields = F.col("_fields")
     f1, f2, f3, f4 = (F.get(fields, i) for i in range(4))
