@@ -5,7 +5,7 @@ with a later ``arrived_at``.  Event times are text and only the exact layout
 'yyyy-MM-dd HH:mm:ss' (UTC) is valid.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cfspark.functions.time import utc_day_text, utc_instant, utc_month_start
@@ -27,7 +27,7 @@ def to_epoch_seconds(events: DataFrame, column: str = "Timestamp", out: str = "e
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per event_id: its earliest delivery (deliveries carry the same values).
+    """One row per event_id: all values of its earliest delivery.
 
     ``min`` of a struct led by ``arrived_at`` is a mergeable aggregate, so a
     hot event id is reduced map-side before the shuffle.
@@ -67,6 +67,59 @@ def rating_trends(events: DataFrame, by_user: bool = False) -> DataFrame:
     )
 
 
+def _utc_start(day: Column) -> Column:
+    """First instant of a calendar date in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+
+
+def rating_trends_calendar(events: DataFrame) -> DataFrame:
+    """Events, distinct users and mean in-range score per UTC day, week (from
+    Monday), month and year: (grain, period, n_ratings, n_users, avg_rating).
+
+    Events are summed per user and day before they are spread over the grains.
+    """
+    day = F.col("day").cast("date")
+    scored = rating_in_range()
+    daily = valid_event_times(events).groupBy("UserID", day.alias("date")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(scored).alias("total"), F.count(scored).alias("n_scored")
+    )
+    starts = {"day": F.col("date"), **{grain: F.trunc("date", grain) for grain in ("week", "month", "year")}}
+    grains = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("start")) for grain, start in starts.items()))
+    return (
+        daily.select("UserID", "n", "total", "n_scored", F.inline(grains))
+        .groupBy("grain", "start")
+        .agg(
+            F.sum("n").alias("n_ratings"),
+            F.count_distinct("UserID").alias("n_users"),
+            F.try_divide(F.sum("total"), F.sum("n_scored")).alias("avg_rating"),
+        )
+        .select("grain", _utc_start(F.col("start")).alias("period"), "n_ratings", "n_users", "avg_rating")
+    )
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Share of the users of each first-rating month who rate again in later months:
+    (cohort, months_since, cohort_users, active_users, retention), UTC months."""
+    date = F.col("day").cast("date")
+    active = valid_event_times(events).select("UserID", (F.year(date) * 12 + F.month(date) - 1).alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("UserID"))
+    counts = (
+        active.withColumn("first", first)
+        .groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    # Everybody is active in the cohort's own month, so its count is the largest.
+    cohort_users = F.max("active_users").over(Window.partitionBy("first"))
+    start = F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1))
+    return counts.withColumn("cohort_users", cohort_users).select(
+        _utc_start(start).alias("cohort"),
+        "months_since",
+        "cohort_users",
+        "active_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
 def user_activity_span(events: DataFrame) -> DataFrame:
     """First and last valid event time, distinct events and active UTC days per user."""
     return valid_event_times(events).groupBy(F.col("UserID").alias("user_id")).agg(

@@ -53,6 +53,27 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--quarantine")
     c.add_argument("--piped", action="store_true")
 
+    x = sub.add_parser("load-exact-blocks", help="ratings of a pipe log's exact blocks; a report of broken ones")
+    x.add_argument("--input", required=True)
+    x.add_argument("--output", required=True)
+    x.add_argument("--report", required=True)
+    x.add_argument("--strict", action="store_true", help="fail when any block is broken")
+
+    ra = sub.add_parser("recommend-all", help="n unseen items for every user, filled up with popular ones")
+    ra.add_argument("--ratings", required=True)
+    ra.add_argument("--neighbors", required=True)
+    ra.add_argument("--output", required=True)
+    ra.add_argument("--n", type=int, default=10)
+
+    rf = sub.add_parser("refresh", help="merge feed events, recommend again and list what changed")
+    rf.add_argument("--ratings", required=True)
+    rf.add_argument("--events", required=True)
+    rf.add_argument("--neighbors", required=True)
+    rf.add_argument("--merged-output", required=True)
+    rf.add_argument("--output", required=True)
+    rf.add_argument("--changes-output", required=True)
+    rf.add_argument("--n", type=int, default=10)
+
     t = sub.add_parser("triples", help="decode user,item,score files; undecodable lines to a quarantine")
     t.add_argument("--input", required=True)
     t.add_argument("--output", required=True)
@@ -109,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"cfspark-{args.job}").getOrCreate()
-    from cfspark.plans import conversion, factor_model, feed, neighbors, profiles, recommendations
+    from cfspark.plans import conversion, factor_model, feed, neighbors, profiles, recommendations, serving
     from cfspark.streaming import feed_stream
 
     if args.job == "neighbors":
@@ -126,6 +147,14 @@ def main(argv=None) -> None:
         )
     elif args.job == "convert-log":
         conversion.run_convert_block_log_job(spark, args.input, args.output, args.quarantine, args.piped)
+    elif args.job == "load-exact-blocks":
+        conversion.run_load_exact_blocks_job(spark, args.input, args.output, args.report, args.strict)
+    elif args.job == "recommend-all":
+        serving.run_recommend_all_job(spark, args.ratings, args.neighbors, args.output, args.n)
+    elif args.job == "refresh":
+        serving.run_refresh_job(
+            spark, args.ratings, args.events, args.neighbors, args.merged_output, args.output, args.changes_output, args.n
+        )
     elif args.job == "triples":
         conversion.run_triples_job(spark, args.input, args.output, args.quarantine)
     elif args.job == "map-triples":

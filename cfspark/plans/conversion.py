@@ -8,6 +8,7 @@ from cfspark.functions.text import strip_ws
 from cfspark.sources.block_log import quarantine_block_log_lines as block_quarantine
 from cfspark.sources.block_log import read_block_log as parse_block_log
 from cfspark.sources.files import write_csv, write_lines, write_ratings_csv
+from cfspark.sources import piped_log
 from cfspark.sources.piped_log import read_piped_log as parse_piped_log
 from cfspark.sources.postings import item_postings, parse_item_postings as decode_postings
 from cfspark.sources.postings import quarantine_posting_lines as posting_quarantine
@@ -36,6 +37,16 @@ def quarantine_block_log_lines(spark: SparkSession, tables_dir: str) -> DataFram
     return block_quarantine(read_table(spark, tables_dir, "rating_log"))
 
 
+def quarantine_piped_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pipe-log lines that give no rating (other than headers), with the reason."""
+    return piped_log.quarantine_piped_log_lines(read_table(spark, tables_dir, "piped_log"))
+
+
+def load_exact_piped_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows of the pipe log's blocks whose stated count and lines are all right."""
+    return piped_log.load_exact_piped_blocks(read_table(spark, tables_dir, "piped_log"))
+
+
 def convert_block_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ratings file rows (user_id, item_id, rating) of the whitespace log."""
     return read_block_log(spark, tables_dir).select("user_id", "item_id", "rating")
@@ -100,13 +111,25 @@ def run_convert_block_log_job(
     spark: SparkSession, log_path: str, output_path: str, quarantine_path: str = None, piped: bool = False
 ) -> None:
     """Read all log files under ``log_path`` in parallel and write the ratings
-    CSV (header user_id,item_id,rating), replacing earlier output.  The
-    whitespace log's rejected lines can be written next to it."""
+    CSV (header user_id,item_id,rating), replacing earlier output.  The rejected
+    lines can be written next to it."""
     lines = read_text_lines(spark, log_path)
     rows = parse_piped_log(lines) if piped else parse_block_log(lines)
     write_ratings_csv(rows, output_path)
-    if quarantine_path and not piped:
-        write_csv(block_quarantine(lines), quarantine_path)
+    if quarantine_path:
+        rejected = piped_log.quarantine_piped_log_lines(lines) if piped else block_quarantine(lines)
+        write_csv(rejected, quarantine_path)
+
+
+def run_load_exact_blocks_job(
+    spark: SparkSession, log_path: str, output_path: str, report_path: str, strict: bool = False
+) -> None:
+    """Write the ratings of a pipe log's exact blocks as CSV, and a report of the
+    broken ones: file, header line, user, stated count and lines found.  With
+    ``strict``, any broken block fails the job after the report is written."""
+    lines = read_text_lines(spark, log_path)
+    write_csv(piped_log.piped_log_blocks(lines).filter("not exact").drop("exact"), report_path)
+    write_ratings_csv(piped_log.load_exact_piped_blocks(lines, strict), output_path)
 
 
 def run_triples_job(spark: SparkSession, triples_path: str, ratings_out: str, quarantine_out: str) -> None:
@@ -129,6 +152,36 @@ def run_export_postings_job(spark: SparkSession, ratings: DataFrame, output_path
 
 _DEC = "'^-?[0-9]+(\\.[0-9]+)?$'"
 
+_PIPED_FIELDS_SQL = """
+WITH split AS (
+  SELECT *, list_transform(string_split(line, '|'), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS f FROM piped_log
+),
+marked AS (SELECT *, len(f) = 2 AND regexp_matches(f[1], '^[0-9]+$') AS header FROM split),
+lines AS (
+  SELECT *, max(CASE WHEN header THEN line_no END) OVER (PARTITION BY file_name ORDER BY line_no) AS header_line FROM marked
+)"""
+
+QUARANTINE_PIPED_LOG_LINES_SQL = _PIPED_FIELDS_SQL + f"""
+SELECT * FROM (
+  SELECT line_id, file_name, line_no, line, CASE
+    WHEN f = [''] THEN 'blank' WHEN len(f) = 2 THEN 'bad_header' WHEN len(f) <> 4 THEN 'field_count'
+    WHEN NOT (regexp_matches(f[1], '^[0-9]+$') AND regexp_matches(f[2], {_DEC})) THEN 'bad_value'
+    WHEN header_line IS NULL THEN 'no_user' END AS reason
+  FROM lines WHERE NOT header
+) WHERE reason IS NOT NULL
+"""
+
+LOAD_EXACT_PIPED_BLOCKS_SQL = _PIPED_FIELDS_SQL + """,
+exact AS (
+  SELECT file_name, header_line, max(CASE WHEN header THEN f[1] END) AS user_id FROM lines WHERE header_line IS NOT NULL
+  GROUP BY 1, 2
+  HAVING TRY_CAST(max(CASE WHEN header AND regexp_matches(f[2], '^[0-9]+$') THEN f[2] END) AS BIGINT) = count(*) - 1
+    AND bool_and(header OR (len(f) = 4 AND regexp_matches(f[1], '^[0-9]+$') AND regexp_matches(f[2], '^-?[0-9]+$')))
+)
+SELECT file_name, line_no, CAST(user_id AS BIGINT) AS user_id, CAST(f[1] AS BIGINT) AS item_id, CAST(f[2] AS DOUBLE) AS rating
+FROM lines JOIN exact USING (file_name, header_line) WHERE NOT header
+"""
+
 PARSE_ITEM_POSTINGS_SQL = f"""
 WITH t AS (SELECT line_id, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS t FROM posting_lines),
 f AS (SELECT line_id, string_split(t, chr(9)) AS f FROM t),

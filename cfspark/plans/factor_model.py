@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cfspark.operators.evaluate import rmse as rmse_of
 from cfspark.operators.factorize import factor_table, fit_als, predict_als, recommend_unseen
-from cfspark.operators.feed import clean_timed_ratings
+from cfspark.operators.feed import clean_timed_ratings, first_deliveries, valid_feed_ratings
 from cfspark.operators.prepare import filter_active_users, replicate_ratings
+from cfspark.plans.feed import VALID_EVENTS_SQL
 from cfspark.plans.workspace import shared_root
 from cfspark.sources.files import read_timed_ratings_csv, write_csv
 from cfspark.sources.tables import read_table
@@ -118,6 +119,37 @@ def als_heldout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def als_backtest_by_month(spark: SparkSession, tables_dir: str, first_day: str = "2010-01-01") -> DataFrame:
+    """Error of a model trained on ratings made before ``first_day``, per later UTC month.
+
+    Only events whose user and item occur in training are predicted
+    (``n_rows`` of ``n_events``); both errors are NULL in months without one.
+    """
+    shared_root(spark)
+    events = valid_feed_ratings(first_deliveries(read_table(spark, tables_dir, "rating_events"))).select(
+        "UserID", "ItemID", (F.col("Rating") / F.lit(100.0)).alias("Rating"), "period", "day"
+    )
+    train = filter_active_users(events.filter(F.col("day") < first_day), 5, "UserID").persist()
+    later = events.filter(F.col("day") >= first_day)
+    mean = train.agg(F.avg("Rating")).first()[0]
+    if mean is None:
+        scored = later.withColumn("prediction", F.lit(float("nan")))
+    else:
+        model = fit_als(train, "UserID", "ItemID", "Rating", rank=RANK, max_iter=MAX_ITER, reg=REG)
+        # Events of unknown users and items stay, with NaN, so that one pass counts them too.
+        scored = predict_als(model.setColdStartStrategy("nan"), later, "UserID", "ItemID")
+    train.unpersist()
+    known = ~F.isnan("prediction")
+    err = F.col("prediction").cast("double") - F.col("Rating")
+    base = F.lit(mean).cast("double") - F.col("Rating")
+    return scored.groupBy("period").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(known).alias("n_rows"),
+        F.sqrt(F.avg(F.when(known, base * base))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.when(known, err * err))).alias("rmse"),
+    )
+
+
 def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User and item factor vectors of the rank-10 model, one column per factor."""
     shared_root(spark)
@@ -184,6 +216,21 @@ def user_mean_rmse_heldout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: The columns of the monthly backtest that do not depend on the trained model.
+BACKTEST_MONTHS_SQL = VALID_EVENTS_SQL + """,
+rated AS (SELECT * REPLACE (Rating / 100 AS Rating) FROM valid WHERE Rating BETWEEN 0 AND 100),
+early AS (SELECT * FROM rated WHERE rated_at < TIMESTAMP '2010-01-01'),
+train AS (SELECT * FROM early WHERE UserID IN (SELECT UserID FROM early GROUP BY 1 HAVING count(*) > 5)),
+later AS (
+  SELECT period, Rating - (SELECT avg(Rating) FROM train) AS err,
+         UserID IN (SELECT UserID FROM train) AND ItemID IN (SELECT ItemID FROM train) AS known
+  FROM rated WHERE rated_at >= TIMESTAMP '2010-01-01'
+)
+SELECT period, count(*) AS n_events, count(*) FILTER (WHERE known) AS n_rows,
+       sqrt(avg(err * err) FILTER (WHERE known)) AS baseline_rmse
+FROM later GROUP BY period
+"""
+
 USER_MEAN_RMSE_HELDOUT_SQL = """
 SELECT count(*) AS n_rows, sqrt(avg((h.rating - m.m) * (h.rating - m.m))) AS rmse
 FROM heldout_ratings h JOIN (SELECT user_id, avg(rating) AS m FROM ratings GROUP BY user_id) m

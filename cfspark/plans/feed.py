@@ -56,6 +56,16 @@ def user_rating_trends_monthly(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def rating_trends_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, distinct users and mean score per UTC day, week, month and year."""
+    return feed.rating_trends_calendar(_events(spark, tables_dir))
+
+
+def user_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new users who rate again in each later month."""
+    return feed.user_retention(_events(spark, tables_dir))
+
+
 def user_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last rating time, events and active days per user."""
     return feed.user_activity_span(_events(spark, tables_dir))
@@ -83,7 +93,7 @@ def run_upsert_job(spark: SparkSession, ratings_root: str, events_path: str) ->
     return publish_version(feed.upsert_ratings(ratings, events), ratings_root)
 
 
-_VALID_EVENTS_SQL = """
+VALID_EVENTS_SQL = """
 WITH first AS (
   SELECT event_id, UserID, ItemID, Rating, Timestamp, arrived_at FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at) AS delivery FROM rating_events
@@ -96,25 +106,39 @@ timed AS (
 ),
 valid AS (SELECT *, date_trunc('month', rated_at) AS period FROM timed WHERE rated_at IS NOT NULL)"""
 
-RATING_TRENDS_MONTHLY_SQL = _VALID_EVENTS_SQL + """
+RATING_TRENDS_MONTHLY_SQL = VALID_EVENTS_SQL + """
 SELECT period, count(*) AS n_ratings, count(DISTINCT UserID) AS n_users,
        avg(CASE WHEN Rating BETWEEN 0 AND 100 THEN Rating END) AS avg_rating
 FROM valid GROUP BY period
 """
 
-USER_RATING_TRENDS_MONTHLY_SQL = _VALID_EVENTS_SQL + """
+USER_RATING_TRENDS_MONTHLY_SQL = VALID_EVENTS_SQL + """
 SELECT UserID AS user_id, period, count(*) AS n_ratings, count(DISTINCT ItemID) AS n_items,
        avg(CASE WHEN Rating BETWEEN 0 AND 100 THEN Rating END) AS avg_rating
 FROM valid GROUP BY 1, 2
 """
 
-USER_ACTIVITY_SPAN_SQL = _VALID_EVENTS_SQL + """
+RATING_TRENDS_CALENDAR_SQL = VALID_EVENTS_SQL + """
+SELECT grain, date_trunc(grain, rated_at) AS period, count(*) AS n_ratings, count(DISTINCT UserID) AS n_users,
+       avg(CASE WHEN Rating BETWEEN 0 AND 100 THEN Rating END) AS avg_rating
+FROM valid, (VALUES ('day'), ('week'), ('month'), ('year')) grains(grain) GROUP BY 1, 2
+"""
+
+USER_RETENTION_BY_COHORT_SQL = VALID_EVENTS_SQL + """,
+firsts AS (SELECT UserID, min(period) AS cohort FROM valid GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_users FROM firsts GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, period) AS INT) AS months_since, any_value(cohort_users) AS cohort_users,
+       count(DISTINCT UserID) AS active_users, count(DISTINCT UserID) / any_value(cohort_users) AS retention
+FROM valid JOIN firsts USING (UserID) JOIN sizes USING (cohort) GROUP BY 1, 2
+"""
+
+USER_ACTIVITY_SPAN_SQL = VALID_EVENTS_SQL + """
 SELECT UserID AS user_id, count(*) AS n_events, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at,
        count(DISTINCT CAST(rated_at AS DATE)) AS active_days
 FROM valid GROUP BY 1
 """
 
-LATE_ARRIVAL_REPORT_SQL = _VALID_EVENTS_SQL + """,
+LATE_ARRIVAL_REPORT_SQL = VALID_EVENTS_SQL + """,
 d AS (SELECT period, CAST(floor(epoch_us(CAST(arrived_at AS TIMESTAMP)) / 1000000.0) AS BIGINT)
                      - CAST(epoch(rated_at) AS BIGINT) AS delay FROM valid)
 SELECT period, count(*) AS n_events, count(*) FILTER (WHERE delay > 86400) AS n_late_1d,
