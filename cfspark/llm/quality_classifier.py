@@ -126,6 +126,19 @@ def _matrix(rows: list) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(r.features) for r in rows), dtype=np.float32).reshape(-1, N_FEATURES)
 
 
+def _sample(rows: DataFrame, total: int) -> np.ndarray:
+    """Features of the ``SAMPLE_ROWS`` rows whose ids have the smallest hashes.
+
+    A bound on the hash, from the rows' ``total``, leaves few rows to sort, so
+    what reaches the driver does not grow with the number of partitions.
+    """
+    order = F.xxhash64("doc_id")
+    share = 1.2 * SAMPLE_ROWS / max(total, 1)
+    if share < 1:
+        rows = rows.where(order < int(share * 2**64) - 2**63)
+    return _matrix(rows.select("doc_id", "features").orderBy(order, "doc_id").limit(SAMPLE_ROWS).collect())
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document's quality from 0 to 1.
 
@@ -143,12 +156,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "features",
     )
     known = labels.select("doc_id", "quality").where(~held_out & F.col("quality").isNotNull())
-    prior = known.agg(F.avg("quality")).first()[0]
-    sample = lambda rows: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).collect()
+    prior, n_trusted = known.agg(F.avg("quality"), F.count_if(F.col("quality") == 1)).first()
+    unlabelled = described.where("not held_out")
     trusted = described.join(known.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
     model = fit_positive_unlabelled(
-        _matrix(sample(trusted.select("doc_id", "features"))),
-        _matrix(sample(described.where("not held_out").select("doc_id", "features"))),
+        _sample(trusted, n_trusted),
+        _sample(unlabelled, unlabelled.count()),
         0.5 if prior is None else prior,
     )
 
