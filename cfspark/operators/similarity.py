@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cfspark.functions.numeric import half_up_units
-from cfspark.operators.common import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from cfspark.operators.prepare import filter_items_by_popularity
 
 RANK_DECIMALS = 6
@@ -56,14 +55,14 @@ _ID_BITS = 31
 
 def ids_fit_pair_key(ratings: DataFrame) -> bool:
     """True when every user id lies in [0, 2**31), so a user pair packs into
-    one long.  One small aggregate over the (banded) ratings."""
+    one long.  Reads only the ids' smallest and largest value; any table that
+    holds all of the users will do."""
     low, high = ratings.agg(F.min("user_id"), F.max("user_id")).first()
     return low is None or (low >= 0 and high < (1 << _ID_BITS))
 
 
-def pair_components(co: DataFrame, packed_key: bool = False) -> DataFrame:
-    """Per (user1, user2): dot product, both sums of squares (NULL terms skipped)
-    and ``overlap``, the number of co-rating row pairs.
+def _sum_pairs(co: DataFrame, sums, packed_key: bool) -> DataFrame:
+    """Aggregate co-rating rows per (user1, user2).
 
     A pair's shared items are hashed to different partitions, so a map-side
     partial aggregate almost never finds two rows of one pair in the same
@@ -72,13 +71,6 @@ def pair_components(co: DataFrame, packed_key: bool = False) -> DataFrame:
     ``packed_key`` (ids checked by :func:`ids_fit_pair_key`) the pair is
     grouped as one long, which hashes faster than two columns.
     """
-    v1, v2 = F.col("value1"), F.col("value2")
-    sums = [
-        F.sum(v1 * v2).alias("dot"),
-        F.sum(v1 * v1).alias("sumsq1"),
-        F.sum(v2 * v2).alias("sumsq2"),
-        F.count(F.lit(1)).alias("overlap"),
-    ]
     if not packed_key:
         return co.repartition("user1", "user2").groupBy("user1", "user2").agg(*sums)
     key = F.shiftleft(F.col("user1"), _ID_BITS) + F.col("user2")
@@ -86,13 +78,23 @@ def pair_components(co: DataFrame, packed_key: bool = False) -> DataFrame:
     return grouped.select(
         F.shiftright("_pair", _ID_BITS).alias("user1"),
         F.col("_pair").bitwiseAND(F.lit((1 << _ID_BITS) - 1)).alias("user2"),
-        "dot",
-        "sumsq1",
-        "sumsq2",
-        "overlap",
+        *[c for c in grouped.columns if c != "_pair"],
     )
 
 
+def pair_components(co: DataFrame, packed_key: bool = False) -> DataFrame:
+    """Per (user1, user2): dot product, both sums of squares (NULL terms skipped)
+    and ``overlap``, the number of co-rating row pairs."""
+    v1, v2 = F.col("value1"), F.col("value2")
+    sums = [
+        F.sum(v1 * v2).alias("dot"),
+        F.sum(v1 * v1).alias("sumsq1"),
+        F.sum(v2 * v2).alias("sumsq2"),
+        F.count(F.lit(1)).alias("overlap"),
+    ]
+    return _sum_pairs(co, sums, packed_key)
+
+
 def _cosine(components: DataFrame) -> DataFrame:
     # One square root of the product rounds once, so with whole-number sums
     # proportional vectors (and any single shared item) score exactly 1.
@@ -103,30 +105,32 @@ def _cosine(components: DataFrame) -> DataFrame:
     return components.select("user1", "user2", sim.alias("similarity"), "overlap")
 
 
-def cosine_corated(kept: DataFrame, min_overlap: int = 1) -> DataFrame:
+def cosine_corated(kept: DataFrame, min_overlap: int = 1, packed_key: bool = False) -> DataFrame:
     """Raw cosine on co-rated items of the given (already banded) ratings.
 
     NULL when a norm is zero.  Adds ``overlap``; pairs with fewer co-rating
     row pairs than ``min_overlap`` are dropped.
     """
-    out = _cosine(pair_components(co_ratings(kept), ids_fit_pair_key(kept)))
+    out = _cosine(pair_components(co_ratings(kept), packed_key))
     return out if min_overlap <= 1 else out.filter(F.col("overlap") >= min_overlap)
 
 
 def centered_scores(kept: DataFrame) -> DataFrame:
     """Scores centred on the user's mean and scaled by the user's count:
     ``rating * n - total``.  The positive factor ``n`` cancels in every
-    cosine, and with whole-number scores all later sums stay exact."""
-    stats = kept.groupBy("user_id").agg(F.count("rating").alias("_n"), F.sum("rating").alias("_total"))
-    return kept.join(stats, "user_id").select(
-        "user_id", "item_id", (F.col("rating") * F.col("_n") - F.col("_total")).alias("centered")
+    cosine, and with whole-number scores all later sums stay exact.  Users who
+    give one score to everything are centred on exactly 0."""
+    r = F.col("rating")
+    stats = kept.groupBy("user_id").agg(
+        F.count(r).alias("_n"), F.sum(r).alias("_total"), (F.min(r) < F.max(r)).alias("_varies")
     )
+    centered = F.when(F.col("_varies"), r * F.col("_n") - F.col("_total")).otherwise(r * 0)
+    return kept.join(stats, "user_id").select("user_id", "item_id", centered.alias("centered"))
 
 
-def cosine_centered(kept: DataFrame, min_overlap: int = 1) -> DataFrame:
+def cosine_centered(kept: DataFrame, min_overlap: int = 1, packed_key: bool = False) -> DataFrame:
     """Mean-centred cosine on co-rated items; in [-1, 1] or NULL (constant raters)."""
-    packed = ids_fit_pair_key(kept)
-    out = _cosine(pair_components(co_ratings(centered_scores(kept), value="centered"), packed))
+    out = _cosine(pair_components(co_ratings(centered_scores(kept), value="centered"), packed_key))
     return out if min_overlap <= 1 else out.filter(F.col("overlap") >= min_overlap)
 
 
@@ -136,40 +140,22 @@ def user_norms(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.sqrt(F.sum(r * r)).alias("norm"))
 
 
-def cosine_full(kept: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def cosine_full(kept: DataFrame, packed_key: bool = False) -> DataFrame:
     """Cosine of whole user vectors for every pair sharing an item.
 
     The dot product runs over co-rated row pairs, each norm over all of the
     user's kept scores.  Rows with a NULL score are ignored.  The per-user
-    sums of squares are broadcast to the pair table when counted small
-    enough; otherwise they are attached to the rating rows before pairing,
-    so the large pair table is never shuffled for a join.
+    sums of squares are attached to the rating rows before pairing, so the
+    large pair table is never shuffled for a join.
     """
     r = F.col("rating")
     scored = kept.filter(r.isNotNull())
     squares = scored.groupBy("user_id").agg(F.sum(r * r).alias("sq"))
-    if fits_broadcast(squares, max_broadcast_rows):
-        dots = (
-            co_ratings(scored)
-            .repartition("user1", "user2")
-            .groupBy("user1", "user2")
-            .agg(F.sum(F.col("value1") * F.col("value2")).alias("dot"))
-        )
-        small = F.broadcast(squares)
-        sums = dots.join(small.select(F.col("user_id").alias("user1"), F.col("sq").alias("sq1")), "user1").join(
-            small.select(F.col("user_id").alias("user2"), F.col("sq").alias("sq2")), "user2"
-        )
-    else:
-        sums = (
-            co_ratings(scored.join(squares, "user_id"), extra=("sq",))
-            .repartition("user1", "user2")
-            .groupBy("user1", "user2")
-            .agg(
-                F.sum(F.col("value1") * F.col("value2")).alias("dot"),
-                F.max("sq1").alias("sq1"),
-                F.max("sq2").alias("sq2"),
-            )
-        )
+    sums = _sum_pairs(
+        co_ratings(scored.join(squares, "user_id"), extra=("sq",)),
+        [F.sum(F.col("value1") * F.col("value2")).alias("dot"), F.first("sq1").alias("sq1"), F.first("sq2").alias("sq2")],
+        packed_key,
+    )
     denom = F.sqrt(F.col("sq1") * F.col("sq2"))
     return sums.select("user1", "user2", F.when(denom != 0, F.col("dot") / denom).alias("similarity"))
 
@@ -207,89 +193,38 @@ def build_neighbors(
     """Neighbour graph from raw ratings: popularity band, then the chosen
     cosine, then the per-user top k.  Returns user1, user2, similarity, overlap, rank."""
     kept = filter_items_by_popularity(ratings, lo, hi)
+    packed = ids_fit_pair_key(ratings)
     if metric == "centered":
-        pairs = cosine_centered(kept, min_overlap)
+        pairs = cosine_centered(kept, min_overlap, packed)
     elif metric == "corated":
-        pairs = cosine_corated(kept, min_overlap)
+        pairs = cosine_corated(kept, min_overlap, packed)
     else:
         raise ValueError(f"unknown metric {metric!r}")
     return top_k_neighbors(pairs, k, symmetric, keep=("similarity", "overlap"))
 
 
-def _window_pairs(left: DataFrame, right: DataFrame, width) -> DataFrame:
-    """Co-rating rows (user1 from ``left``, user2 from ``right``) of pairs whose
-    ids differ by at most ``width``; ``width=None`` keeps every pair.
-
-    Ids are cut into buckets of ``width``; a pair within the width lies in the
-    same or the next bucket, so an equi-join on (item, bucket) finds it
-    without enumerating the item's other pairs.  Every co-rating row of a kept
-    pair passes, so the pair's sums are exact.
-    """
-    a = left.select("item_id", F.col("user_id").alias("user1"), F.col("rating").alias("value1"))
-    b = right.select("item_id", F.col("user_id").alias("user2"), F.col("rating").alias("value2"))
-    if width is None:
-        return a.hint("merge").join(b, "item_id").filter(F.col("user1") < F.col("user2"))
-    a = a.withColumn("_bucket", F.explode(F.array(F.floor(F.col("user1") / width), F.floor(F.col("user1") / width) + 1)))
-    b = b.withColumn("_bucket", F.floor(F.col("user2") / width))
-    cond = (F.col("user1") < F.col("user2")) & (F.col("user2") - F.col("user1") <= width)
-    return a.hint("merge").join(b, ["item_id", "_bucket"]).filter(cond).drop("_bucket")
-
-
-def approx_top_k_corated(kept: DataFrame, k: int = 25, first_window: int = 256, growth: int = 8) -> DataFrame:
+def approx_top_k_corated(kept: DataFrame, k: int = 25, groups: int = 16, packed_key: bool = False) -> DataFrame:
     """About k most similar users per user1 by raw co-rated cosine, scoring
-    only pairs of nearby ids where that is enough.
-
-    Ties at a rounded similarity of 1.0 are broken by the smaller user2, so
-    most neighbours sit just above user1 in id order.  Round one scores only
-    pairs whose ids lie within ``first_window`` users of each other (in id
-    units: the id range over the user count times the window).  A user that
-    already has k partners at a rounded 1.0, the highest possible value, is
-    finished: every row of its exact top k also rounds to 1.0.  So is a user
-    whose window already reaches the largest id.  The other users are scored
-    again with a window ``growth`` times wider, and the last round takes every
-    pair of the users still open, so their lists are exact.
-    Every returned similarity is the exact cosine of its pair.
+    only a share of the pairs for most users.
+
+    Users are hashed into ``groups``, and first only pairs within a group are
+    scored.  A user who finds k partners at a rounded 1.0 there, the highest
+    possible value, is finished: the exact list holds the same values, perhaps
+    of other partners with smaller ids.  The remaining users, who have few
+    partners or few perfect ones, are scored against everybody.  Each pair's
+    similarity is exact, as all of its co-rating rows are summed.
     """
-    from cfspark.operators.common import bounded_broadcast
-
-    kept = kept.select("user_id", "item_id", "rating").persist()
-    stats = kept.agg(F.min("user_id"), F.max("user_id"), F.count_distinct("user_id")).first()
-    if stats[2] == 0:
-        return top_k_neighbors(cosine_corated(kept), k)
-    span = int(stats[1]) - int(stats[0]) + 1
-    packed = int(stats[0]) >= 0 and int(stats[1]) < (1 << _ID_BITS)
-    per_user = span / stats[2]
-    users = first_window
-    pending = None
-    finished = []
-    top_value = 10**RANK_DECIMALS
-    while True:
-        width = int(per_user * users) + 1
-        last = width >= span
-        left = kept if pending is None else kept.join(bounded_broadcast(pending), "user_id", "left_semi")
-        pairs = _window_pairs(left, kept, None if last else width)
-        top = top_k_neighbors(_cosine(pair_components(pairs, packed)), k).persist()
-        if last:
-            finished.append(top)
-            break
-        saturated = (
-            top.filter(half_up_units("similarity", RANK_DECIMALS) == top_value)
-            .groupBy("user1")
-            .count()
-            .filter(F.col("count") >= k)
-            .select(F.col("user1").alias("user_id"))
-        )
-        # A user whose window already reaches the largest id has seen all of
-        # its partners, so its list is exact as well.
-        covered = left.select("user_id").filter(F.col("user_id") + F.lit(width) >= F.lit(int(stats[1])))
-        done = saturated.unionByName(covered).distinct()
-        finished.append(top.join(done.withColumnRenamed("user_id", "user1"), "user1", "left_semi"))
-        open_users = left.select("user_id").distinct().join(done, "user_id", "left_anti").persist()
-        if open_users.count() == 0:
-            break
-        pending = open_users
-        users *= growth
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out
+    kept = kept.select("item_id", "user_id", "rating", F.pmod(F.xxhash64("user_id"), F.lit(groups)).alias("_group"))
+    left = kept.select("item_id", "_group", F.col("user_id").alias("user1"), F.col("rating").alias("value1"))
+    right = kept.select("item_id", "_group", F.col("user_id").alias("user2"), F.col("rating").alias("value2"))
+
+    def best(rows: DataFrame, on: list) -> DataFrame:
+        pairs = rows.hint("merge").join(right, on).filter(F.col("user1") < F.col("user2"))
+        return top_k_neighbors(_cosine(pair_components(pairs, packed_key)), k)
+
+    perfect = half_up_units("similarity", RANK_DECIMALS) == 10**RANK_DECIMALS
+    n_perfect = F.count_if(perfect).over(Window.partitionBy("user1"))
+    finished = best(left, ["item_id", "_group"]).withColumn("_perfect", n_perfect).filter(F.col("_perfect") >= k)
+    finished = finished.drop("_perfect").persist()
+    remaining = left.join(finished.select("user1").distinct(), "user1", "left_anti")
+    return finished.unionByName(best(remaining, ["item_id"]))

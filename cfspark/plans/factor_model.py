@@ -11,7 +11,7 @@ from cfspark.operators.evaluate import rmse as rmse_of
 from cfspark.operators.factorize import factor_table, fit_als, predict_als, recommend_unseen
 from cfspark.operators.feed import clean_timed_ratings, first_deliveries, valid_feed_ratings
 from cfspark.operators.prepare import filter_active_users, replicate_ratings
-from cfspark.plans.feed import VALID_EVENTS_SQL
+from cfspark.plans.feed import CLEAN_TIMED_RATINGS_SQL, VALID_EVENTS_SQL
 from cfspark.plans.workspace import shared_root
 from cfspark.sources.files import read_timed_ratings_csv, write_csv
 from cfspark.sources.tables import read_table
@@ -237,3 +237,15 @@ FROM heldout_ratings h JOIN (SELECT user_id, avg(rating) AS m FROM ratings GROUP
   ON h.user_id = m.user_id
 WHERE m.m IS NOT NULL
 """
+
+#: Size of the cleaned feed and the error of predicting its mean score.
+CLEANED_FEED_SUMMARY_SQL = f"SELECT count(*), stddev_pop(Rating) FROM ({CLEAN_TIMED_RATINGS_SQL})"
+
+#: Held-out ratings of users and items seen in training, with the error of the mean training score.
+PREDICTABLE_HELDOUT_SQL = """
+WITH scored AS (SELECT user_id, item_id, rating / 100 AS rating FROM ratings WHERE rating IS NOT NULL),
+train AS (SELECT * FROM scored WHERE user_id IN (SELECT user_id FROM scored GROUP BY 1 HAVING count(*) > 5))
+SELECT user_id, item_id, rating / 100 AS rating, rating / 100 - (SELECT avg(rating) FROM train) AS baseline_error
+FROM heldout_ratings
+WHERE user_id IN (SELECT user_id FROM train) AND item_id IN (SELECT item_id FROM train)
+"""

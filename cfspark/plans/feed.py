@@ -176,6 +176,11 @@ last AS (
 
 KEEP_LAST_EVENT_RATING_SQL = _LAST_EVENT_SQL + "\nSELECT * FROM last\n"
 
+USER_VECTORS_SQL = _LAST_EVENT_SQL + """
+SELECT user_id, count(*) AS n_items, map(list(item_id), list(rating)) AS ratings
+FROM last WHERE rating IS NOT NULL GROUP BY user_id
+"""
+
 _LATEST_VALID_SQL = """
 WITH timed AS (
   SELECT *, CASE WHEN regexp_matches(trim(Timestamp, ' \t\r\n'), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')

@@ -8,7 +8,8 @@ below resolve each key to the row of its latest batch, so replays change
 nothing.  Restarting a stopped job resumes from the checkpoint.
 
 Stateful steps (event de-duplication, running counts) live in Spark's state
-store, partitioned by key across the cluster; counts are merged map-side.
+store, partitioned by key across the cluster; counts are merged map-side.  The
+state is kept in RocksDB, on disk, unless the session names another provider.
 """
 
 import os
@@ -17,10 +18,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from cfspark.functions.time import utc_instant
 from cfspark.operators.feed import rating_trends
 from cfspark.schemas import RATING_EVENTS
+from cfspark.sources.versioned import committed_versions, publish_version, version_number
+
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed_stream(
@@ -50,7 +56,15 @@ def _start(df: DataFrame, out_dir: str, checkpoint: str, mode: str, prepare=None
     writer = df.writeStream.outputMode(mode).foreachBatch(_batch_writer(out_dir, prepare))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    conf = df.sparkSession.conf
+    if conf.get(_STATE_PROVIDER, None) is not None:
+        return writer.start()
+    # A query copies the session's settings when it starts.
+    conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(_STATE_PROVIDER)
 
 
 def latest_by_key(spark: SparkSession, out_dir: str, keys) -> DataFrame:
@@ -74,16 +88,24 @@ def _classify(events: DataFrame) -> DataFrame:
     return events.withColumn("rated_at", rated_at).withColumn("reason", reason)
 
 
-def _log_deliveries(log: str):
-    """foreachBatch sink that appends each event's first delivery in the batch and their number."""
+def _first_deliveries(rows: DataFrame, n_deliveries) -> DataFrame:
+    """One row per event: its earliest delivery among ``rows``, and the number of deliveries."""
+    first = F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f")
+    return rows.groupBy("event_id").agg(first, n_deliveries.alias("n_deliveries")).select("event_id", "_f.*", "n_deliveries")
+
+
+def _log_deliveries(state_root: str, merge_every: int):
+    """foreachBatch sink that appends each event's first delivery in the batch and their number.
+
+    After every ``merge_every`` batches the log so far is merged into one
+    table, so that readers open that table and the few batches after it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("event_id").agg(
-            F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f"),
-            F.count(F.lit(1)).alias("n_deliveries"),
-        )
-        rows = counted.select("event_id", "_f.*", "n_deliveries", F.lit(batch_id).cast("long").alias("_batch"))
-        rows.write.parquet(os.path.join(log, f"batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"))
+        rows = _first_deliveries(batch, F.count(F.lit(1)))
+        publish_version(rows, os.path.join(state_root, "deliveries"), batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            publish_version(deliveries(batch.sparkSession, state_root), os.path.join(state_root, "merged"), batch_id)
 
     return write
 
@@ -94,12 +116,13 @@ def deliveries(spark: SparkSession, state_root: str) -> DataFrame:
     The earliest delivery counts wherever the stream was stopped and restarted;
     a batch that was written twice counts once.
     """
-    logged = spark.read.parquet(os.path.join(state_root, "deliveries", "batch=*"))
-    first = F.min(F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")).alias("_f")
-    by_batch = logged.groupBy("event_id", "_batch").agg(first, F.max("n_deliveries").alias("n"))
-    return by_batch.groupBy("event_id").agg(F.min("_f").alias("_f"), F.sum("n").alias("n_deliveries")).select(
-        "event_id", "_f.*", "n_deliveries"
-    )
+    merged = committed_versions(spark, os.path.join(state_root, "merged"))[-1:]
+    through = version_number(merged[0]) if merged else -1
+    later = committed_versions(spark, os.path.join(state_root, "deliveries"), after=through)
+    folders = merged + list({version_number(path): path for path in later}.values())
+    schema = StructType([*RATING_EVENTS.fields]).add("n_deliveries", LongType())
+    logged = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return _first_deliveries(logged, F.sum("n_deliveries"))
 
 
 def start_ingest(
@@ -109,6 +132,7 @@ def start_ingest(
     file_glob: str = None,
     max_files_per_trigger: int = None,
     available_now: bool = True,
+    merge_every: int = 32,
 ) -> StreamingQuery:
     """Stream the feed into a current-ratings table keyed by (user_id, item_id).
 
@@ -120,7 +144,7 @@ def start_ingest(
     each key is its rating (:func:`current_ratings`).
     """
     events = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    writer = events.writeStream.foreachBatch(_log_deliveries(os.path.join(state_root, "deliveries")))
+    writer = events.writeStream.foreachBatch(_log_deliveries(state_root, merge_every))
     writer = writer.option("checkpointLocation", os.path.join(state_root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

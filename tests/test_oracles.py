@@ -16,7 +16,8 @@ MODULES = [profiles, feed, conversion, neighbors, recommendations, factor_model,
 BANDED = {
     "co_ratings", "pair_components", "cosine_corated", "cosine_centered", "cosine_full",
     "neighbors_centered_top25", "neighbors_raw_top25", "neighbors_raw_top5", "neighbors_raw_top25_symmetric",
-    "neighbors_centered_min_overlap", "filter_items_by_popularity",
+    "neighbors_centered_min_overlap", "filter_items_by_popularity", "postings_cosine_export",
+    "recommend_from_raw_top5", "similarity_and_recommend",
 }
 
 

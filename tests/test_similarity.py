@@ -146,14 +146,15 @@ def test_pair_whose_shared_terms_are_all_null_has_null_similarity(spark):
     assert _sims(cosine_corated(r)) == {(1, 2): None}
 
 
-def test_approximate_neighbors_are_exact_pairs_with_high_recall(spark, mid_dir):
+@pytest.mark.parametrize("groups", [2, 16])
+def test_approximate_neighbors_are_exact_pairs_with_high_recall(spark, mid_dir, groups):
     from cfspark.functions.numeric import half_up_units
     from cfspark.operators.prepare import filter_items_by_popularity
     from cfspark.operators.similarity import approx_top_k_corated
 
     kept = filter_items_by_popularity(read_table(spark, mid_dir, "ratings"))
     exact = top_k_neighbors(cosine_corated(kept), 25).select("user1", "user2", "similarity")
-    approx = approx_top_k_corated(kept, 25, first_window=32).select("user1", "user2", "similarity")
+    approx = approx_top_k_corated(kept, 25, groups).select("user1", "user2", "similarity")
     all_pairs = _sims(cosine_corated(kept))
     rows = approx.collect()
     assert len({(r.user1, r.user2) for r in rows}) == len(rows)
@@ -172,15 +173,10 @@ def test_approximate_neighbors_are_exact_pairs_with_high_recall(spark, mid_dir):
     assert hit / exact.count() >= 0.9
 
 
-def test_full_cosine_same_with_and_without_broadcast(spark, small_dir):
-    from cfspark.operators.prepare import filter_items_by_popularity
-
-    kept = filter_items_by_popularity(read_table(spark, small_dir, "ratings"), 25, 40)
-    broadcast = _sims(cosine_full(kept))
-    shuffled = _sims(cosine_full(kept, max_broadcast_rows=0))
-    assert broadcast.keys() == shuffled.keys() and broadcast
-    for key, s in broadcast.items():
-        assert (s is None and shuffled[key] is None) or shuffled[key] == pytest.approx(s, rel=1e-12)
+def test_constant_fractional_scores_are_centred_on_zero(spark):
+    # Ten times 0.1 does not sum to exactly 1, which must not show as a deviation.
+    rows = [(u, i, 0.1 if u == 1 else i / 10) for u in (1, 2) for i in range(10)]
+    assert _sims(cosine_centered(_ratings(spark, rows))) == {(1, 2): None}
 
 
 def test_packed_pair_key_matches_two_columns(spark, small_dir):
@@ -196,3 +192,4 @@ def test_packed_pair_key_matches_two_columns(spark, small_dir):
     big = spark.createDataFrame([(1 << 40, 1, 5.0), (2, 1, 5.0)], "user_id long, item_id long, rating double")
     assert not ids_fit_pair_key(big)
     assert _sims(cosine_corated(big)) == {(2, 1 << 40): 1.0}
+    assert _sims(cosine_full(kept, packed_key=True)) == _sims(cosine_full(kept))

@@ -72,15 +72,43 @@ def test_running_counts_survive_a_restart(spark, small_dir):
     assert got == expected
 
 
-def test_hourly_counts_close_hours(spark, small_dir):
-    events, files = _feed_in_files(spark, small_dir, pieces=2)
+def _append_events(spark, source, rows):
+    """Add made-up events (event_id, Timestamp) of one user as a new file of the feed."""
+    events = spark.createDataFrame([(i, 7, i, 50.0, time) for i, time in rows], _EVENT).withColumn("arrived_at", F.now())
+    events.coalesce(1).write.mode("append").parquet(source)
+
+
+_EVENT = "event_id long, UserID long, ItemID long, Rating double, Timestamp string"
+
+
+def test_hourly_counts_drop_events_of_closed_hours(spark):
+    source, state = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="state-")
+    steps = [
+        [(1, "2008-02-01 10:10:00"), (2, "2008-02-01 14:30:00")],
+        # The watermark is at 12:30: ten o'clock is closed, one o'clock is open; event 2 comes again.
+        [(3, "2008-02-01 10:20:00"), (4, "2008-02-01 13:40:00"), (2, "2008-02-01 14:30:00")],
+        [(5, "2008-02-01 20:00:00")],
+    ]
+    for rows in steps:
+        _append_events(spark, source, rows)
+        fs.start_hourly_counts(spark, source, state).awaitTermination()
+    rows = fs.hourly_counts(spark, state).select(F.hour("hour_start"), F.hour("hour_end"), "n_ratings").collect()
+    assert sorted(map(tuple, rows)) == [(10, 11, 1), (13, 14, 1), (14, 15, 1)]
+
+
+def test_merged_batches_give_the_same_tables(spark, small_dir):
+    events, files = _feed_in_files(spark, small_dir, pieces=5)
     source = tempfile.mkdtemp(prefix="source-")
-    state = tempfile.mkdtemp(prefix="state-")
-    _stage(files, 2, source)
-    fs.start_hourly_counts(spark, source, state, max_files_per_trigger=1).awaitTermination()
-    rows = fs.hourly_counts(spark, state).collect()
-    assert rows and all(r.n_ratings > 0 for r in rows)
-    assert all((r.hour_end - r.hour_start).total_seconds() == 3600 for r in rows)
+    _stage(files, 5, source)
+    results = []
+    for merge_every in (2, 100):
+        state = tempfile.mkdtemp(prefix="state-")
+        fs.start_ingest(spark, source, state, max_files_per_trigger=1, merge_every=merge_every).awaitTermination()
+        results.append([sorted(map(str, view(spark, state).collect())) for view in (fs.deliveries, fs.current_ratings)])
+        folders = {os.path.dirname(path) for path in fs.deliveries(spark, state).inputFiles()}
+        # Two merges of two batches each leave the merged table and the fifth batch.
+        assert len(folders) == (2 if merge_every == 2 else 5)
+    assert results[0] == results[1] and len(results[0][0]) == events.select("event_id").distinct().count()
 
 
 def test_a_conflicting_redelivery_in_a_later_batch_changes_nothing(spark):
