@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Persist ``small`` and tell whether it has at most ``max_rows`` rows."""
-    small.persist()
-    return small.count() <= max_rows
-
-
 def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Return ``small`` marked for broadcast when it has at most ``max_rows`` rows.
 
@@ -21,6 +15,5 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     guessed; beyond the bound it is returned unmarked and the join shuffles
     both sides (adaptive execution still splits skewed partitions).
     """
-    if fits_broadcast(small, max_rows):
-        return F.broadcast(small)
-    return small
+    small = small.persist()
+    return F.broadcast(small) if small.count() <= max_rows else small
