@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cfspark.plans import conversion, feed, neighbors, recommendations
+from cfspark.plans import conversion, feed, neighbors, profiles, recommendations
 from cfspark.sources.files import read_neighbors_csv, read_recommendations_csv, write_ratings_csv
 from cfspark.sources.tables import read_table
 from cfspark.sources.versioned import committed_versions, publish_version, read_current
@@ -87,3 +87,40 @@ def test_command_line_builds_a_graph(spark, mid_dir):
     got = sorted((r.user1, r.user2) for r in read_neighbors_csv(spark, out).collect())
     expected = sorted((r.user1, r.user2) for r in neighbors.neighbors_raw_top5(spark, mid_dir).collect())
     assert got == expected and got
+
+
+def _text(path):
+    lines = []
+    for name in sorted(os.listdir(path)):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name)) as f:
+                lines += f.read().splitlines()
+    return sorted(lines)
+
+
+def test_triples_jobs_replace_their_output(spark):
+    work = _dir()
+    source, ratings, bad, postings = (os.path.join(work, name) for name in ("triples", "ratings", "bad", "postings"))
+    os.makedirs(source)
+    with open(os.path.join(source, "a.csv"), "w") as f:
+        f.write("1,10,90\n2, 10 ,80\n3,20\n")
+    for _ in range(2):
+        conversion.run_triples_job(spark, source, ratings, bad)
+        conversion.run_map_triples_job(spark, source, postings)
+    assert _text(ratings)[:2] == ["1,10,90.0", "2,10,80.0"] and set(_text(ratings)[2:]) == {"user_id,item_id,rating"}
+    assert len([line for line in _text(bad) if "3,20" in line]) == 1
+    assert _text(postings) == ["10\t1:90", "10\t2:80"]
+
+
+def test_postings_cosine_and_quarantine_jobs_replace_their_output(spark):
+    work = _dir()
+    source, postings, pairs, good, bad = (os.path.join(work, name) for name in ("ratings", "postings", "pairs", "good", "bad"))
+    rows = [(1, 10, 30.0), (1, 20, 40.0), (2, 10, 50.0), (3, 20, 101.0)]
+    write_ratings_csv(spark.createDataFrame(rows, RATINGS), source)
+    for _ in range(2):
+        neighbors.run_postings_cosine_job(spark, source, postings, pairs, lo=1, hi=10)
+        profiles.run_quarantine_ratings_job(spark, source, good, bad)
+    assert _text(postings) == ["10\t1:30", "10\t2:50", "20\t1:40", "20\t3:101"]
+    assert _text(pairs) == ["1\t2\t0.6000", "1\t3\t0.8000"]
+    assert [line for line in _text(good) if line[0].isdigit()] == ["1,10,30.0", "1,20,40.0", "2,10,50.0"]
+    assert len([line for line in _text(bad) if line.startswith("3,20,101.0")]) == 1
