@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cfspark.plans import conversion, feed, neighbors, profiles, recommendations
-from cfspark.sources.files import read_neighbors_csv, read_recommendations_csv, write_ratings_csv
+from cfspark.sources.files import read_neighbors_csv, read_recommendations_csv, write_neighbors_csv, write_ratings_csv
 from cfspark.sources.tables import read_table
 from cfspark.sources.versioned import committed_versions, publish_version, read_current
 from cfspark.schemas import RATINGS
@@ -124,3 +124,29 @@ def test_postings_cosine_and_quarantine_jobs_replace_their_output(spark):
     assert _text(pairs) == ["1\t2\t0.6000", "1\t3\t0.8000"]
     assert [line for line in _text(good) if line[0].isdigit()] == ["1,10,30.0", "1,20,40.0", "2,10,50.0"]
     assert len([line for line in _text(bad) if line.startswith("3,20,101.0")]) == 1
+
+
+def test_recommend_export_clean_and_piped_jobs_replace_their_output(spark):
+    work = _dir()
+    ratings, graph, recs, lines, logs, converted, bad, timed, cleaned = (
+        os.path.join(work, name)
+        for name in ("ratings", "graph", "recs", "lines", "logs", "converted", "bad", "timed.csv", "cleaned")
+    )
+    write_ratings_csv(spark.createDataFrame([(1, 10, 90.0), (2, 10, 80.0), (2, 20, 70.0)], RATINGS), ratings)
+    write_neighbors_csv(spark.createDataFrame([(1, 2, 0.5)], "user1 long, user2 long, similarity double"), graph)
+    os.makedirs(logs)
+    with open(os.path.join(logs, "a.txt"), "w") as f:
+        f.write("1|2\n10 | 90 | 5 | 10:00:00\n20 | abc | 5 | 10:00:00\n")
+    with open(timed, "w") as f:
+        f.write("UserID,ItemID,Rating,Timestamp\n1,10,90,2008-02-01 10:00:00\n1,10,90,2008-02-01 10:00:00\n")
+        f.write("1,20,50,2008-02-01 10:00:00\n2,10,50,2008-02-01 10:00:00\n")
+    for _ in range(2):
+        recommendations.run_recommend_job(spark, ratings, graph, recs)
+        recommendations.run_export_similarity_job(spark, graph, lines)
+        conversion.run_convert_block_log_job(spark, logs, converted, bad, piped=True)
+        feed.run_clean_timed_ratings_job(spark, timed, cleaned, more_than=1)
+    assert [line for line in _text(recs) if line[0].isdigit()] == ["1,20,70.0"]
+    assert _text(lines) == ["1\t2\t0.5000"]
+    assert [line for line in _text(converted) if line[0].isdigit()] == ["1,10,90.0"]
+    assert len([line for line in _text(bad) if line.endswith("bad_value")]) == 1
+    assert [line for line in _text(cleaned) if line[0].isdigit()] == ["1,10,0.9,1201860000", "1,20,0.5,1201860000"]
