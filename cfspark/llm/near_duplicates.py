@@ -7,8 +7,8 @@ similarity with less variance than two independent minima.
 
 1. Documents with equal sets form one class, represented by the smallest id.
 2. Signatures are cut into bands; classes that agree on a band share a bucket.
-   With 40 bands of 8 values, a pair at the threshold of 0.85 meets nowhere
-   with a probability of 3e-6.
+   Bands are as long as they can be while a pair at the threshold meets nowhere
+   with a probability of at most 1e-5: 8 values at 0.85, 6 at 0.8.
 3. Each bucket's smallest member is compared with the others on their full
    sets.  Most copies are joined here, by one comparison each.
 4. Members of a bucket that are still apart are compared by their signatures
@@ -31,15 +31,15 @@ from cfspark.llm.storage import read_documents, sent_if_small, stored, texts_of
 from cfspark.llm.word_hash import mix64, seeded_odd, shingle_hashes, split_words, text_chunks
 
 SHINGLE_WORDS = 5
-#: Documents link when 100 * |intersection| >= 85 * |union|.
+#: Documents link when 100 * |intersection| >= LINK_PERCENT * |union|.
 LINK_PERCENT = 85
+#: The same where near copies are removed from a corpus.
+REMOVAL_PERCENT = 80
 PERMUTATIONS = 160
-BAND_VALUES = 8
-BANDS = 2 * PERMUTATIONS // BAND_VALUES
+#: Chance that a pair at the threshold shares no band.
+MAX_MISSED = 1e-5
 #: Random signs kept of each signature value, to estimate similarity by a product.
 SIGNS = 4
-#: Estimates from 320 values with 4 signs each vary by 0.023 at the threshold.
-LEAST_ESTIMATE = LINK_PERCENT / 100 - 4.5 * 0.0227
 #: Members of a bucket compared with each other in one task.
 BLOCK_MEMBERS = 4096
 
@@ -50,6 +50,19 @@ _MULTIPLIERS = (seeded_odd(101, PERMUTATIONS) >> np.uint64(32)).astype(np.uint32
 _MASKS = (seeded_odd(102, PERMUTATIONS) >> np.uint64(32)).astype(np.uint32)
 
 
+def band_length(link_percent: int) -> int:
+    """Most values a band can have without missing pairs at the threshold."""
+    missed = lambda size: (1 - (link_percent / 100) ** size) ** (2 * PERMUTATIONS // size)
+    return max((size for size in range(1, 2 * PERMUTATIONS + 1) if missed(size) <= MAX_MISSED), default=1)
+
+
+def least_estimate(link_percent: int) -> float:
+    """The threshold less 4.5 standard deviations of an estimate from signs."""
+    share = link_percent / 100
+    variance = (share + (1 - share) / SIGNS - share**2) / (2 * PERMUTATIONS)
+    return share - 4.5 * variance**0.5
+
+
 def _distinct_sets(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sort each text's hashes in place; true where a value occurs first."""
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -71,10 +84,11 @@ def _signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _band_keys(signatures: np.ndarray) -> np.ndarray:
-    parts = signatures.reshape(len(signatures), BANDS, BAND_VALUES).astype(np.uint64)
-    keys = (parts * seeded_odd(103, BAND_VALUES)).sum(axis=2, dtype=np.uint64)
-    return mix64(keys + seeded_odd(104, BANDS)).view(np.int64)
+def _band_keys(signatures: np.ndarray, length: int) -> np.ndarray:
+    bands = signatures.shape[1] // length
+    parts = signatures[:, : bands * length].reshape(len(signatures), bands, length).astype(np.uint64)
+    keys = (parts * seeded_odd(103, length)).sum(axis=2, dtype=np.uint64)
+    return mix64(keys + seeded_odd(104, bands)).view(np.int64)
 
 
 def _sign_bits(signatures: np.ndarray) -> np.ndarray:
@@ -83,7 +97,8 @@ def _sign_bits(signatures: np.ndarray) -> np.ndarray:
     return np.packbits(bits.reshape(len(signatures), -1).astype(np.uint8), axis=1)
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    n_bands = 2 * PERMUTATIONS // length
     for batch in batches:
         for texts in text_chunks(batch.column(1)):
             hashes, bounds = shingle_hashes(split_words(texts, fold_case=True), SHINGLE_WORDS)
@@ -94,14 +109,14 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             high = np.zeros(len(texts), dtype=np.uint64)
             low = np.zeros(len(texts), dtype=np.uint64)
             signs = np.zeros((len(texts), 2 * PERMUTATIONS * SIGNS // 8), dtype=np.uint8)
-            bands = np.zeros((0, BANDS), dtype=np.int64)
+            bands = np.zeros((0, n_bands), dtype=np.int64)
             if len(starts):
                 counts[filled] = np.add.reduceat(first.astype(np.int64), starts)
                 low[filled] = np.add.reduceat(np.where(first, hashes, np.uint64(0)), starts)
                 high[filled] = np.add.reduceat(np.where(first, mix64(~hashes), np.uint64(0)), starts)
                 signatures = _signatures(hashes, starts)
                 signs[filled] = _sign_bits(signatures)
-                bands = _band_keys(signatures)
+                bands = _band_keys(signatures, length)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(texts.first, len(texts)),
@@ -110,7 +125,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     pa.array(low.view(np.int64)),
                     pa.array([row.tobytes() for row in signs], type=pa.binary()),
                     pa.ListArray.from_arrays(
-                        pa.array(np.concatenate(([0], np.cumsum(filled) * BANDS)).astype(np.int32)),
+                        pa.array(np.concatenate(([0], np.cumsum(filled) * n_bands)).astype(np.int32)),
                         pa.array(bands.reshape(-1)),
                     ),
                 ],
@@ -118,7 +133,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _close_pairs(group: pa.Table) -> pa.Table:
+def _close_pairs(group: pa.Table, link_percent: int) -> pa.Table:
     """Pairs of one bucket (or of two of its blocks) that may be similar enough.
 
     Skips pairs that are already connected, whose sizes rule a link out, or
@@ -130,16 +145,16 @@ def _close_pairs(group: pa.Table) -> pa.Table:
     ids, labels = group.column("rep").to_numpy(), group.column("label").to_numpy()
     sizes = group.column("n_shingles").to_numpy()
     packed = np.frombuffer(b"".join(group.column("signs").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-    bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+    bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     band = np.flatnonzero(bands[0] == group.column("bucket")[0].as_py())[0]
     other = np.unpackbits(packed[right], axis=1).astype(np.float32) * 2 - 1
     found_a, found_b = [], []
     for at in range(0, len(left), 512):
         rows = left[at : at + 512]
         estimate = (np.unpackbits(packed[rows], axis=1).astype(np.float32) * 2 - 1) @ other.T / other.shape[1]
-        a, b = np.nonzero(estimate >= LEAST_ESTIMATE)
+        a, b = np.nonzero(estimate >= least_estimate(link_percent))
         a, b = rows[a], right[b]
-        keep = (labels[a] != labels[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= LINK_PERCENT * np.maximum(sizes[a], sizes[b]))
+        keep = (labels[a] != labels[b]) & (100 * np.minimum(sizes[a], sizes[b]) >= link_percent * np.maximum(sizes[a], sizes[b]))
         if left_block == right_block:
             keep &= ids[a] < ids[b]
         a, b = a[keep], b[keep]
@@ -149,7 +164,7 @@ def _close_pairs(group: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
 
 
-def _confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm_batches(batches: Iterator[pa.RecordBatch], link_percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs (a, b) whose full shingle sets are similar enough."""
     for batch in batches:
         sets: dict[int, np.ndarray] = {}
@@ -166,21 +181,23 @@ def _confirm_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         linked = []
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            linked.append(100 * shared >= LINK_PERCENT * (len(sets[a]) + len(sets[b]) - shared))
+            linked.append(100 * shared >= link_percent * (len(sets[a]) + len(sets[b]) - shared))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, link_percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose documents pass the similarity on full sets."""
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return joined.mapInArrow(_confirm_batches, "a long, b long")
+    return joined.mapInArrow(lambda batches: _confirm_batches(batches, link_percent), "a long, b long")
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
+def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
     """Find groups of documents that near-duplicate links connect.
 
+    Two documents link if their sets of five-word runs have a Jaccard
+    similarity of at least ``link_percent`` / 100.
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of
     its set of five-word runs), ``component_id`` (smallest id of its group)
     and ``kept`` (true for that smallest document).  Words are compared with
@@ -191,7 +208,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     ``doc_id`` and ``text`` are read; an empty table gives no rows.
     """
     texts = texts_of(docs)
-    sketches = stored(texts.mapInArrow(_sketch_batches, _SKETCH_SCHEMA), "sketches")
+    length = band_length(link_percent)
+    sketches = stored(texts.mapInArrow(lambda batches: _sketch_batches(batches, length), _SKETCH_SCHEMA), "sketches")
     classes = stored(
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_high", "set_low")
@@ -208,7 +226,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     candidates = stored(texts.join(sent_if_small(members), "doc_id", "left_semi"), "candidate-texts")
 
     spokes = buckets.where("rep <> centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct()
-    links = stored(_confirmed(spokes, candidates), "centre-links")
+    links = stored(_confirmed(spokes, candidates, link_percent), "centre-links")
     near = links.groupBy(F.col("b").alias("rep")).agg(F.min("a").alias("parent"))
     further = near.select(F.col("rep").alias("parent"), F.col("parent").alias("grandparent"))
     labels = near.join(further, "parent", "left").select("rep", F.coalesce("grandparent", "parent").alias("label"))
@@ -226,9 +244,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         .drop("centre", "members", "blocks", "facing")
     )
     apart = open_members.groupBy("bucket", "left_block", "right_block").applyInArrow(
-        _close_pairs, "a long, b long"
+        lambda group: _close_pairs(group, link_percent), "a long, b long"
     )
-    all_links = links.unionByName(_confirmed(apart, candidates))
+    all_links = links.unionByName(_confirmed(apart, candidates, link_percent))
     components = connected_components(all_links)
 
     groups = classes.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(
@@ -249,10 +267,10 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest document of every near-duplicate group, with all its columns."""
-    dropped = duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    dropped = duplicate_groups(docs, REMOVAL_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
-    return duplicate_groups(read_documents(spark, tables_dir))
+    return duplicate_groups(read_documents(spark, tables_dir), LINK_PERCENT)

@@ -15,7 +15,7 @@ def shingles(text):
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     """Component of every document by comparing all pairs."""
     sets = {i: shingles(text) for i, text in rows}
     component = {i: i for i in sets}
@@ -27,7 +27,7 @@ def brute_force(rows):
 
     for a, b in itertools.combinations(sorted(sets), 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 85 * (len(sets[a]) + len(sets[b]) - shared):
+        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             low, high = sorted((root(a), root(b)))
             component[high] = low
     return {i: (len(sets[i]), root(i), root(i) == i) for i in sets}
@@ -42,6 +42,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, mid_dir):
     assert found(near_duplicate_groups(spark, mid_dir)) == brute_force(rows)
 
 
+def test_removal_links_from_four_fifths_on(spark, mid_dir):
+    docs = read_documents(spark, mid_dir)
+    expected = brute_force([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], percent=80)
+    kept = [r.doc_id for r in drop_near_duplicates(spark, docs, mid_dir).select("doc_id").collect()]
+    assert sorted(kept) == sorted(i for i, (_, _, stays) in expected.items() if stays)
+
+
 def test_chains_edited_copies_and_odd_texts(spark):
     draw = random.Random(3)
     words = [f"w{i}" for i in range(300)]
