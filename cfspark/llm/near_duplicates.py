@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfspark.llm.components import connected_components
-from cfspark.llm.storage import read_documents, sent_if_small, stored, texts_of
+from cfspark.llm.storage import ROW_KEY, read_documents, sent_if_small, stored, texts_of, with_row_keys
 from cfspark.llm.word_hash import mix64, seeded_odd, shingle_hashes, split_words, text_chunks
 
 SHINGLE_WORDS = 5
@@ -266,9 +266,18 @@ def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest document of every near-duplicate group, with all its columns."""
-    dropped = duplicate_groups(docs, REMOVAL_PERCENT).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every near-duplicate group, with all its columns.
+
+    It is the one with the smallest id; rows without an id come last.  Rows
+    are compared one by one, so repeats of a row go as well.
+    """
+    rows = with_row_keys(docs)
+    groups = duplicate_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), REMOVAL_PERCENT)
+    groups = stored(groups.select(F.col("doc_id").alias(ROW_KEY), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
+    first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = groups.join(first.select(F.col(f"first.{ROW_KEY}")), ROW_KEY, "left_anti").select(ROW_KEY)
+    return rows.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

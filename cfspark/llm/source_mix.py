@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfspark.llm.running import with_running_total
-from cfspark.llm.storage import read_documents, stored
+from cfspark.llm.storage import ROW_KEY, read_documents, stored, with_row_keys
 
 BLOCK_WORDS = 2048
 SHARD_BLOCKS = 1024
@@ -92,12 +92,15 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFr
     Returns two tables.  The first has a row per row of ``docs``: ``doc_id``,
     ``size`` in words, ``source_size``, the source's ``target`` and ``taken``,
     the words that the mix takes, repeats counted.  The second has a row per
-    stretch of a document in a slot: ``row_key``, ``round``, ``first`` word and
+    stretch of a document in a slot: ``ROW_KEY`` (that of ``docs`` if it has
+    one), ``round``, ``first`` word and
     number of ``words``.  A null text has no words, a null source is a source
     of its own, and null or repeated ids are kept apart by their place.
     Reruns give the same mix.
     """
+    row_key = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.monotonically_increasing_id()
     sizes = docs.select(
+        row_key.alias(ROW_KEY),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
@@ -114,7 +117,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFr
     end = F.least(F.col("start") + F.col("size"), F.col("piece") * block_words + F.col("words"))
     stretches = stored(
         pieces.join(slots, _same_source("source", "mixed") & (F.col("piece") == F.col("block")))
-        .select("doc_id", "content", "source", "start", "round", (begin - F.col("start")).alias("first"), (end - begin).alias("words"))
+        .select(ROW_KEY, "source", "start", "round", (begin - F.col("start")).alias("first"), (end - begin).alias("words"))
         .where("words > 0"),
         "stretches",
     )
@@ -135,13 +138,11 @@ def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     whole or as the stretches taken, joined in order.  ``n_chars`` follows the
     text where there is such a column.
     """
-    stretches = mix_sources(docs)[1]
-    rounds = stretches.groupBy("doc_id", "content", "start", "round").agg(
+    rows = with_row_keys(docs)
+    rounds = mix_sources(rows)[1].groupBy(ROW_KEY, "round").agg(
         F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_stretches")
     )
-    rounds = rounds.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"), "_words", "_stretches")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content"))
-    mixed = docs.join(rounds, same)
+    mixed = rows.join(rounds.drop("round"), ROW_KEY)
     words = F.regexp_extract_all("text", F.lit(f"({_WORD})"), F.lit(1))
     cut = F.array_join(
         F.flatten(F.transform("_stretches", lambda s: F.slice(words, (s["first"] + 1).cast("int"), s["words"].cast("int")))), " "

@@ -24,6 +24,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Column that tells rows apart whose ids repeat or are null.
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a different number in ``ROW_KEY`` for every row, stored so that the numbers stay."""
+    return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source, n_chars."""
     return read_table(spark, tables_dir, "documents")

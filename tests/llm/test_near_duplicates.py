@@ -62,6 +62,12 @@ def test_chains_edited_copies_and_odd_texts(spark):
     assert found(duplicate_groups(docs)) == brute_force(rows)
 
 
+def test_removal_keeps_one_of_repeated_rows(spark):
+    rows = [(7, "one two three four five six")] * 5 + [(None, "other words that are said only here")] * 3 + [(7, "")]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in spark.createDataFrame(sorted(set(rows), key=str), kept.schema).collect())
+
+
 def test_extra_columns_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame(
         [(None, "a b c d e f", 1, 2), (5, "a b c d e f", 3, 4), (4, "A b c d e f", 5, 6)],
@@ -71,5 +77,5 @@ def test_extra_columns_null_ids_and_empty_tables(spark):
     assert rows == {(None, None, True), (5, 4, False), (4, 4, True)}
     kept = drop_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, 4}
+    assert [r.doc_id for r in kept.collect()] == [4]
     assert duplicate_groups(docs.limit(0)).count() == 0

@@ -182,6 +182,14 @@ def test_mix_meets_targets_and_repeats_nothing_too_often(spark, odd, mid_dir):
         assert abs(sum(taken.values()) - sum(r.size for r in mixed)) <= len(taken)
 
 
+def test_repeated_rows_are_mixed_once_each(spark):
+    rows = [(1, "a b c d", "x")] * 20 + [(2, "e f g h", "y")] * 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = sum(r.taken for r in source_mix.mix_sources(docs)[0].collect())
+    mixed = source_mix.mix_documents(spark, docs, "").collect()
+    assert sum(len(r.text.split()) for r in mixed) == taken == 160
+
+
 def test_quality_classifier_on_held_out_labels(spark, mid_dir):
     labels = read_table(spark, mid_dir, "labels")
     scores = rows_of(quality_classifier.score_quality(read_documents(spark, mid_dir), labels))
