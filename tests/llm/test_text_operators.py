@@ -164,9 +164,16 @@ def test_benchmark_items_with_few_edits_are_found(spark, mid_dir):
         for _ in range(len(item.text) * 3 // 100):
             edited[draw.randrange(len(edited))] = "z"
         rows.append((item.item_id, "lorem ipsum " * draw.randrange(9) + "".join(edited) + " and more"))
-        rows.append((1000 + item.item_id, "only half: " + item.text[: len(item.text) // 2]))
+        rows.append((1000 + item.item_id, "only nine words: " + " ".join(item.text.split()[:9])))
+        rows.append((2000 + item.item_id, "only a part: " + " ".join(item.text.split()[:13]) + " and more"))
     found = benchmark_leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in rows if i < 1000}
+    found = found.collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 1000) for i, _ in rows if i // 1000 != 1}
+    assert all(r.share == 1 for r in found if r.doc_id < 1000)
+    longest = max(benchmark.collect(), key=lambda item: len(item.text))
+    part = " ".join(longest.text.split()[:13])
+    share = next(r.share for r in found if r.doc_id == 2000 + longest.item_id)
+    assert 0 <= share * len(longest.text) - len(part) <= 6  # The edits allowed can reach past the quote.
 
 
 def test_mix_meets_targets_and_repeats_nothing_too_often(spark, odd, mid_dir):
