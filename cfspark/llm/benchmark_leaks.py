@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfspark.llm.storage import read_documents, texts_of
+from cfspark.llm.storage import read_documents, sent_if_small, stored, texts_of
 from cfspark.llm.word_hash import Texts, span_hashes, text_chunks
 from cfspark.sources.tables import read_table
 
@@ -257,8 +257,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents in which no item of the ``benchmark`` table occurs, not even in part, with all their columns."""
-    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "text")  # Rows that agree in these get the same verdict.
+    leaks = find_leaks(docs.withColumn("doc_id", row), read_table(spark, tables_dir, "benchmark"))
+    dropped = stored(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaked")
+    return docs.join(sent_if_small(dropped), row == F.col("_row"), "left_anti").select(docs.columns)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

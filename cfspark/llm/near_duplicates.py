@@ -277,7 +277,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)
     first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
     dropped = groups.join(first.select(F.col(f"first.{ROW_KEY}")), ROW_KEY, "left_anti").select(ROW_KEY)
-    return rows.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
+    return rows.join(sent_if_small(dropped), ROW_KEY, "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfspark.llm.storage import read_documents, stored
+from cfspark.llm.storage import read_documents, sent_if_small, stored
 from cfspark.llm.word_hash import Texts, mix64, seeded_odd, shingle_hashes, span_hashes, split_words, text_chunks
 
 #: Fewer words than this, or more repeated ones than the share below, always fail.
@@ -167,8 +167,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality rules accept, with all their columns."""
-    dropped = judge_quality(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "source", "text")  # Rows that agree in these get the same verdict.
+    dropped = judge_quality(docs.withColumn("doc_id", row)).where("not kept").select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(sent_if_small(dropped), row == F.col("_row"), "left_anti").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

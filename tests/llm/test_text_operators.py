@@ -176,6 +176,15 @@ def test_benchmark_items_with_few_edits_are_found(spark, mid_dir):
     assert 0 <= share * len(longest.text) - len(part) <= 6  # The edits allowed can reach past the quote.
 
 
+def test_rows_with_null_or_shared_ids_are_dropped_one_by_one(spark, mid_dir):
+    item = max(read_table(spark, mid_dir, "benchmark").collect(), key=lambda item: len(item.text)).text
+    clean = [" ".join(f"{c}{i}" for i in range(80)) for c in "ab"]
+    for bad, drop in ((item, benchmark_leaks.drop_leaked), ("too short", quality_rules.drop_low_quality)):
+        rows = [(None, clean[0], "s"), (None, bad, "s"), (7, clean[1], "s"), (7, bad, "s")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        assert sorted(r.text for r in drop(spark, docs, mid_dir).collect()) == clean
+
+
 def test_mix_meets_targets_and_repeats_nothing_too_often(spark, odd, mid_dir):
     for docs in (odd, read_documents(spark, mid_dir)):
         mixed = source_mix.mix_sources(docs)[0].collect()
