@@ -26,7 +26,8 @@ def _cases():
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()
-                if hasattr(module, query):
+                # Modules also import operators and statements of each other; only their own queries count.
+                if getattr(getattr(module, query, None), "__module__", None) == module.__name__:
                     yield pytest.param(module, query, name, id=query)
 
 
