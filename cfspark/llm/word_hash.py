@@ -40,8 +40,8 @@ def seeded_odd(seed: int, n: int) -> np.ndarray:
     return mix64(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BASE) + np.uint64(seed)) | np.uint64(1)
 
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[list(_SPACE_BYTES)] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[list(_SPACE_BYTES)] = True
 _IS_ALPHANUMERIC = np.array([chr(b).isascii() and chr(b).isalnum() for b in range(256)])
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,!?;:"))
 _BYTE_CODE = seeded_odd(7, 256)
@@ -109,7 +109,7 @@ def span_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: b
 
 
 def split_words(
-    texts: Texts, fold_case: bool = False, split_punctuation: bool = False, gaps: np.ndarray = _IS_SPACE
+    texts: Texts, fold_case: bool = False, split_punctuation: bool = False, gaps: np.ndarray = IS_SPACE
 ) -> Words:
     """Find and hash all words; ``fold_case`` lets A-Z count as a-z.
 
@@ -185,3 +185,25 @@ class WordIndex:
             self.values[slots[left[placed]]] = values[left[placed]]
             left = left[~placed]
             slots[left] = (slots[left] + 1) & self.mask
+
+
+_SAME = np.arange(256, dtype=np.uint8)
+_FOLDED = _SAME.copy()
+_FOLDED[ord("A") : ord("Z") + 1] = _SAME[ord("a") : ord("z") + 1]
+
+
+def join_spans(
+    texts: Texts, starts: np.ndarray, ends: np.ndarray, first: np.ndarray | None = None, fold_case: bool = False
+) -> pa.Array:
+    """The spans of bytes ``starts[i]:ends[i]`` as strings.
+
+    With ``first``, string ``k`` joins the spans ``first[k]`` to ``first[k + 1] - 1``.
+    """
+    lengths = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(lengths)))
+    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    data = (_FOLDED if fold_case else _SAME)[texts.data[at]]
+    if first is not None:
+        offsets = offsets[first]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
