@@ -1,3 +1,4 @@
+import glob
 import math
 import os
 import tempfile
@@ -6,17 +7,6 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "ratings",
-    "heldout_ratings",
-    "rating_events",
-    "rating_log",
-    "piped_log",
-    "posting_lines",
-    "saved_neighbors",
-    "rating_triples",
-]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -58,10 +48,9 @@ def duck(sql: str, folder: str):
     """Run SQL in DuckDB over views named after the parquet tables of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
