@@ -153,8 +153,7 @@ def repeated_line_filter(docs: DataFrame, min_characters: int = MIN_CHARACTERS)
     """The filter of lines that two or more documents may hold, as (layout, packed bits)."""
     hashed = stored(docs.mapInArrow(lambda batches: _hash_batches(batches, min_characters), "line long"), "line-hashes")
     layout = RepeatFilter.for_lines(hashed.count())
-    shift = F.lit(64 - layout.range_bits)
-    of_range = F.shiftrightunsigned("line", shift) if layout.range_bits else F.lit(0).cast("long")
+    of_range = F.shiftrightunsigned("line", 64 - layout.range_bits) if layout.range_bits else F.lit(0).cast("long")
     parts = (
         hashed.withColumn("range", of_range)
         .groupBy("range")

@@ -67,8 +67,10 @@ def test_odd_texts(spark):
 def test_a_small_filter_changes_no_result(spark, monkeypatch):
     docs = [(i, "\n".join(f"line {i * k % 50} of a longer document" for k in range(40))) for i in range(300)]
     monkeypatch.setattr(line_dedup, "REPEATS_BYTES", 64)
-    found = line_dedup.drop_shared_lines(spark.createDataFrame(docs, "doc_id long, text string"))
-    assert sorted(map(tuple, found.collect()), key=str) == without_shared_lines(docs)
+    for range_lines in (1 << 19, 8):
+        monkeypatch.setattr(line_dedup, "RANGE_LINES", range_lines)
+        found = line_dedup.drop_shared_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+        assert sorted(map(tuple, found.collect()), key=str) == without_shared_lines(docs)
 
 
 def test_filter_parts_stay_within_their_bound():
