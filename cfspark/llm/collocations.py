@@ -1,14 +1,18 @@
 """Mining of phrases whose words occur together far more often than apart.
 
 Counting every phrase as a row of its own would shuffle about as many rows as
-the corpus has words.  Here a word is the key of one *stripe* per block of text:
-an associative counter of what follows the word.  Stripes of the same word are
-merged entry by entry, and one merged stripe gives all that the phrases with this
-first word need: how often the word occurs (the total), each longer phrase (the
-entries) and the most frequent extension of each pair (the maxima).
-
-Words are told apart by a 64-bit hash of their language and letters, which the
-stripes carry in place of the words that follow.
+the corpus has words.  Here a prefix of one or two words is the key of one
+*stripe* per block of text: an associative counter of the words that follow it.
+Stripes of the same prefix are merged entry by entry, and a merged stripe gives
+all that its phrases need: the extensions with their counts, how often a word
+occurs (the total of its stripe) and the most frequent extension of a pair (the
+largest entry of its stripe).
+
+Only frequent pairs can begin or end a frequent triple.  So prefixes of one word
+come first, and the pairs found frequent go into a filter of bounded size that
+decides which triples are counted at all.
+
+Words are told apart by a 64-bit hash of their language and letters.
 """
 
 from __future__ import annotations
@@ -31,15 +35,19 @@ SUBSUMED_PERCENT = 50
 #: Phrases listed per language.
 TOP = 2000
 
-#: Words whose stripes are built together; bounds the memory of a task.
+#: Words whose stripes are built together, and entries merged together; both bound the memory of a task.
 BLOCK_WORDS = 1 << 20
+MERGED_ENTRIES = 1 << 20
 #: Bytes of corpus per slot: a frequent word's stripe is split by the following word into so many slots.
-SLOT_BYTES = 1 << 28
+SLOT_BYTES = 1 << 34
+#: Bits of the filter of frequent pairs, per pair and at most.
+#: A fuller filter lets more triples be counted, which changes no result.
+PAIR_BITS, MAX_FILTER_BITS = 16, 1 << 28
 
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _GAPS = IS_SPACE | _ENDS_PIECE
-_STRIPE_SCHEMA = "word long, slot long, lang string, text string, next array<long>, after array<long>, n array<long>"
-_PHRASE_SCHEMA = "word long, next long, after long, a long, longest long, lang string, text string"
+_STRIPE_SCHEMA = "word long, second long, slot long, next array<long>, n array<long>, lang string, text string"
+_PHRASE_SCHEMA = "word long, second long, next long, a long, lang string, text string"
 
 
 def _slots(following: np.ndarray, slot_bits: int) -> np.ndarray:
@@ -55,53 +63,42 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _merge(word: np.ndarray, following: np.ndarray, after: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Add up equal entries; the result is sorted by word, next word and the word after."""
-    order = np.lexsort((after, following, word))
-    word, following, after = word[order], following[order], after[order]
-    at = _starts(word, following, after)
-    return word[at], following[at], after[at], np.add.reduceat(n[order], at) if len(at) else n[:0]
+def _merge(word: np.ndarray, second: np.ndarray, following: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Add up equal entries; the result is sorted by prefix and following word."""
+    order = np.lexsort((following, second, word))
+    word, second, following = word[order], second[order], following[order]
+    at = _starts(word, second, following)
+    return word[at], second[at], following[at], np.add.reduceat(n[order], at) if len(at) else n[:0]
 
 
-def _stripe_rows(block: list[tuple], slot_bits: int) -> pa.RecordBatch:
-    """One stripe per word and slot from the word occurrences of a block of text."""
-    word, following, after, names, langs, texts = zip(*block)
-    names, at = np.unique(np.concatenate(names), return_index=True)
-    langs, texts = (pa.concat_arrays(parts).take(pa.array(at)) for parts in (langs, texts))
-    ones = np.ones(sum(map(len, word)), dtype=np.int64)
-    word, following, after, n = _merge(*map(np.concatenate, (word, following, after)), ones)
-    slot = _slots(following, slot_bits)
-    at = _starts(word, slot)
-    bounds = pa.array(np.append(at, len(word)).astype(np.int32))
-    named = pa.array(np.searchsorted(names, word[at]))
-    lists = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (following, after, n)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(word[at]), pa.array(slot[at]), langs.take(named), texts.take(named), *lists],
-        names=["word", "slot", "lang", "text", "next", "after", "n"],
-    )
-
-
-def _occurrences(texts: Texts, langs: pa.Array) -> tuple:
-    """Hash of every word and of the two that follow it in its piece (0 for none), and the distinct words."""
+def _occurrences(texts: Texts, langs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, pa.Array]:
+    """Hash of every word and of the next one in its piece (0 for none), and the distinct words: hash, language, text."""
     words = split_words(texts, fold_case=True, gaps=_GAPS)
     names = langs.dictionary_encode()
-    salts = np.array(
-        [int.from_bytes(hashlib.blake2b(str(name).encode(), digest_size=8).digest(), "big") for name in names.dictionary],
-        dtype=np.uint64,
-    )
+    salts = [int.from_bytes(hashlib.blake2b(str(name).encode(), digest_size=8).digest(), "big") for name in names.dictionary]
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-    salts = salts[names.indices.to_numpy()]
+    salts = np.array(salts, dtype=np.uint64)[names.indices.to_numpy()]
     ids = mix64(words.hashes ^ salts[text]).view(np.int64)
     piece = np.cumsum(_ENDS_PIECE[texts.data])[words.starts]
     joined = (piece[1:] == piece[:-1]) & (text[1:] == text[:-1])
-    following, after = np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
+    following = np.zeros(len(ids), dtype=np.int64)
     following[:-1][joined] = ids[1:][joined]
-    after[:-2] = np.where(joined[:-1], following[1:-1], 0)
     distinct, at = np.unique(ids, return_index=True)
-    return ids, following, after, distinct, langs.take(pa.array(text[at])), join_spans(texts, words.starts[at], words.ends[at], fold_case=True)
+    return ids, following, distinct, langs.take(pa.array(text[at])), join_spans(texts, words.starts[at], words.ends[at], fold_case=True)
+
+
+def _stripe_rows(word: np.ndarray, second: np.ndarray, following: np.ndarray, slot_bits: int) -> list[pa.Array]:
+    """The stripes of a block of text: word, second word, slot, and lists of following words and their counts."""
+    word, second, following, n = _merge(word, second, following, np.ones(len(word), dtype=np.int64))
+    slot = _slots(following, slot_bits)
+    at = _starts(word, second, slot)
+    bounds = pa.array(np.append(at, len(word)).astype(np.int32))
+    keys = [pa.array(column[at]) for column in (word, second, slot)]
+    return [*keys, *(pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (following, n))]
 
 
-def _stripe_batches(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The word occurrences of about ``BLOCK_WORDS`` words at a time."""
     block, size = [], 0
     for batch in batches:
         for texts in text_chunks(batch.column(1)):
@@ -110,91 +107,148 @@ def _stripe_batches(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterat
                 block.append(found)
                 size += len(found[0])
             if size >= BLOCK_WORDS:
-                yield _stripe_rows(block, slot_bits)
+                yield block
                 block, size = [], 0
     if block:
-        yield _stripe_rows(block, slot_bits)
-
-
-def _phrase_rows(rows: pa.Table, merged: tuple[np.ndarray, ...], min_count: int) -> pa.RecordBatch:
-    """What merged stripes say: every word's total, and the frequent phrases that it begins."""
-    word, following, after, n = merged
-    triple = (after != 0) & (n >= min_count)
-    pairs, words = _starts(word, following), _starts(word)
-    pair_n = np.add.reduceat(n, pairs)
-    longest = np.maximum.reduceat(np.where(triple, n, 0), pairs)
-    pair = (following[pairs] != 0) & (pair_n >= min_count)
-    pairs = pairs[pair]
-    first = np.searchsorted(rows.column("word").to_numpy(), word[words])
-    none = [np.zeros(len(part), dtype=np.int64) for part in (words, pairs)]
-    n_phrases = len(pairs) + int(triple.sum())
+        yield block
+
+
+def _word_stripes(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
+    """Stripes of single words, with their language and text."""
+    for block in _blocks(batches):
+        word, following, names, langs, texts = zip(*block)
+        names, at = np.unique(np.concatenate(names), return_index=True)
+        word = np.concatenate(word)
+        columns = _stripe_rows(word, np.zeros_like(word), np.concatenate(following), slot_bits)
+        named = pa.array(at[np.searchsorted(names, columns[0].to_numpy())])
+        columns += [pa.concat_arrays(parts).take(named) for parts in (langs, texts)]
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "second", "slot", "next", "n", "lang", "text"])
+
+
+def _pair_stripes(batches: Iterator[pa.RecordBatch], slot_bits: int, shared) -> Iterator[pa.RecordBatch]:
+    """Stripes of pairs, from triples whose both pairs are in the filter."""
+    bits = shared.value
+    for block in _blocks(batches):
+        word, following = (np.concatenate([found[k] for found in block]) for k in (0, 1))
+        place = (word ^ (following.view(np.uint64) >> np.uint64(7)).view(np.int64)) & (64 * len(bits) - 1)
+        frequent = (following != 0) & (bits[place >> 6] >> (place & 63) & 1).astype(bool)
+        at = np.flatnonzero(frequent[:-1] & frequent[1:])
+        columns = _stripe_rows(word[at], following[at], following[at + 1], slot_bits)
+        columns += [pa.nulls(len(columns[0]), pa.string())] * 2
+        yield pa.RecordBatch.from_arrays(columns, names=["word", "second", "slot", "next", "n", "lang", "text"])
+
+
+def _phrase_rows(rows: pa.Table, merged: tuple[np.ndarray, ...], summary: np.ufunc, min_count: int) -> pa.RecordBatch:
+    """What merged stripes say: a summary of each, with 0 as the next word, and the frequent extensions."""
+    word, second, following, n = merged
+    prefixes = _starts(word, second)
+    long = np.flatnonzero((following != 0) & (n >= min_count))
+    first = pa.array(np.searchsorted(rows.column("word").to_numpy(), word[prefixes]))
     columns = [
-        (word[words], word[pairs], word[triple]),
-        (none[0], following[pairs], following[triple]),
-        (none[0], none[1], after[triple]),
-        (np.add.reduceat(n, words), pair_n[pair], n[triple]),
-        (none[0], longest[pair], np.zeros(int(triple.sum()), dtype=np.int64)),
+        (word[prefixes], word[long]),
+        (second[prefixes], second[long]),
+        (np.zeros(len(prefixes), dtype=np.int64), following[long]),
+        (summary.reduceat(n, prefixes), n[long]),
     ]
     labels = [
-        pa.concat_arrays([rows.column(name).combine_chunks().take(pa.array(first)), pa.nulls(n_phrases, rows.schema.field(name).type)])
-        for name in ("lang", "text")
+        pa.concat_arrays([column.combine_chunks().take(first), pa.nulls(len(long), column.type)])
+        for column in (rows.column("lang"), rows.column("text"))
     ]
     return pa.RecordBatch.from_arrays(
         [*(pa.array(np.concatenate(parts)) for parts in columns), *labels],
-        names=["word", "next", "after", "a", "longest", "lang", "text"],
+        names=["word", "second", "next", "a", "lang", "text"],
     )
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch], slot_bits: int, min_count: int) -> Iterator[pa.RecordBatch]:
-    """Merge stripes that arrive sorted by word and slot.
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The stripes in tables of about ``MERGED_ENTRIES`` entries."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("next").value_lengths().to_numpy())
+        cuts = np.flatnonzero(np.diff(ends // MERGED_ENTRIES)) + 1
+        for at, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if end > at:
+                yield pa.Table.from_batches([batch.slice(at, end - at)])
+
+
+def _merge_batches(
+    batches: Iterator[pa.RecordBatch], slot_bits: int, summary: np.ufunc, min_count: int
+) -> Iterator[pa.RecordBatch]:
+    """Merge stripes that arrive sorted by prefix and slot.
 
-    The last stripe of a batch may go on in the next one, so it is merged and
-    put in front of that batch.
+    The last stripe of a table may go on in the next one, so it is merged and
+    put in front of that table.
     """
     open_stripe = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch])
+    for rows in _slices(batches):
         if open_stripe is not None:
             rows = pa.concat_tables([open_stripe.cast(rows.schema), rows])
-        lists = [rows.column(name).combine_chunks() for name in ("next", "after", "n")]
-        word = np.repeat(rows.column("word").to_numpy(), lists[0].value_lengths().to_numpy())
-        merged = _merge(word, *(values.flatten().to_numpy() for values in lists))
+        lists = [rows.column(name).combine_chunks() for name in ("next", "n")]
+        lengths = lists[0].value_lengths().to_numpy()
+        prefix = (np.repeat(rows.column(name).to_numpy(), lengths) for name in ("word", "second"))
+        merged = _merge(*prefix, *(values.flatten().to_numpy() for values in lists))
         last = rows.slice(rows.num_rows - 1)
-        going_on = (merged[0] == last.column("word")[0].as_py()) & (
-            _slots(merged[1], slot_bits) == last.column("slot")[0].as_py()
-        )
+        word, second, slot = (last.column(name)[0].as_py() for name in ("word", "second", "slot"))
+        going_on = (merged[0] == word) & (merged[1] == second) & (_slots(merged[2], slot_bits) == slot)
         if not going_on.all():
-            yield _phrase_rows(rows, tuple(column[~going_on] for column in merged), min_count)
-        for name, values in zip(("next", "after", "n"), merged[1:]):
+            yield _phrase_rows(rows, tuple(column[~going_on] for column in merged), summary, min_count)
+        for name, values in zip(("next", "n"), merged[2:]):
             values = pa.ListArray.from_arrays(pa.array([0, int(going_on.sum())], pa.int32()), pa.array(values[going_on]))
             last = last.set_column(last.schema.get_field_index(name), name, values)
         open_stripe = last
     if open_stripe is not None:
-        stripe = [open_stripe.column(name).combine_chunks().flatten().to_numpy() for name in ("next", "after", "n")]
-        word = np.repeat(open_stripe.column("word").to_numpy(), len(stripe[0]))
-        yield _phrase_rows(open_stripe, (word, *stripe), min_count)
+        following, n = (open_stripe.column(name).combine_chunks().flatten().to_numpy() for name in ("next", "n"))
+        prefix = (np.repeat(open_stripe.column(name).to_numpy(), len(n)) for name in ("word", "second"))
+        yield _phrase_rows(open_stripe, (*prefix, following, n), summary, min_count)
+
+
+def _merged(stripes: DataFrame, slot_bits: int, summary: np.ufunc, min_count: int) -> DataFrame:
+    """Bring the stripes of each prefix together and merge them."""
+    key = ["word", "second", "slot"]
+    together = stripes.repartition(*key).sortWithinPartitions(*key)
+    return stored(
+        together.mapInArrow(lambda batches: _merge_batches(batches, slot_bits, summary, min_count), _PHRASE_SCHEMA), "phrases"
+    )
+
+
+def _pair_filter(pairs: DataFrame) -> np.ndarray:
+    """A bit for every pair's place, 64 to a number."""
+    n_bits = min(1 << max(PAIR_BITS * pairs.count(), 64).bit_length(), MAX_FILTER_BITS)
+    place = F.col("word").bitwiseXOR(F.shiftrightunsigned("next", 7)).bitwiseAND(F.lit(n_bits - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    found = pairs.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(n_bits // 64, dtype=np.int64)
+    bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return bits
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """Counts of all words and of the pairs and triples with ``min_count`` or more occurrences.
+def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Counts of all words, and of the pairs and triples with ``min_count`` or more occurrences.
 
-    One row per phrase: ``word``, ``next`` and ``after`` are hashes, 0 where the
-    phrase is shorter; ``a`` is its count and ``longest`` that of a pair's most
-    frequent extension to the right.  A word's count may be split over several
-    rows; only these rows have ``lang`` and ``text``.
+    Returns (word, f, lang, text), (word, next, a), (word, second, next, a) and the
+    most frequent extension to the right of pairs, (word, next, longest).
     """
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")
     )
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slot_bits = (n_bytes // SLOT_BYTES).bit_length()
-    stripes = texts.mapInArrow(lambda batches: _stripe_batches(batches, slot_bits), _STRIPE_SCHEMA)
-    together = stripes.repartition("word", "slot").sortWithinPartitions("word", "slot")
-    return stored(
-        together.mapInArrow(lambda batches: _merge_batches(batches, slot_bits, min_count), _PHRASE_SCHEMA), "phrase-counts"
+    ones = _merged(
+        texts.mapInArrow(lambda batches: _word_stripes(batches, slot_bits), _STRIPE_SCHEMA), slot_bits, np.add, min_count
+    )
+    # A word with several slots has a total in each.
+    totals = ones.where("next = 0").groupBy("word")
+    words = stored(totals.agg(F.sum("a").alias("f"), F.first("lang").alias("lang"), F.first("text").alias("text")), "words")
+    pairs = ones.where("next <> 0").select("word", "next", "a")
+    shared = docs.sparkSession.sparkContext.broadcast(_pair_filter(pairs))
+    twos = _merged(
+        texts.mapInArrow(lambda batches: _pair_stripes(batches, slot_bits, shared), _STRIPE_SCHEMA),
+        slot_bits,
+        np.maximum,
+        min_count,
     )
+    triples = twos.where("next <> 0").select("word", "second", "next", "a")
+    longest = twos.where((F.col("next") == 0) & (F.col("a") >= min_count))
+    return words, pairs, triples, longest.select("word", F.col("second").alias("next"), F.col("a").alias("longest"))
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -220,17 +274,9 @@ def mine_collocations(
     count as often as they occur; other columns, ids included, are ignored; an
     empty table gives no rows.
     """
-    phrases = frequent_phrases(docs, min_count)
-    words = stored(
-        phrases.where("next = 0")
-        .groupBy("word")
-        .agg(F.sum("a").alias("f"), F.first("lang").alias("lang"), F.first("text").alias("text")),
-        "words",
-    )
+    words, pairs, triples, longest = frequent_phrases(docs, min_count)
     sizes = words.groupBy(F.col("lang").alias("of")).agg(F.sum("f").alias("n"))
     words = words.where(F.col("f") >= min_count)
-    pairs = phrases.where("next <> 0 and after = 0")
-    triples = phrases.where("after <> 0").select("word", "next", "after", "a")
 
     def word(place: str, count: str, text: str) -> DataFrame:
         return words.select(F.col("word").alias(place), F.col("f").alias(count), F.col("text").alias(text))
@@ -238,11 +284,11 @@ def mine_collocations(
     def pair(first: str, second: str, count: str) -> DataFrame:
         return pairs.select(F.col("word").alias(first), F.col("next").alias(second), F.col("a").alias(count))
 
-    to_the_left = triples.groupBy(F.col("next").alias("word"), F.col("after").alias("next")).agg(F.max("a").alias("longer"))
+    to_the_left = triples.select(F.col("second").alias("word"), "next", F.col("a").alias("longest"))
+    longer = longest.unionByName(to_the_left).groupBy("word", "next").agg(F.max("longest").alias("longer"))
     free_pairs = (
-        pairs.select("word", "next", "a", "longest")
-        .join(to_the_left, ["word", "next"], "left")
-        .where(100 * F.greatest("longest", F.coalesce("longer", F.lit(0))) < subsumed_percent * F.col("a"))
+        pairs.join(longer, ["word", "next"], "left")
+        .where(100 * F.coalesce("longer", F.lit(0)) < subsumed_percent * F.col("a"))
         .join(words.select("word", "lang", F.col("f").alias("l"), F.col("text").alias("text1")), "word")
         .join(word("next", "r", "text2"), "next")
         .select("lang", F.concat_ws(" ", "text1", "text2").alias("phrase"), "a", "l", "r")
@@ -250,10 +296,10 @@ def mine_collocations(
     )
     parts = (
         triples.join(words.select("word", "lang", F.col("f").alias("f1"), F.col("text").alias("text1")), "word")
-        .join(word("next", "f2", "text2"), "next")
-        .join(word("after", "f3", "text3"), "after")
-        .join(pair("word", "next", "f12"), ["word", "next"])
-        .join(pair("next", "after", "f23"), ["next", "after"])
+        .join(word("second", "f2", "text2"), "second")
+        .join(word("next", "f3", "text3"), "next")
+        .join(pair("word", "second", "f12"), ["word", "second"])
+        .join(pair("second", "next", "f23"), ["second", "next"])
         .withColumn("early", _score(F.col("a"), F.col("f1"), F.col("f23")))
         .withColumn("late", _score(F.col("a"), F.col("f12"), F.col("f3")))
     )
