@@ -11,9 +11,9 @@ from cfspark.streaming import feed_stream as fs
 FEED_FILE = "rating_events.parquet"
 
 
-def _run(start, spark: SparkSession, tables_dir: str, purpose: str) -> str:
+def _run(start, spark: SparkSession, tables_dir: str, purpose: str, **options) -> str:
     root = fresh_dir(spark, purpose)
-    query = start(spark, tables_dir, root, file_glob=FEED_FILE)
+    query = start(spark, tables_dir, root, file_glob=FEED_FILE, **options)
     query.awaitTermination()
     return root
 
@@ -30,12 +30,12 @@ def stream_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly ratings, distinct users and mean score by event time."""
-    return fs.monthly_trends(spark, _run(fs.start_ingest, spark, tables_dir, "monthly-trends"))
+    return fs.monthly_trends(spark, _run(fs.start_ingest, spark, tables_dir, "monthly-trends", user_buckets=0))
 
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event with its first delivery and delivery count."""
-    return fs.deduplicated_events(spark, _run(fs.start_ingest, spark, tables_dir, "dedupe"))
+    return fs.deduplicated_events(spark, _run(fs.start_ingest, spark, tables_dir, "dedupe", user_buckets=0))
 
 
 def stream_watermarked_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Structured Streaming jobs over the at-least-once rating feed.
 
 Every job reads the feed with a declared schema, keeps its progress in a
-checkpoint folder and writes each micro-batch with ``foreachBatch`` into a new
-folder tagged with the batch id.  Nothing is ever overwritten or deleted: if a
-batch is replayed after a failure, its rows are written again and the readers
-below resolve each key to the row of its latest batch, so replays change
-nothing.  Restarting a stopped job resumes from the checkpoint.
-
-Stateful steps (event de-duplication, running counts) live in Spark's state
-store, partitioned by key across the cluster; counts are merged map-side.  The
-state is kept in RocksDB, on disk, unless the session names another provider.
+checkpoint folder and writes each micro-batch with ``foreachBatch``.  Restarting
+a stopped job resumes from the checkpoint.
+
+Events and current ratings are stored tables in buckets: a micro-batch rewrites
+only the buckets that it touches, and one that is replayed after a failure
+changes nothing.  Running counts are written to a new folder per batch, tagged
+with the batch id, and readers take each key's row of the latest batch.
+
+Stateful steps of the counts live in Spark's state store, partitioned by key
+across the cluster; counts are merged map-side.  The state is kept in RocksDB, on
+disk, unless the session names another provider.
 """
 
 import os
@@ -23,7 +25,8 @@ from pyspark.sql.types import LongType, StructType
 from cfspark.functions.time import utc_instant
 from cfspark.operators.feed import rating_trends
 from cfspark.schemas import RATING_EVENTS
-from cfspark.sources.versioned import committed_versions, publish_version, version_number
+from cfspark.sources.bucketed import BucketedTable
+from cfspark.sources.versioned import committed_versions, publish_version
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -94,35 +97,103 @@ def _first_deliveries(rows: DataFrame, n_deliveries) -> DataFrame:
     return rows.groupBy("event_id").agg(first, n_deliveries.alias("n_deliveries")).select("event_id", "_f.*", "n_deliveries")
 
 
-def _log_deliveries(state_root: str, merge_every: int):
-    """foreachBatch sink that appends each event's first delivery in the batch and their number.
+#: Tables under a stream's state folder: every event once, and the current rating of each user and item.
+EVENTS, CURRENT = "events", "current"
+_EVENT_SCHEMA = StructType([*RATING_EVENTS.fields]).add("n_deliveries", LongType())
+_CURRENT_SCHEMA = "user_id long, item_id long, rating double, rated_at timestamp, event_id long"
+
+
+def _event_table(state_root: str, events_per_bucket: int) -> BucketedTable:
+    # Events arrive about in the order of their ids, so a batch touches the newest buckets.
+    return BucketedTable(os.path.join(state_root, EVENTS), _EVENT_SCHEMA, f"event_id div {events_per_bucket}")
+
+
+def _current_table(state_root: str, user_buckets: int) -> BucketedTable:
+    schema = StructType.fromDDL(_CURRENT_SCHEMA)
+    return BucketedTable(os.path.join(state_root, CURRENT), schema, f"pmod(xxhash64(user_id), {user_buckets})")
+
+
+def _winners(events: DataFrame) -> DataFrame:
+    """The latest valid event of each user and item, ties by larger event_id."""
+    valid = _classify(events).filter(F.col("reason").isNull())
+    return _latest(
+        valid.select(
+            F.col("UserID").alias("user_id"), F.col("ItemID").alias("item_id"), F.col("Rating").alias("rating"), "rated_at", "event_id"
+        )
+    )
+
+
+def _latest(ratings: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("rated_at", "event_id", "rating")).alias("_w")
+    winners = ratings.groupBy("user_id", "item_id").agg(latest)
+    return winners.select("user_id", "item_id", "_w.rating", "_w.rated_at", "_w.event_id")
+
 
-    After every ``merge_every`` batches the log so far is merged into one
-    table, so that readers open that table and the few batches after it.
+def _update_tables(state_root: str, events_per_bucket: int, user_buckets: int):
+    """foreachBatch sink that merges each batch into the event table and, with
+    ``user_buckets``, into the current ratings.
+
+    What the batch changes is written down first, next to what was known of its
+    events.  A replay after a failure reads that record and goes on with the
+    table that lacks the batch.
     """
+    events = _event_table(state_root, events_per_bucket)
+    changes_root = os.path.join(state_root, "changes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _first_deliveries(batch, F.count(F.lit(1)))
-        publish_version(rows, os.path.join(state_root, "deliveries"), batch_id)
-        if (batch_id + 1) % merge_every == 0:
-            publish_version(deliveries(batch.sparkSession, state_root), os.path.join(state_root, "merged"), batch_id)
+        spark = batch.sparkSession
+        recorded = committed_versions(spark, changes_root, after=batch_id - 1)
+        if not recorded:
+            new = _first_deliveries(batch, F.count(F.lit(1))).persist()
+            value = F.struct(*(F.col(c) for c in ("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")))
+            known = events.read(spark, events.buckets_of(new)).select("event_id", value.alias("known"))
+            recorded = [publish_version(new.join(known, "event_id", "left"), changes_root, batch_id)]
+            new.unpersist()
+        changes = spark.read.parquet(recorded[0])
+        rows = changes.select(*_EVENT_SCHEMA.names)
+        events.rewrite(
+            spark, batch_id, events.buckets_of(rows), lambda old: _first_deliveries(old.unionByName(rows), F.sum("n_deliveries"))
+        )
+        if user_buckets:
+            _update_current(spark, batch_id, changes, events, _current_table(state_root, user_buckets))
 
     return write
 
 
-def deliveries(spark: SparkSession, state_root: str) -> DataFrame:
-    """One row per event of the feed so far: its earliest delivery and the number of deliveries.
+def _update_current(spark: SparkSession, batch_id: int, changes: DataFrame, events: BucketedTable, current: BucketedTable) -> None:
+    """Merge a batch's new events into the current ratings.
 
-    The earliest delivery counts wherever the stream was stopped and restarted;
-    a batch that was written twice counts once.
+    A delivery can turn out to be earlier than the one that an event was judged
+    by.  The ratings of the users and items of such events are worked out again
+    from the event table.
     """
-    merged = committed_versions(spark, os.path.join(state_root, "merged"))[-1:]
-    through = version_number(merged[0]) if merged else -1
-    later = committed_versions(spark, os.path.join(state_root, "deliveries"), after=through)
-    folders = merged + list({version_number(path): path for path in later}.values())
-    schema = StructType([*RATING_EVENTS.fields]).add("n_deliveries", LongType())
-    logged = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    return _first_deliveries(logged, F.sum("n_deliveries"))
+    earlier = F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp") < F.col("known")
+    winners = _winners(changes.filter(F.col("known").isNull()))
+    rejudged = changes.filter(earlier)
+    keys = None
+    if not rejudged.isEmpty():
+        keys = rejudged.select(
+            F.inline(F.array(F.struct("UserID", "ItemID"), F.struct("known.UserID", "known.ItemID"))).alias("user_id", "item_id")
+        ).distinct()
+        theirs = (F.col("UserID") == F.col("user_id")) & (F.col("ItemID") == F.col("item_id"))
+        winners = _latest(winners.unionByName(_winners(events.read(spark).join(keys, theirs, "left_semi"))))
+    touched = winners.select("user_id") if keys is None else winners.select("user_id").unionByName(keys.select("user_id"))
+
+    def merge(old: DataFrame) -> DataFrame:
+        kept = old if keys is None else old.join(keys, ["user_id", "item_id"], "left_anti")
+        return _latest(kept.unionByName(winners))
+
+    current.rewrite(spark, batch_id, current.buckets_of(touched), merge)
+
+
+def _read_table(spark: SparkSession, state_root: str, table: str, schema) -> DataFrame:
+    """A table of :func:`start_ingest`, bucketed in whatever way it was written."""
+    return BucketedTable(os.path.join(state_root, table), schema).read(spark)
+
+
+def deliveries(spark: SparkSession, state_root: str) -> DataFrame:
+    """One row per event of the feed so far: its earliest delivery and the number of deliveries."""
+    return _read_table(spark, state_root, EVENTS, _EVENT_SCHEMA)
 
 
 def start_ingest(
@@ -132,19 +203,24 @@ def start_ingest(
     file_glob: str = None,
     max_files_per_trigger: int = None,
     available_now: bool = True,
-    merge_every: int = 32,
+    events_per_bucket: int = 1 << 20,
+    user_buckets: int = 64,
 ) -> StreamingQuery:
-    """Stream the feed into a current-ratings table keyed by (user_id, item_id).
-
-    Each micro-batch appends its events to a log of deliveries, so no state
-    grows in the executors' memory and no event is dropped for arriving late.
-    Readers judge every event by its earliest delivery of all batches: those
-    with an invalid time or a score outside [0, 100] are quarantined with
-    their reason (:func:`quarantined_events`), and the latest valid event of
-    each key is its rating (:func:`current_ratings`).
+    """Stream the feed into a table of events and a table of current ratings.
+
+    Each micro-batch rewrites only the buckets that it touches, and no state
+    grows in the executors' memory.  Every event is judged by its earliest
+    delivery of all batches: those with an invalid time or a score outside
+    [0, 100] are quarantined with their reason (:func:`quarantined_events`),
+    and the latest valid event of each user and item is its rating
+    (:func:`current_ratings`).  No event is dropped for arriving late, and a
+    stream that is stopped and restarted anywhere ends with the same tables.
+
+    ``events_per_bucket`` ids share a bucket of events.  The current ratings are
+    spread over ``user_buckets`` by user; 0 keeps only the table of events.
     """
     events = read_feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    writer = events.writeStream.foreachBatch(_log_deliveries(state_root, merge_every))
+    writer = events.writeStream.foreachBatch(_update_tables(state_root, events_per_bucket, user_buckets))
     writer = writer.option("checkpointLocation", os.path.join(state_root, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -152,18 +228,7 @@ def start_ingest(
 
 def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
     """The current-ratings table: per key the latest valid event, ties by larger event_id."""
-    valid = _classify(deliveries(spark, state_root)).filter(F.col("reason").isNull())
-    return (
-        valid.groupBy(F.col("UserID").alias("user_id"), F.col("ItemID").alias("item_id"))
-        .agg(F.max(F.struct("rated_at", "event_id", "Rating")).alias("_w"))
-        .select(
-            "user_id",
-            "item_id",
-            F.col("_w.Rating").alias("rating"),
-            F.col("_w.rated_at").alias("rated_at"),
-            F.col("_w.event_id").alias("event_id"),
-        )
-    )
+    return _read_table(spark, state_root, CURRENT, StructType.fromDDL(_CURRENT_SCHEMA))
 
 
 def quarantined_events(spark: SparkSession, state_root: str) -> DataFrame:

@@ -4,9 +4,11 @@ final tables equal the batch results."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cfspark.operators.feed import latest_valid_ratings
+from cfspark.sources.bucketed import BucketedTable
 from cfspark.sources.tables import read_table
 from cfspark.streaming import feed_stream as fs
 
@@ -96,19 +98,87 @@ def test_hourly_counts_drop_events_of_closed_hours(spark):
     assert sorted(map(tuple, rows)) == [(10, 11, 1), (13, 14, 1), (14, 15, 1)]
 
 
-def test_merged_batches_give_the_same_tables(spark, small_dir):
-    events, files = _feed_in_files(spark, small_dir, pieces=5)
+def test_bucket_sizes_and_batches_change_no_row(spark, small_dir):
+    events, files = _feed_in_files(spark, small_dir, pieces=4)
     source = tempfile.mkdtemp(prefix="source-")
-    _stage(files, 5, source)
+    _stage(files, 4, source)
     results = []
-    for merge_every in (2, 100):
+    for files_at_once, sizes in ((1, (100, 3)), (None, (1 << 20, 64))):
         state = tempfile.mkdtemp(prefix="state-")
-        fs.start_ingest(spark, source, state, max_files_per_trigger=1, merge_every=merge_every).awaitTermination()
+        options = {"events_per_bucket": sizes[0], "user_buckets": sizes[1]}
+        fs.start_ingest(spark, source, state, max_files_per_trigger=files_at_once, **options).awaitTermination()
         results.append([sorted(map(str, view(spark, state).collect())) for view in (fs.deliveries, fs.current_ratings)])
-        folders = {os.path.dirname(path) for path in fs.deliveries(spark, state).inputFiles()}
-        # Two merges of two batches each leave the merged table and the fifth batch.
-        assert len(folders) == (2 if merge_every == 2 else 5)
     assert results[0] == results[1] and len(results[0][0]) == events.select("event_id").distinct().count()
+    assert len(results[0][1]) == latest_valid_ratings(events).count()
+
+
+def test_a_small_batch_rewrites_few_buckets(spark):
+    source, state = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="state-")
+    # Made-up events of 2,000 users, then two more ratings of one of them.
+    time = "2008-02-01 10:00:00"
+    first = spark.range(2000).select(
+        F.col("id").alias("event_id"), F.col("id").alias("UserID"), F.lit(5).cast("long").alias("ItemID"),
+        F.lit(50.0).alias("Rating"), F.lit(time).alias("Timestamp"), F.timestamp_seconds(F.col("id")).alias("arrived_at"),
+    )
+    first.coalesce(1).write.mode("append").parquet(source)
+    fs.start_ingest(spark, source, state, events_per_bucket=100).awaitTermination()
+    before = {view: set(view(spark, state).inputFiles()) for view in (fs.deliveries, fs.current_ratings)}
+    _append_events(spark, source, [(2000, time), (2001, "2008-02-01 11:00:00")])
+    fs.start_ingest(spark, source, state, events_per_bucket=100).awaitTermination()
+    for view, old in before.items():
+        new = set(view(spark, state).inputFiles())
+        assert len(old) >= 20 and len(new - old) == 1 and len(old - new) <= 1
+    assert fs.current_ratings(spark, state).filter("user_id = 7").count() == 3
+
+
+def test_a_batch_that_failed_halfway_is_finished_once(spark, small_dir, monkeypatch):
+    events = read_table(spark, small_dir, "rating_events")
+    state = tempfile.mkdtemp(prefix="state-")
+    write = fs._update_tables(state, 1 << 20, 8)
+    half = F.pmod("event_id", F.lit(2)) == 0
+    write(events.filter(half), 0)
+
+    def fail(*args):
+        raise OSError("made up for the test: the cluster is lost between the two tables")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(fs, "_update_current", fail)
+        with pytest.raises(OSError):
+            write(events.filter(~half), 1)
+    for batch, number in ((events.filter(~half), 1), (events.filter(~half), 1), (events.filter(half), 0)):
+        write(batch, number)
+    assert sorted(fs.current_ratings(spark, state).collect()) == sorted(latest_valid_ratings(events).collect())
+    assert fs.deliveries(spark, state).agg(F.sum("n_deliveries")).first()[0] == events.count()
+
+
+def test_an_earlier_delivery_that_comes_last_is_the_one_that_counts(spark):
+    # Made-up events: number 1 is first seen as a rating of item 70, then an older delivery names item 71 and no score.
+    schema = "event_id long, UserID long, ItemID long, Rating double, Timestamp string, at int"
+    time = "2008-02-01 10:00:00"
+    batches = [
+        [(1, 7, 70, 90.0, time, 5), (2, 7, 70, 40.0, "2007-02-01 10:00:00", 6), (3, 8, 71, 30.0, time, 6)],
+        [(1, 7, 71, None, time, 2), (3, 8, 71, 60.0, time, 1)],
+    ]
+    source, state = tempfile.mkdtemp(prefix="source-"), tempfile.mkdtemp(prefix="state-")
+    for batch in batches:
+        events = spark.createDataFrame(batch, schema).withColumn("arrived_at", F.timestamp_seconds("at")).drop("at")
+        events.coalesce(1).write.mode("append").parquet(source)
+        fs.start_ingest(spark, source, state).awaitTermination()
+    rows = fs.current_ratings(spark, state).select("user_id", "item_id", "rating", "event_id").collect()
+    assert sorted(map(tuple, rows)) == [(7, 70, 40.0, 2), (8, 71, 60.0, 3)]
+    assert [r.event_id for r in fs.quarantined_events(spark, state).collect()] == [1]
+
+
+def test_a_table_is_not_written_with_other_buckets(spark):
+    root = tempfile.mkdtemp(prefix="table-")
+    rows = spark.range(10)
+    table = BucketedTable(root, rows.schema, "id % 2")
+    table.rewrite(spark, 0, table.buckets_of(rows), rows.unionByName)
+    assert table.read(spark, [1]).count() == 5
+    table.rewrite(spark, 1, [0], lambda old: old.filter("id > 100"))
+    assert sorted(r.id for r in table.read(spark).collect()) == [1, 3, 5, 7, 9]
+    with pytest.raises(ValueError, match="bucketed by"):
+        BucketedTable(root, rows.schema, "id % 3").rewrite(spark, 2, [0], lambda old: old)
 
 
 def test_a_conflicting_redelivery_in_a_later_batch_changes_nothing(spark):
