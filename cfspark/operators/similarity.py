@@ -14,6 +14,9 @@ so users without a shared item never form a pair.  The popularity band
 per item and thus the pairs any one item can produce.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,50 +55,125 @@ def co_ratings(ratings: DataFrame, value: str = "rating", extra=()) -> DataFrame
 
 _ID_BITS = 31
 
+#: Co-rating rows summed by one task, and the most that one may get before pairs are shuffled instead.
+TASK_PAIRS, MAX_TASK_PAIRS = 1 << 20, 1 << 25
+
+
+@dataclass(frozen=True)
+class PairLayout:
+    """How user pairs are summed; every layout gives the same rows.
+
+    With ``packed_key`` a pair is grouped as one long, for ids in [0, 2**31).
+    With ``blocks`` users are hashed into so many blocks and pairs are summed
+    where two blocks meet; with 0 every co-rating row is shuffled to its pair.
+    """
+
+    packed_key: bool = False
+    blocks: int = 0
 
-def ids_fit_pair_key(ratings: DataFrame) -> bool:
-    """True when every user id lies in [0, 2**31), so a user pair packs into
-    one long.  Reads only the ids' smallest and largest value; any table that
-    holds all of the users will do."""
-    low, high = ratings.agg(F.min("user_id"), F.max("user_id")).first()
-    return low is None or (low >= 0 and high < (1 << _ID_BITS))
 
+def pair_layout(kept: DataFrame) -> PairLayout:
+    """Choose the layout for banded ratings from their ids and the pairs that their items will give.
 
-def _sum_pairs(co: DataFrame, sums, packed_key: bool) -> DataFrame:
+    Blocks copy each rating once per block instead of shuffling each pair row.
+    More pairs need more blocks, up to where the copies are half as many as the
+    pair rows that they save.
+    """
+    items = kept.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("low"), F.max("user_id").alias("high"))
+    pairs = F.col("n") * (F.col("n") - 1) / 2
+    low, high, n_rows, n_pairs = items.agg(F.min("low"), F.max("high"), F.sum("n"), F.sum(pairs)).first()
+    if not n_rows:
+        return PairLayout()
+    blocks = min(math.ceil(math.sqrt(2 * n_pairs / TASK_PAIRS)), int(n_pairs / (2 * n_rows)))
+    if blocks and n_pairs > MAX_TASK_PAIRS * blocks * (blocks + 1) / 2:
+        blocks = 0
+    return PairLayout(low >= 0 and high < (1 << _ID_BITS), blocks)
+
+
+def _co_ratings_in_blocks(ratings: DataFrame, value: str, extra, blocks: int) -> DataFrame:
+    """The rows of :func:`co_ratings`, all those of a user pair in one task, with their ``_block``.
+
+    Each rating goes to every pair of blocks that its user's block is part of.
+    There the raters of an item from both blocks form two lists, and each entry
+    of one is paired with each of the other.  The popularity band bounds the lists.
+    """
+    own = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int")
+    rater = F.struct("user_id", F.col(value).alias("_v"), *extra)
+    copies = ratings.select("item_id", rater.alias("_r"), own.alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_other"))
+    meeting = F.least("_own", "_other") * blocks + F.greatest("_own", "_other")
+    in_first = F.col("_own") <= F.col("_other")
+    # Ranges give every pair of blocks a task of its own, where hashing would put several into one.
+    lists = (
+        copies.select("item_id", "_r", meeting.alias("_block"), in_first.alias("_first"))
+        .repartitionByRange(blocks * (blocks + 1) // 2, "_block")
+        .groupBy("_block", "item_id")
+        .agg(
+            F.collect_list(F.when(F.col("_first"), F.col("_r"))).alias("_a"),
+            F.collect_list(F.when(~F.col("_first"), F.col("_r"))).alias("_b"),
+        )
+    )
+    same = F.col("_block") % (blocks + 1) == 0
+    lists = lists.select("_block", "item_id", same.alias("_same"), "_a", F.when(same, F.col("_a")).otherwise(F.col("_b")).alias("_b"))
+    pairs = lists.select("_block", "item_id", "_same", "_b", F.explode("_a").alias("a")).select(
+        "_block", "item_id", "_same", "a", F.explode("_b").alias("b")
+    )
+    ordered = F.col("a.user_id") < F.col("b.user_id")
+    pairs = pairs.filter(~F.col("_same") | ordered)
+
+    def both(field: str, name: str) -> list:
+        a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
+        return [F.when(ordered, a).otherwise(b).alias(f"{name}1"), F.when(ordered, b).otherwise(a).alias(f"{name}2")]
+
+    return pairs.select("_block", "item_id", *both("user_id", "user"), *both("_v", "value"), *(c for e in extra for c in both(e, e)))
+
+
+def _sum_pairs(co: DataFrame, sums, packed_key: bool, in_blocks: bool = False) -> DataFrame:
     """Aggregate co-rating rows per (user1, user2).
 
-    A pair's shared items are hashed to different partitions, so a map-side
-    partial aggregate almost never finds two rows of one pair in the same
-    task; the rows are shuffled on the pair instead and summed once.  Hashing
-    on both users spreads a very active user's pairs over all tasks.  With
-    ``packed_key`` (ids checked by :func:`ids_fit_pair_key`) the pair is
-    grouped as one long, which hashes faster than two columns.
+    Rows ``in_blocks`` lie in one task per pair already.  A pair's other rows are
+    hashed to different partitions, so a map-side partial aggregate almost
+    never finds two rows of one pair in the same task; they are shuffled on
+    the pair instead and summed once.  Hashing on both users spreads a very
+    active user's pairs over all tasks.  A packed key is grouped as one long,
+    which hashes faster than two columns.
     """
-    if not packed_key:
-        return co.repartition("user1", "user2").groupBy("user1", "user2").agg(*sums)
     key = F.shiftleft(F.col("user1"), _ID_BITS) + F.col("user2")
-    grouped = co.withColumn("_pair", key).repartition("_pair").groupBy("_pair").agg(*sums)
-    return grouped.select(
-        F.shiftright("_pair", _ID_BITS).alias("user1"),
-        F.col("_pair").bitwiseAND(F.lit((1 << _ID_BITS) - 1)).alias("user2"),
-        *[c for c in grouped.columns if c != "_pair"],
-    )
+    pair = ["_pair"] if packed_key else ["user1", "user2"]
+    rows = co.withColumn("_pair", key) if packed_key else co
+    grouped = (rows.groupBy("_block", *pair) if in_blocks else rows.repartition(*pair).groupBy(*pair)).agg(*sums)
+    users = [F.col("user1"), F.col("user2")]
+    if packed_key:
+        users = [F.shiftright("_pair", _ID_BITS).alias("user1"), F.col("_pair").bitwiseAND(F.lit((1 << _ID_BITS) - 1)).alias("user2")]
+    return grouped.select(*users, *[c for c in grouped.columns if c not in ("_block", *pair)])
+
+
+def _pair_sums(ratings: DataFrame, sums, layout: PairLayout, value: str = "rating", extra=()) -> DataFrame:
+    """Sums over the co-rating rows of every user pair of banded ratings."""
+    if layout.blocks:
+        co = _co_ratings_in_blocks(ratings, value, extra, layout.blocks)
+    else:
+        co = co_ratings(ratings, value, extra)
+    return _sum_pairs(co, sums, layout.packed_key, layout.blocks > 0)
 
 
-def pair_components(co: DataFrame, packed_key: bool = False) -> DataFrame:
-    """Per (user1, user2): dot product, both sums of squares (NULL terms skipped)
-    and ``overlap``, the number of co-rating row pairs."""
+def _component_sums() -> list:
     v1, v2 = F.col("value1"), F.col("value2")
-    sums = [
+    return [
         F.sum(v1 * v2).alias("dot"),
         F.sum(v1 * v1).alias("sumsq1"),
         F.sum(v2 * v2).alias("sumsq2"),
         F.count(F.lit(1)).alias("overlap"),
     ]
-    return _sum_pairs(co, sums, packed_key)
 
 
-def _cosine(components: DataFrame) -> DataFrame:
+def pair_components(ratings: DataFrame, layout: PairLayout = PairLayout(), value: str = "rating") -> DataFrame:
+    """Per (user1, user2) of banded ratings: dot product, both sums of squares (NULL
+    terms skipped) and ``overlap``, the number of co-rating row pairs."""
+    return _pair_sums(ratings, _component_sums(), layout, value)
+
+
+def corated_similarity(components: DataFrame) -> DataFrame:
+    """Cosine of each row of :func:`pair_components`, NULL when a norm is zero, with its ``overlap``."""
     # One square root of the product rounds once, so with whole-number sums
     # proportional vectors (and any single shared item) score exactly 1.
     # Cauchy-Schwarz bounds the value by 1; clamping only removes rounding noise.
@@ -105,13 +183,13 @@ def _cosine(components: DataFrame) -> DataFrame:
     return components.select("user1", "user2", sim.alias("similarity"), "overlap")
 
 
-def cosine_corated(kept: DataFrame, min_overlap: int = 1, packed_key: bool = False) -> DataFrame:
+def cosine_corated(kept: DataFrame, min_overlap: int = 1, layout: PairLayout = PairLayout()) -> DataFrame:
     """Raw cosine on co-rated items of the given (already banded) ratings.
 
     NULL when a norm is zero.  Adds ``overlap``; pairs with fewer co-rating
     row pairs than ``min_overlap`` are dropped.
     """
-    out = _cosine(pair_components(co_ratings(kept), packed_key))
+    out = corated_similarity(pair_components(kept, layout))
     return out if min_overlap <= 1 else out.filter(F.col("overlap") >= min_overlap)
 
 
@@ -128,9 +206,9 @@ def centered_scores(kept: DataFrame) -> DataFrame:
     return kept.join(stats, "user_id").select("user_id", "item_id", centered.alias("centered"))
 
 
-def cosine_centered(kept: DataFrame, min_overlap: int = 1, packed_key: bool = False) -> DataFrame:
+def cosine_centered(kept: DataFrame, min_overlap: int = 1, layout: PairLayout = PairLayout()) -> DataFrame:
     """Mean-centred cosine on co-rated items; in [-1, 1] or NULL (constant raters)."""
-    out = _cosine(pair_components(co_ratings(centered_scores(kept), value="centered"), packed_key))
+    out = corated_similarity(pair_components(centered_scores(kept), layout, "centered"))
     return out if min_overlap <= 1 else out.filter(F.col("overlap") >= min_overlap)
 
 
@@ -140,7 +218,7 @@ def user_norms(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.sqrt(F.sum(r * r)).alias("norm"))
 
 
-def cosine_full(kept: DataFrame, packed_key: bool = False) -> DataFrame:
+def cosine_full(kept: DataFrame, layout: PairLayout = PairLayout()) -> DataFrame:
     """Cosine of whole user vectors for every pair sharing an item.
 
     The dot product runs over co-rated row pairs, each norm over all of the
@@ -151,10 +229,11 @@ def cosine_full(kept: DataFrame, packed_key: bool = False) -> DataFrame:
     r = F.col("rating")
     scored = kept.filter(r.isNotNull())
     squares = scored.groupBy("user_id").agg(F.sum(r * r).alias("sq"))
-    sums = _sum_pairs(
-        co_ratings(scored.join(squares, "user_id"), extra=("sq",)),
+    sums = _pair_sums(
+        scored.join(squares, "user_id"),
         [F.sum(F.col("value1") * F.col("value2")).alias("dot"), F.first("sq1").alias("sq1"), F.first("sq2").alias("sq2")],
-        packed_key,
+        layout,
+        extra=("sq",),
     )
     denom = F.sqrt(F.col("sq1") * F.col("sq2"))
     return sums.select("user1", "user2", F.when(denom != 0, F.col("dot") / denom).alias("similarity"))
@@ -193,11 +272,11 @@ def build_neighbors(
     """Neighbour graph from raw ratings: popularity band, then the chosen
     cosine, then the per-user top k.  Returns user1, user2, similarity, overlap, rank."""
     kept = filter_items_by_popularity(ratings, lo, hi)
-    packed = ids_fit_pair_key(ratings)
+    layout = pair_layout(kept)
     if metric == "centered":
-        pairs = cosine_centered(kept, min_overlap, packed)
+        pairs = cosine_centered(kept, min_overlap, layout)
     elif metric == "corated":
-        pairs = cosine_corated(kept, min_overlap, packed)
+        pairs = cosine_corated(kept, min_overlap, layout)
     else:
         raise ValueError(f"unknown metric {metric!r}")
     return top_k_neighbors(pairs, k, symmetric, keep=("similarity", "overlap"))
@@ -220,7 +299,7 @@ def approx_top_k_corated(kept: DataFrame, k: int = 25, groups: int = 16, packed_
 
     def best(rows: DataFrame, on: list) -> DataFrame:
         pairs = rows.hint("merge").join(right, on).filter(F.col("user1") < F.col("user2"))
-        return top_k_neighbors(_cosine(pair_components(pairs, packed_key)), k)
+        return top_k_neighbors(corated_similarity(_sum_pairs(pairs, _component_sums(), packed_key)), k)
 
     perfect = half_up_units("similarity", RANK_DECIMALS) == 10**RANK_DECIMALS
     n_perfect = F.count_if(perfect).over(Window.partitionBy("user1"))

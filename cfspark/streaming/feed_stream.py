@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructType
 
 from cfspark.functions.time import utc_instant
 from cfspark.operators.feed import rating_trends
-from cfspark.schemas import RATING_EVENTS
+from cfspark.schemas import CURRENT_RATINGS, RATING_EVENTS
 from cfspark.sources.bucketed import BucketedTable
 from cfspark.sources.versioned import committed_versions, publish_version
 
@@ -100,7 +100,6 @@ def _first_deliveries(rows: DataFrame, n_deliveries) -> DataFrame:
 #: Tables under a stream's state folder: every event once, and the current rating of each user and item.
 EVENTS, CURRENT = "events", "current"
 _EVENT_SCHEMA = StructType([*RATING_EVENTS.fields]).add("n_deliveries", LongType())
-_CURRENT_SCHEMA = "user_id long, item_id long, rating double, rated_at timestamp, event_id long"
 
 
 def _event_table(state_root: str, events_per_bucket: int) -> BucketedTable:
@@ -109,8 +108,7 @@ def _event_table(state_root: str, events_per_bucket: int) -> BucketedTable:
 
 
 def _current_table(state_root: str, user_buckets: int) -> BucketedTable:
-    schema = StructType.fromDDL(_CURRENT_SCHEMA)
-    return BucketedTable(os.path.join(state_root, CURRENT), schema, f"pmod(xxhash64(user_id), {user_buckets})")
+    return BucketedTable(os.path.join(state_root, CURRENT), CURRENT_RATINGS, f"pmod(xxhash64(user_id), {user_buckets})")
 
 
 def _winners(events: DataFrame) -> DataFrame:
@@ -228,7 +226,7 @@ def start_ingest(
 
 def current_ratings(spark: SparkSession, state_root: str) -> DataFrame:
     """The current-ratings table: per key the latest valid event, ties by larger event_id."""
-    return _read_table(spark, state_root, CURRENT, StructType.fromDDL(_CURRENT_SCHEMA))
+    return _read_table(spark, state_root, CURRENT, CURRENT_RATINGS)
 
 
 def quarantined_events(spark: SparkSession, state_root: str) -> DataFrame:

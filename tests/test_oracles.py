@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from cfspark.plans import conversion, factor_model, feed, neighbors, profiles, recommendations, serving, streams
+from cfspark.plans import conversion, factor_model, feed, neighbor_refresh, neighbors, profiles, recommendations, serving, streams
 
 from conftest import compare_with_sql, data_root
 
-MODULES = [profiles, feed, conversion, neighbors, recommendations, factor_model, serving]
+MODULES = [profiles, feed, conversion, neighbors, recommendations, factor_model, serving, neighbor_refresh]
 
 # Queries over the mid-popularity band return nothing on tables this small
 # (no item reaches 50 rows), so they are checked at the next scale instead.
@@ -17,7 +17,7 @@ BANDED = {
     "co_ratings", "pair_components", "cosine_corated", "cosine_centered", "cosine_full",
     "neighbors_centered_top25", "neighbors_raw_top25", "neighbors_raw_top5", "neighbors_raw_top25_symmetric",
     "neighbors_centered_min_overlap", "filter_items_by_popularity", "postings_cosine_export",
-    "recommend_from_raw_top5", "similarity_and_recommend",
+    "refresh_neighbors_after_feed", "recommend_from_raw_top5", "similarity_and_recommend",
 }
 
 

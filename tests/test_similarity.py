@@ -12,7 +12,9 @@ from cfspark.operators.similarity import (
     cosine_centered,
     cosine_corated,
     cosine_full,
+    PairLayout,
     pair_components,
+    pair_layout,
     top_k_neighbors,
 )
 from cfspark.sources.tables import read_table
@@ -43,7 +45,7 @@ def _sims(df):
 
 def test_sample_components_and_three_cosines(spark):
     r = _ratings(spark, SAMPLE)
-    comp = pair_components(co_ratings(r)).collect()
+    comp = pair_components(r).collect()
     assert len(comp) == 1
     c = comp[0]
     assert (c.user1, c.user2, c.dot, c.sumsq1, c.sumsq2, c.overlap) == (0, 1, 18100.0, 18100.0, 18100.0, 2)
@@ -80,10 +82,10 @@ def test_sample_recommendations_one_way_and_symmetric(spark):
 
 def test_repeated_rows_multiply_pairs(spark):
     rows = [(1, 10, 50.0), (1, 10, 50.0), (2, 10, 40.0), (2, 10, None)]
-    co = co_ratings(_ratings(spark, rows))
-    assert co.count() == 4
-    comp = pair_components(co).first()
-    assert comp.overlap == 4 and comp.dot == 2 * 50 * 40 and comp.sumsq2 == 2 * 1600
+    assert co_ratings(_ratings(spark, rows)).count() == 4
+    for layout in (PairLayout(), PairLayout(blocks=1), PairLayout(True, 3)):
+        comp = pair_components(_ratings(spark, rows), layout).first()
+        assert comp.overlap == 4 and comp.dot == 2 * 50 * 40 and comp.sumsq2 == 2 * 1600
 
 
 def test_cosine_laws_on_tables(spark, small_dir):
@@ -179,17 +181,23 @@ def test_constant_fractional_scores_are_centred_on_zero(spark):
     assert _sims(cosine_centered(_ratings(spark, rows))) == {(1, 2): None}
 
 
-def test_packed_pair_key_matches_two_columns(spark, small_dir):
+def test_every_pair_layout_gives_the_same_sums(spark, small_dir):
     from cfspark.operators.prepare import filter_items_by_popularity
-    from cfspark.operators.similarity import ids_fit_pair_key
 
     kept = filter_items_by_popularity(read_table(spark, small_dir, "ratings"), 25, 40)
-    assert ids_fit_pair_key(kept)
-    co = co_ratings(kept)
-    a = sorted(pair_components(co, packed_key=False).collect())
-    b = sorted(pair_components(co, packed_key=True).collect())
-    assert a == b and a
-    big = spark.createDataFrame([(1 << 40, 1, 5.0), (2, 1, 5.0)], "user_id long, item_id long, rating double")
-    assert not ids_fit_pair_key(big)
+    layouts = [PairLayout(), PairLayout(True), PairLayout(False, 1), PairLayout(True, 5)]
+    first, *others = (sorted(pair_components(kept, layout).collect()) for layout in layouts)
+    assert first and all(other == first for other in others)
+    for cosine in (cosine_full, cosine_centered):
+        assert _sims(cosine(kept, layout=layouts[-1])) == _sims(cosine(kept))
+
+
+def test_pair_layout_follows_ids_and_pairs(spark):
+    big = _ratings(spark, [(1 << 40, 1, 5.0), (2, 1, 5.0)])
+    assert pair_layout(big) == PairLayout(False, 0)
     assert _sims(cosine_corated(big)) == {(2, 1 << 40): 1.0}
-    assert _sims(cosine_full(kept, packed_key=True)) == _sims(cosine_full(kept))
+    assert pair_layout(big.limit(0)) == PairLayout()
+    # 40 items of 1,000 users give 20 million pairs, so 20 tasks, from 40,000 rows.
+    users, items = spark.range(1000), spark.range(40)
+    many = users.withColumnRenamed("id", "user_id").join(items.withColumnRenamed("id", "item_id"), F.lit(True))
+    assert pair_layout(many) == PairLayout(True, 7)
