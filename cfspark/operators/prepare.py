@@ -56,6 +56,32 @@ def filter_active_users(ratings: DataFrame, more_than: int = 5, user_col: str =
     return ratings.join(counts, user_col, "left_semi").select(*ratings.columns)
 
 
+def stable_core(ratings: DataFrame, more_than: int = 5, lo: int = 50, hi: int = 1000) -> DataFrame:
+    """The largest set of rows where every user has more than ``more_than`` rows and every item at least ``lo``.
+
+    Items with more than ``hi`` rows are dropped first.  Dropping rare items
+    leaves some users with too few rows, and dropping these makes more items
+    rare, so both filters are repeated until nothing changes.  The rounds work
+    on one row per user and item with its count; each is written to the
+    checkpoint folder, so a lost executor costs one round.
+    """
+    rows = ratings.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = item_popularity(ratings).filter(F.col("user_count") > hi)
+    rows = rows.join(popular, "item_id", "left_anti")
+    left = None
+    while True:
+        for key, least in (("item_id", lo), ("user_id", more_than + 1)):
+            enough = rows.groupBy(key).agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
+            rows = rows.join(enough, key, "left_semi")
+        rows = rows.checkpoint()
+        before, left = left, rows.count()
+        if left == before or not left:
+            break
+    # Only whole users and items were dropped, so those that are left say which rows stay.
+    users, items = rows.select("user_id").distinct(), rows.select("item_id").distinct()
+    return ratings.join(items, "item_id", "left_semi").join(users, "user_id", "left_semi").select(ratings.columns)
+
+
 def replicate_ratings(ratings: DataFrame, copies: int = 2) -> DataFrame:
     """Bag union of the table with itself: every row ``copies`` times."""
     if copies < 1:

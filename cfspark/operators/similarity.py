@@ -260,6 +260,23 @@ def top_k_neighbors(pairs: DataFrame, k: int = 25, symmetric: bool = False, keep
     return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def related_items(kept: DataFrame, k: int = 25) -> DataFrame:
+    """Each item's k most similar items of the given (already banded) ratings, by
+    cosine over their users: (item_id, related_item_id, similarity, rank).
+
+    A user's several scores of an item count as their mean.  This is the
+    whole-vector cosine with users and items in each other's place.  A user may
+    have rated many of the items, so these pairs are always summed in blocks.
+    """
+    scored = kept.filter(F.col("rating").isNotNull()).groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
+    swapped = scored.select(F.col("item_id").alias("user_id"), F.col("user_id").alias("item_id"), "rating").persist()
+    layout = pair_layout(swapped)
+    pairs = cosine_full(swapped, PairLayout(layout.packed_key, max(layout.blocks, 4)))
+    return top_k_neighbors(pairs, k, symmetric=True).select(
+        F.col("user1").alias("item_id"), F.col("user2").alias("related_item_id"), "similarity", "rank"
+    )
+
+
 def build_neighbors(
     ratings: DataFrame,
     metric: str = "centered",

@@ -2,19 +2,22 @@
 predict and report the error, grow the data for scaling runs, tune the rank
 and regularisation, and recommend from the factors."""
 
+import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfspark.operators.evaluate import rmse as rmse_of
-from cfspark.operators.factorize import factor_table, fit_als, predict_als, recommend_unseen
-from cfspark.operators.feed import clean_timed_ratings, first_deliveries, valid_feed_ratings
-from cfspark.operators.prepare import filter_active_users, replicate_ratings
+from cfspark.operators.factor_search import best_unseen_items, fold_in_users
+from cfspark.operators.factorize import factor_table, fit_als, predict_als
+from cfspark.operators.feed import clean_timed_ratings, first_deliveries, upsert_ratings, valid_feed_ratings
+from cfspark.operators.prepare import filter_active_users, normalize_ratings, replicate_ratings
 from cfspark.plans.feed import CLEAN_TIMED_RATINGS_SQL, VALID_EVENTS_SQL
-from cfspark.plans.workspace import shared_root
-from cfspark.sources.files import read_timed_ratings_csv, write_csv
+from cfspark.plans.workspace import fresh_dir, shared_root
+from cfspark.sources.files import read_ratings_csv, read_timed_ratings_csv, write_csv
 from cfspark.sources.tables import read_table
+from cfspark.sources.versioned import publish_version, read_current
 
 RANK, MAX_ITER, REG = 10, 10, 0.1
 
@@ -163,7 +166,55 @@ def als_recommend_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = _training_rows(spark, tables_dir).persist()
     model = fit_als(train, rank=RANK, max_iter=MAX_ITER, reg=REG)
     seen = read_table(spark, tables_dir, "ratings")
-    return recommend_unseen(model, seen, 10)
+    return best_unseen_items(model.userFactors, model.itemFactors, seen, 10).select("user_id", "item_id", "prediction", "rank")
+
+
+def lists_for_new_users(ratings: DataFrame, users: DataFrame, items: DataFrame, n: int = 10, reg: float = REG) -> DataFrame:
+    """n unseen items for the users whom the model behind ``users`` and ``items`` doesn't know.
+
+    Both are factor tables (id, features).  A new user's vector follows from
+    their ratings and the item vectors, so nothing is trained again.  Returns
+    (user_id, rank, item_id, prediction, n_ratings); users without a rating of
+    a known item get no list.
+    """
+    new = ratings.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti").persist()
+    usable = new.filter(F.col("rating").isNotNull()).withColumn("rating", F.col("rating") / F.lit(100.0))
+    vectors = fold_in_users(usable, items, reg).persist()
+    lists = best_unseen_items(vectors.select("id", "features"), items, new, n)
+    return lists.join(vectors.select(F.col("id").alias("user_id"), "n_ratings"), "user_id").select(
+        "user_id", "rank", "item_id", "prediction", "n_ratings"
+    )
+
+
+def _store_factors(model, root: str) -> None:
+    publish_version(model.userFactors, os.path.join(root, "users"))
+    publish_version(model.itemFactors, os.path.join(root, "items"))
+
+
+def _stored_factors(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [read_current(spark, os.path.join(root, side), "id int, features array<float>") for side in ("users", "items")]
+
+
+def recommend_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unseen items for users who came with the feed, after the factor model was trained."""
+    root = fresh_dir(spark, "factors")
+    _store_factors(fit_als(_training_rows(spark, tables_dir), rank=RANK, max_iter=MAX_ITER, reg=REG), root)
+    events = first_deliveries(read_table(spark, tables_dir, "rating_events"))
+    merged = upsert_ratings(read_table(spark, tables_dir, "ratings"), events)
+    return lists_for_new_users(merged, *_stored_factors(spark, root))
+
+
+def run_train_factors_job(spark: SparkSession, ratings_path: str, factors_root: str, more_than: int = 5) -> None:
+    """Train the factor model on a ratings CSV and store its vectors as the next version under ``factors_root``."""
+    shared_root(spark)
+    train = normalize_ratings(read_ratings_csv(spark, ratings_path).filter(F.col("rating").isNotNull()))
+    _store_factors(fit_als(filter_active_users(train, more_than), rank=RANK, max_iter=MAX_ITER, reg=REG), factors_root)
+
+
+def run_recommend_new_users_job(spark: SparkSession, ratings_path: str, factors_root: str, output_path: str, n: int = 10) -> None:
+    """Write lists for the users of a ratings CSV whom the stored factors lack, replacing earlier output."""
+    shared_root(spark)
+    write_csv(lists_for_new_users(read_ratings_csv(spark, ratings_path), *_stored_factors(spark, factors_root), n), output_path)
 
 
 def evaluate_als_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, relevant_at: float = 60.0) -> DataFrame:

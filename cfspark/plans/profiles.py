@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cfspark.operators import prepare, profiles
 from cfspark.operators.similarity import user_norms as norms_of
+from cfspark.plans.workspace import shared_root
 from cfspark.sources.files import read_ratings_csv, write_csv, write_ratings_csv
 from cfspark.sources.tables import read_table
 
@@ -33,6 +34,12 @@ def filter_active_users(spark: SparkSession, tables_dir: str, more_than: int = 5
     return prepare.filter_active_users(_ratings(spark, tables_dir), more_than)
 
 
+def stable_core_ratings(spark: SparkSession, tables_dir: str, more_than: int = 5, lo: int = 50, hi: int = 1000) -> DataFrame:
+    """Rating rows left when the activity filter and the popularity band hold together."""
+    shared_root(spark)
+    return prepare.stable_core(_ratings(spark, tables_dir), more_than, lo, hi)
+
+
 def normalize_ratings(spark: SparkSession, tables_dir: str, scale: float = 100.0) -> DataFrame:
     """Scores divided by 100, not clamped."""
     return prepare.normalize_ratings(_ratings(spark, tables_dir), scale)

@@ -5,6 +5,8 @@ extra scan and can guess differently from file to file.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -68,6 +70,9 @@ CURRENT_RATINGS = _schema(
     ("event_id", LongType()),
 )
 
+# Events and a sketch of the distinct users per day.
+DAILY_RATERS = _schema(("day", DateType()), ("n_events", LongType()), ("users", BinaryType()))
+
 # Recommendations as written to CSV.
 RECOMMENDATIONS = _schema(
     ("user_id", LongType()), ("item_id", LongType()), ("predicted_score", DoubleType())
@@ -113,6 +118,7 @@ __all__ = [
     "NEIGHBORS",
     "PAIR_SUMS",
     "CURRENT_RATINGS",
+    "DAILY_RATERS",
     "RECOMMENDATIONS",
     "RATING_LOG_ROWS",
     "TIMED_RATINGS_CSV",

@@ -17,7 +17,7 @@ BANDED = {
     "co_ratings", "pair_components", "cosine_corated", "cosine_centered", "cosine_full",
     "neighbors_centered_top25", "neighbors_raw_top25", "neighbors_raw_top5", "neighbors_raw_top25_symmetric",
     "neighbors_centered_min_overlap", "filter_items_by_popularity", "postings_cosine_export",
-    "refresh_neighbors_after_feed", "recommend_from_raw_top5", "similarity_and_recommend",
+    "refresh_neighbors_after_feed", "related_items_top25", "recommend_from_raw_top5", "similarity_and_recommend",
 }
 
 
