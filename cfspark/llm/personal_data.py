@@ -3,11 +3,12 @@
 Formats that can be checked (e-mail and IP addresses, card and phone numbers)
 are matched first.  They then serve as seeds: the two words in front of a seed
 form a lexical pattern, and everything that a looser format finds behind the
-same words is an instance of that pattern.  Patterns and instances are a graph
-on which confidence spreads in turns: a pattern is as good as its instances are
-on average, an instance as good as its best pattern.  What stands behind a
-pattern of high confidence is personal data too, though its format alone would
-not tell (a phone number without country code, an address at a bare host).
+same words is an instance of that pattern.  Patterns and instances are a graph that
+is scored in turns: a pattern is trusted if enough of its instances are confirmed,
+by their format or by another trusted pattern.  Each turn thus learns from what
+the one before discovered.  What stands behind a trusted pattern is personal data
+too, though its format alone would not tell (a phone number without country
+code, an address at a bare host).
 
 Only built-in column functions are used.  Quantifiers are possessive and
 matches begin at the start of a run, so long runs take linear time.
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 from cfspark.llm.storage import read_documents, stored, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
-#: Turns in which confidence spreads between patterns and instances.
+#: Turns in which patterns are scored with what earlier ones discovered.
 TURNS = 3
-#: A pattern needs this many different seeds, and this confidence, to add spans.
-MIN_SEEDS = 5
-MIN_CONFIDENCE = 0.8
+#: A trusted pattern has this many different confirmed instances, and this share of all that it has.
+MIN_CONFIRMED = 5
+MIN_CONFIDENCE = 0.5
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -88,21 +89,51 @@ def _matches(form: Format, has_digit: Column) -> Column:
     return F.when(possible, found).otherwise(F.array().cast("array<string>"))
 
 
+def _evaluated_once(value: Column, body) -> Column:
+    """``body(value)``, where ``value`` is worked out once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(parts: Column, start: Column, length, item, empty: Column) -> Column:
+    """An array of ``item(part, place)``, where the place is ``start`` plus the lengths of the parts before."""
+
+    def add(done: Column, part: Column) -> Column:
+        entry = F.array(item(part, done["at"]))
+        return F.struct((done["at"] + length(part)).alias("at"), F.concat(done["list"], entry).alias("list"))
+
+    return F.aggregate(parts, F.struct(start.cast("long").alias("at"), empty.alias("list")), add, lambda done: done["list"])
+
+
 def _spans(form: Format, matches: Column) -> Column:
-    """Checked matches with their places: the texts between matches tell where each begins."""
+    """Checked matches with their places: the texts between matches tell where each begins.
+
+    Appending to an array copies it, so the matches are placed in groups of
+    about the square root of their number, and the groups one after the other.
+    """
     none = F.array().cast("array<struct<start:long,end:long,value:string,before:string>>")
     parts = F.arrays_zip(matches.alias("value"), F.slice(F.split("text", form.pattern, -1), 1, F.size(matches)).alias("gap"))
 
-    def add(found: Column, part: Column) -> Column:
-        start = found["at"] + F.length(part["gap"])
-        end = start + F.length(part["value"])
+    def length(part: Column) -> Column:
+        return F.length(part["gap"]) + F.length(part["value"])
+
+    def span(part: Column, at: Column) -> Column:
+        start = at + F.length(part["gap"])
         before = F.lower(F.regexp_extract(F.right(part["gap"], F.lit(80)), rf"([^{_SPACE}]+[{_SPACE}]+[^{_SPACE}]+)[{_SPACE}]*$", 1))
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
+        end = start + F.length(part["value"])
+        return F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
+
+    def place(parts: Column) -> Column:
+        width = F.greatest(F.lit(32), F.ceil(F.sqrt(F.size(parts)))).cast("int")
+        firsts = F.sequence(F.lit(1), F.size(parts), width)
+        return _evaluated_once(F.transform(firsts, lambda first: F.slice(parts, first, width)), place_groups)
+
+    def place_groups(groups: Column) -> Column:
+        lengths = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), lambda n, part: n + length(part)))
+        places = _running(lengths, F.lit(0), lambda n: n, lambda n, at: at, F.array().cast("array<long>"))
+        return F.flatten(F.zip_with(groups, places, lambda group, at: _running(group, at, length, span, none)))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    placed = F.aggregate(parts, start, add, lambda found: found["spans"])
-    return F.when(F.size(matches) > 0, F.filter(placed, lambda span: form.check(span["value"]))).otherwise(none)
+    checked = F.filter(_evaluated_once(parts, place), lambda span: form.check(span["value"]))
+    return F.when(F.size(matches) > 0, checked).otherwise(none)
 
 
 def _tagged(kind: str, spans: Column) -> Column:
@@ -119,24 +150,26 @@ def _listed(spans: Column) -> Column:
     )
 
 
-def score_patterns(edges: DataFrame, turns: int = TURNS) -> DataFrame:
-    """Confidence of each (kind, before) pattern from its graph with instances.
+def trusted_patterns(edges: DataFrame, turns: int = TURNS) -> DataFrame:
+    """The (kind, before) patterns that are trusted after some turns.
 
     ``edges`` has one row per different ``kind``, ``before``, ``value`` and
-    ``seed``.  Returns ``kind``, ``before``, ``confidence`` and ``seeds``.
+    ``seed``: the pattern, its instance, and whether a checked format confirms
+    it.  A pattern does not count its own instances as confirmed by itself.
     """
-    trust = F.col("seed").cast("double")
+    pattern, confirmed = ["kind", "before"], F.col("seed")
+    judged = edges
     for turn in range(turns):
-        scored = edges.withColumn("trust", trust)
-        patterns = scored.groupBy("kind", "before").agg(
-            (F.sum("trust") / F.count("*")).alias("confidence"), F.count_if("seed").alias("seeds")
-        )
+        scores = judged.groupBy(pattern).agg(F.count_if(confirmed).alias("confirmed"), F.count("*").alias("instances"))
+        enough = (F.col("confirmed") >= MIN_CONFIRMED) & (F.col("confirmed") >= MIN_CONFIDENCE * F.col("instances"))
+        trusted = stored(scores.where(enough).select(*pattern, F.lit(1).alias("own")), "trusted-patterns")
         if turn < turns - 1:
-            best = edges.join(patterns.where(F.col("seeds") >= MIN_SEEDS), ["kind", "before"])
-            best = best.groupBy("kind", "value").agg(F.max("confidence").alias("best"))
-            edges = stored(edges.select("kind", "before", "value", "seed").join(best, ["kind", "value"], "left"), "graph")
-            trust = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
-    return patterns
+            judged = edges.join(trusted, pattern, "left")
+            vouchers = judged.groupBy("kind", "value").agg(F.count("own").alias("vouchers")).where("vouchers > 0")
+            judged = judged.join(vouchers, ["kind", "value"], "left")
+            others = F.coalesce("vouchers", F.lit(0)) - F.coalesce("own", F.lit(0))
+            confirmed = F.col("seed") | (others > 0)
+    return trusted.select(pattern)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -147,7 +180,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``base_sha256``, the SHA-256 of their list ``kind:start:end,...``; and
     ``spans``, the same list with the spans that patterns added.  Places count
     code points and ends are exclusive.  A null text is empty; ids may be null
-    or repeat; other columns are ignored.
+    or repeat; other columns are ignored; an empty table gives no rows.
     """
     rows = texts_of(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("has_digit", F.col("text").rlike("[0-9]"))
@@ -169,8 +202,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         part = found.select("row", F.lit(form.kind).alias("kind"), F.lit(seed).alias("seed"), F.explode(listed).alias("span"))
         mentions = part if mentions is None else mentions.unionByName(part)
     mentions = mentions.select("row", "kind", "seed", "span.*").where("before <> ''")
-    patterns = score_patterns(mentions.select("kind", "before", "value", "seed").distinct())
-    trusted = patterns.where((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= MIN_CONFIDENCE))
+    trusted = trusted_patterns(stored(mentions.select("kind", "before", "value", "seed").distinct(), "pattern-graph"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     added = (
         mentions.where("not seed")

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -104,6 +105,24 @@ def test_patterns_find_phone_numbers_without_country_code(spark):
     assert found[98].spans == ""
 
 
+def test_patterns_learn_from_numbers_that_other_patterns_found(spark):
+    # Made-up numbers: "reach me" stands before checked ones too, "office line" only before those found there.
+    rows = [(i, f"text {i} please reach me: +1 (555) 010-{1000 + i} today") for i in range(20)]
+    local = [f"(555) 020-{3000 + i}" for i in range(8)]
+    rows += [(100 + i, f"please reach me: {number} today") for i, number in enumerate(local)]
+    rows += [(200 + i, f"the office line {number} is busy") for i, number in enumerate(local)]
+    rows += [(300, "the office line (555) 030-4444 is busy"), (301, "the lot size (555) 030-4444 is odd")]
+    found = rows_of(personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[300].spans == "phone:16:30" and found[301].spans == ""
+
+
+def test_a_table_of_numbers_takes_seconds(spark):
+    text = ",".join(str(10 + i % 90) for i in range(100_000)) + " 10.0.0.1"
+    start = time.perf_counter()
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.spans == f"ip:{len(text) - 8}:{len(text)}" and time.perf_counter() - start < 60
+
+
 def quality(text):
     words, seen, repeated_lines = WORD.findall(text), set(), 0
     for line in text.split("\n"):
