@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfspark.llm.storage import read_documents, sent_if_small, stored, texts_of
+from cfspark.llm.storage import keeps_other_columns, read_documents, sent_if_small, stored, texts_of
 from cfspark.llm.word_hash import Texts, span_hashes, text_chunks
 from cfspark.sources.tables import read_table
 
@@ -255,6 +255,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return leaks
 
 
+@keeps_other_columns
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents in which no item of the ``benchmark`` table occurs, not even in part, with all their columns."""
     row = F.xxhash64("doc_id", "text")  # Rows that agree in these get the same verdict.

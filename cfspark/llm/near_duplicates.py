@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfspark.llm.components import connected_components
-from cfspark.llm.storage import ROW_KEY, read_documents, sent_if_small, stored, texts_of, with_row_keys
+from cfspark.llm.storage import ROW_KEY, keeps_other_columns, read_documents, sent_if_small, stored, texts_of, with_row_keys
 from cfspark.llm.word_hash import mix64, seeded_odd, shingle_hashes, split_words, text_chunks
 
 SHINGLE_WORDS = 5
@@ -265,6 +265,7 @@ def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
     )
 
 
+@keeps_other_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of every near-duplicate group, with all its columns.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfspark.llm.storage import read_documents, sent_if_small, stored
+from cfspark.llm.storage import keeps_other_columns, read_documents, sent_if_small, stored
 from cfspark.llm.word_hash import Texts, mix64, seeded_odd, shingle_hashes, span_hashes, split_words, text_chunks
 
 #: Fewer words than this, or more repeated ones than the share below, always fail.
@@ -165,6 +165,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
 
 
+@keeps_other_columns
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality rules accept, with all their columns."""
     row = F.xxhash64("doc_id", "source", "text")  # Rows that agree in these get the same verdict.

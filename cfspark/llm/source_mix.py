@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cfspark.llm.running import with_running_total
-from cfspark.llm.storage import ROW_KEY, read_documents, stored, with_row_keys
+from cfspark.llm.storage import ROW_KEY, keeps_other_columns, read_documents, stored, with_row_keys
 
 BLOCK_WORDS = 2048
 SHARD_BLOCKS = 1024
@@ -131,6 +131,7 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFr
     return per_document, stretches
 
 
+@keeps_other_columns
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mixed corpus with the columns of ``docs``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 #: Column that tells rows apart whose ids repeat or are null.
 ROW_KEY = "_row_key"
 
@@ -33,6 +37,25 @@ def with_row_keys(df: DataFrame) -> DataFrame:
     return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "rows")
 
 
+def keeps_other_columns(stage):
+    """Let a stage ``(spark, docs, tables_dir)`` return extra columns of ``docs`` unchanged, whatever their names.
+
+    While the stage works they lie together in one struct, where no name can
+    clash with a column that the stage adds.
+    """
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        others = [name for name in docs.columns if name not in DOCUMENT_COLUMNS]
+        if not others:
+            return stage(spark, docs, tables_dir)
+        packed = docs.select(*(name for name in docs.columns if name not in others), F.struct(*others).alias("_others"))
+        kept = stage(spark, packed, tables_dir)
+        return kept.select(*(F.col("_others")[name].alias(name) if name in others else name for name in docs.columns))
+
+    return run
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table: doc_id, text, lang, source, n_chars."""
     return read_table(spark, tables_dir, "documents")

@@ -91,7 +91,9 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_dir: str, limit: in
         cache_dir
     )
 
+    # Runs that share a cache at the same time can each add the same content.
     counts = spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("tokenizer_digest") == version)
+    counts = counts.groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens"))
     return digests.join(counts, "content_digest").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )

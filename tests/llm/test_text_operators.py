@@ -254,6 +254,13 @@ def test_token_files_and_counts_equal_the_library(spark, odd, mid_dir, tmp_path,
         assert spark.read.parquet(cache).count() == spark.read.parquet(cache).distinct().count() <= len(counts)
 
 
+def test_a_cache_with_repeated_rows_repeats_no_document(spark, odd, tmp_path):
+    path, cache = default_tokenizer("word_bpe_49k.json"), os.path.join(tmp_path, "cache")
+    first = sorted(token_counts.token_counts(odd, path, cache).collect(), key=str)
+    spark.createDataFrame(spark.read.parquet(cache).collect()).write.mode("append").parquet(cache)
+    assert sorted(token_counts.token_counts(odd, path, cache).collect(), key=str) == first
+
+
 def test_range_coder_round_trip_and_damage():
     draw = np.random.default_rng(2)
     for n in (1, 5, rans.LANES, 700_001):
