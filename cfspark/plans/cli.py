@@ -74,6 +74,24 @@ def _parser() -> argparse.ArgumentParser:
     rf.add_argument("--changes-output", required=True)
     rf.add_argument("--n", type=int, default=10)
 
+    rn = sub.add_parser("refresh-neighbors", help="merge feed events and update a stored neighbour graph by what changed")
+    rn.add_argument("--ratings", required=True)
+    rn.add_argument("--events", required=True)
+    rn.add_argument("--graph", required=True, help="folder of the stored graph; built at the first run")
+    rn.add_argument("--merged-output", required=True)
+    rn.add_argument("--output", required=True)
+    rn.add_argument("--changes-output", required=True)
+
+    tf = sub.add_parser("train-factors", help="train the factor model and store its vectors")
+    tf.add_argument("--ratings", required=True)
+    tf.add_argument("--factors", required=True)
+
+    nu = sub.add_parser("recommend-new", help="unseen items for users whom the stored factors lack")
+    nu.add_argument("--ratings", required=True)
+    nu.add_argument("--factors", required=True)
+    nu.add_argument("--output", required=True)
+    nu.add_argument("--n", type=int, default=10)
+
     t = sub.add_parser("triples", help="decode user,item,score files; undecodable lines to a quarantine")
     t.add_argument("--input", required=True)
     t.add_argument("--output", required=True)
@@ -130,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv=None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"cfspark-{args.job}").getOrCreate()
-    from cfspark.plans import conversion, factor_model, feed, neighbors, profiles, recommendations, serving
+    from cfspark.plans import conversion, factor_model, feed, neighbor_refresh, neighbors, profiles, recommendations, serving
     from cfspark.streaming import feed_stream
 
     if args.job == "neighbors":
@@ -155,6 +173,14 @@ def main(argv=None) -> None:
         serving.run_refresh_job(
             spark, args.ratings, args.events, args.neighbors, args.merged_output, args.output, args.changes_output, args.n
         )
+    elif args.job == "refresh-neighbors":
+        neighbor_refresh.run_refresh_neighbors_job(
+            spark, args.ratings, args.events, args.graph, args.merged_output, args.output, args.changes_output
+        )
+    elif args.job == "train-factors":
+        factor_model.run_train_factors_job(spark, args.ratings, args.factors)
+    elif args.job == "recommend-new":
+        factor_model.run_recommend_new_users_job(spark, args.ratings, args.factors, args.output, args.n)
     elif args.job == "triples":
         conversion.run_triples_job(spark, args.input, args.output, args.quarantine)
     elif args.job == "map-triples":
