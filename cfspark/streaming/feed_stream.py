@@ -100,6 +100,9 @@ def _first_deliveries(rows: DataFrame, n_deliveries) -> DataFrame:
 #: Tables under a stream's state folder: every event once, and the current rating of each user and item.
 EVENTS, CURRENT = "events", "current"
 _EVENT_SCHEMA = StructType([*RATING_EVENTS.fields]).add("n_deliveries", LongType())
+_DELIVERY = ("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")
+#: What a batch says of its events, and the delivery that they were judged by before.
+_CHANGE_SCHEMA = StructType([*_EVENT_SCHEMA.fields]).add("known", StructType([RATING_EVENTS[name] for name in _DELIVERY]))
 
 
 def _event_table(state_root: str, events_per_bucket: int) -> BucketedTable:
@@ -143,11 +146,10 @@ def _update_tables(state_root: str, events_per_bucket: int, user_buckets: int):
         recorded = committed_versions(spark, changes_root, after=batch_id - 1)
         if not recorded:
             new = _first_deliveries(batch, F.count(F.lit(1))).persist()
-            value = F.struct(*(F.col(c) for c in ("arrived_at", "UserID", "ItemID", "Rating", "Timestamp")))
-            known = events.read(spark, events.buckets_of(new)).select("event_id", value.alias("known"))
+            known = events.read(spark, events.buckets_of(new)).select("event_id", F.struct(*_DELIVERY).alias("known"))
             recorded = [publish_version(new.join(known, "event_id", "left"), changes_root, batch_id)]
             new.unpersist()
-        changes = spark.read.parquet(recorded[0])
+        changes = spark.read.schema(_CHANGE_SCHEMA).parquet(recorded[0])
         rows = changes.select(*_EVENT_SCHEMA.names)
         events.rewrite(
             spark, batch_id, events.buckets_of(rows), lambda old: _first_deliveries(old.unionByName(rows), F.sum("n_deliveries"))
@@ -165,7 +167,7 @@ def _update_current(spark: SparkSession, batch_id: int, changes: DataFrame, even
     by.  The ratings of the users and items of such events are worked out again
     from the event table.
     """
-    earlier = F.struct("arrived_at", "UserID", "ItemID", "Rating", "Timestamp") < F.col("known")
+    earlier = F.struct(*_DELIVERY) < F.col("known")
     winners = _winners(changes.filter(F.col("known").isNull()))
     rejudged = changes.filter(earlier)
     keys = None
@@ -175,6 +177,7 @@ def _update_current(spark: SparkSession, batch_id: int, changes: DataFrame, even
         ).distinct()
         theirs = (F.col("UserID") == F.col("user_id")) & (F.col("ItemID") == F.col("item_id"))
         winners = _latest(winners.unionByName(_winners(events.read(spark).join(keys, theirs, "left_semi"))))
+    winners = winners.persist()
     touched = winners.select("user_id") if keys is None else winners.select("user_id").unionByName(keys.select("user_id"))
 
     def merge(old: DataFrame) -> DataFrame:
@@ -182,6 +185,7 @@ def _update_current(spark: SparkSession, batch_id: int, changes: DataFrame, even
         return _latest(kept.unionByName(winners))
 
     current.rewrite(spark, batch_id, current.buckets_of(touched), merge)
+    winners.unpersist()
 
 
 def _read_table(spark: SparkSession, state_root: str, table: str, schema) -> DataFrame:
@@ -202,7 +206,7 @@ def start_ingest(
     max_files_per_trigger: int = None,
     available_now: bool = True,
     events_per_bucket: int = 1 << 20,
-    user_buckets: int = 64,
+    user_buckets: int = 32,
 ) -> StreamingQuery:
     """Stream the feed into a table of events and a table of current ratings.
 
