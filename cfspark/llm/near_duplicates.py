@@ -12,8 +12,10 @@ similarity with less variance than two independent minima.
 3. Each bucket's smallest member is compared with the others on their full
    sets.  Most copies are joined here, by one comparison each.
 4. Members of a bucket that are still apart are compared by their signatures
-   inside the bucket (in blocks, if it is large); pairs whose estimate is
-   within 4.5 standard deviations of the threshold are confirmed on full sets.
+   inside the bucket (in blocks, if it is large).  Pairs whose estimate is
+   within 4.5 standard deviations of the threshold form families.  A family's
+   full sets are sent once to the task that confirms its pairs, so the data sent
+   grows with the documents and not with the pairs.
 5. Links are joined into components.
 """
 
@@ -42,6 +44,9 @@ MAX_MISSED = 1e-5
 SIGNS = 4
 #: Members of a bucket compared with each other in one task.
 BLOCK_MEMBERS = 4096
+#: Members and bytes of full sets in one block of a family; a task holds two blocks.
+FAMILY_MEMBERS = 1024
+FAMILY_BYTES = 32 << 20
 
 _SKETCH_SCHEMA = (
     "doc_id long, n_shingles long, set_high long, set_low long, signs binary, bands array<long>"
@@ -193,6 +198,85 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, link_percent: int) -> DataFra
     return joined.mapInArrow(lambda batches: _confirm_batches(batches, link_percent), "a long, b long")
 
 
+def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct shingle hashes, as bytes."""
+    for batch in batches:
+        for texts in text_chunks(batch.column(1)):
+            hashes, bounds = shingle_hashes(split_words(texts, fold_case=True), SHINGLE_WORDS)
+            first = _distinct_sets(hashes, bounds)
+            sets = [hashes[a:b][first[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            ids = batch.column(0).slice(texts.first, len(texts))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sets, type=pa.binary())], names=["doc_id", "shingles"])
+
+
+def _confirm_family(pairs: pa.Table, members: pa.Table, link_percent: int) -> pa.Table:
+    """Links among the pairs (a, b) that are needed to connect all members that links connect."""
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in members.column("shingles").to_pylist()]
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    shingles: dict[int, list[np.ndarray]] = {}
+    for i, part in zip(members.column("doc_id").to_pylist(), np.split(codes, np.cumsum([len(s) for s in sets])[:-1])):
+        shingles.setdefault(i, []).append(part)
+    group = {i: i for i in shingles}
+
+    def first_of(i: int) -> int:
+        while group[i] != i:
+            group[i] = group[group[i]]
+            i = group[i]
+        return i
+
+    marked, links = np.zeros(len(values), dtype=bool), []
+    a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
+    order = np.argsort(a, kind="stable")
+    a, b = a[order], b[order]
+    for own, partners in zip(np.unique(a).tolist(), np.split(b, np.flatnonzero(np.diff(a)) + 1)):
+        for own_set in shingles[own]:
+            marked[own_set] = True
+            for partner in partners.tolist():
+                if first_of(own) == first_of(partner):
+                    continue
+                for other in shingles[partner]:
+                    shared = np.count_nonzero(marked[other])
+                    if 100 * shared >= link_percent * (len(own_set) + len(other) - shared):
+                        links.append((own, partner))
+                        group[first_of(own)] = first_of(partner)
+                        break
+            marked[own_set] = False
+    found = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _confirmed_by_family(pairs: DataFrame, texts: DataFrame, link_percent: int) -> DataFrame:
+    """Links that connect the same documents as all links among ``pairs`` do.
+
+    Pairs that hang together form a family.  A large one is cut into blocks,
+    and every two blocks with pairs between them are confirmed in one task.
+    """
+    pairs = stored(pairs, "close-pairs")
+    families = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id long, shingles binary"), "full-sets")
+    members = ids.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
+    bytes_held = F.sum(F.octet_length("shingles"))
+    sizes = sets.join(members, "doc_id").groupBy("family").agg(
+        F.ceil(F.greatest(F.count("*") / FAMILY_MEMBERS, bytes_held / FAMILY_BYTES)).alias("blocks")
+    )
+    block = lambda column: F.pmod(F.xxhash64(column), F.col("blocks"))
+    place = ["family", "left_block", "right_block"]
+    placed = (
+        pairs.join(members.withColumnRenamed("doc_id", "a"), "a")
+        .join(sizes, "family")
+        .select("a", "b", "family", F.least(block("a"), block("b")).alias(place[1]), F.greatest(block("a"), block("b")).alias(place[2]))
+    )
+    placed = stored(placed, "placed-pairs")
+    there = [F.col(name).alias(f"set_{name}") for name in place]
+    needed = placed.select(*there, F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
+    return (
+        placed.groupBy(*place)
+        .cogroup(needed.groupBy(*(f"set_{name}" for name in place)))
+        .applyInArrow(lambda pairs, members: _confirm_family(pairs, members, link_percent), "a long, b long")
+    )
+
+
 def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
     """Find groups of documents that near-duplicate links connect.
 
@@ -246,7 +330,7 @@ def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
     apart = open_members.groupBy("bucket", "left_block", "right_block").applyInArrow(
         lambda group: _close_pairs(group, link_percent), "a long, b long"
     )
-    all_links = links.unionByName(_confirmed(apart, candidates, link_percent))
+    all_links = links.unionByName(_confirmed_by_family(apart, candidates, link_percent))
     components = connected_components(all_links)
 
     groups = classes.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(

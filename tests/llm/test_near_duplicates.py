@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+from cfspark.llm import near_duplicates
 from cfspark.llm.near_duplicates import drop_near_duplicates, duplicate_groups, near_duplicate_groups
 from cfspark.llm.storage import read_documents
 
@@ -79,3 +80,25 @@ def test_extra_columns_null_ids_and_empty_tables(spark):
     assert kept.columns == docs.columns
     assert [r.doc_id for r in kept.collect()] == [4]
     assert duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_close_copies_below_the_threshold_are_sent_once_each(spark, monkeypatch):
+    draw, sent = random.Random(4), []
+    form = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(150):
+        text = list(form)
+        for at in draw.sample(range(400), 8 if i % 10 else 3):
+            text[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(text)))
+    whole = near_duplicates.stored
+
+    def noted(df, purpose):
+        result = whole(df, purpose)
+        sent.extend([result.count()] * (purpose == "full-sets"))
+        return result
+
+    monkeypatch.setattr(near_duplicates, "stored", noted)
+    monkeypatch.setattr(near_duplicates, "FAMILY_MEMBERS", 40)
+    assert found(duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
+    assert 0 < sent[0] <= len(rows)
