@@ -15,9 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 
 DIMENSIONS = 32
-BATCH = 8192
+BATCH = 2048
 NOISE = 64
-STEP_SIZE = 0.05
+STEP_SIZE = 0.1
 
 
 @dataclass
@@ -67,7 +67,7 @@ class Bilinear:
         return np.einsum("ij,ij->i", predicted, self.target[word]) + self.bias[word] - constants[before, last]
 
 
-def _summed(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+def summed_rows(rows: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows that belong to each of ``size`` places."""
     flat = (at[:, None] * rows.shape[1] + np.arange(rows.shape[1])).ravel()
     return np.bincount(flat, weights=rows.ravel(), minlength=size * rows.shape[1]).reshape(size, -1)
@@ -99,8 +99,8 @@ class Trainer:
         false = 1 / (1 + np.exp(-np.clip(false, -30, 30)))
         on_predicted = real[:, None] * model.target[word] + false @ model.target[noise]
         gradients = [
-            _summed(on_predicted * model.position[0], before, n) + _summed(on_predicted * model.position[1], last, n),
-            _summed(real[:, None] * predicted, word, n) + _summed(false.T @ predicted, noise, n),
+            summed_rows(on_predicted * model.position[0], before, n) + summed_rows(on_predicted * model.position[1], last, n),
+            summed_rows(real[:, None] * predicted, word, n) + summed_rows(false.T @ predicted, noise, n),
             np.stack([(on_predicted * first).sum(axis=0), (on_predicted * second).sum(axis=0)]),
             np.bincount(word, real, n) + np.bincount(noise, false.sum(axis=0), n),
         ]

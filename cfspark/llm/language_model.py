@@ -1,11 +1,16 @@
 """Scoring texts by a language model learned from the corpus itself.
 
-Every word of the training documents is counted.  The most frequent words, the
-end of a text and all other words together are the classes of a log-bilinear
-model (:mod:`cfspark.llm.bilinear`).  Each partition trains on its own texts
-from the common parameters, and the results are averaged by their number of
-tokens.  A word outside the vocabulary has the probability of its class times
-its smoothed share in it, so whole texts have normalised probabilities.
+Every word of the training documents is counted, and every word that occurs
+``MIN_COUNT`` times or more belongs to the vocabulary, which so grows with the
+corpus.  A word's probability has two levels: that of its class after the two
+words before it, by a log-bilinear model (:mod:`cfspark.llm.bilinear`), times
+its share in the class.  The most frequent words are classes of their own, the
+others are grouped by the words that they stand next to, the end of a text is a
+class, and so are all words outside the vocabulary, seen or not.  Both levels
+add up to one, so whole texts have normalised probabilities.
+
+Each partition trains on its own texts from the common parameters, and the
+results are averaged by their number of tokens.
 
 Counts of the most frequent words are sent to every task; the others, a few
 percent of all tokens, are joined by word.
@@ -22,12 +27,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cfspark.llm.bilinear import Bilinear, Trainer
+from cfspark.llm.bilinear import Bilinear, Trainer, summed_rows
 from cfspark.llm.storage import read_documents, stored, texts_of
 from cfspark.llm.word_hash import Texts, WordIndex, split_words, text_chunks
 
-#: Words that are classes of their own.
-VOCABULARY = 510
+#: Occurrences that make a word part of the vocabulary.
+MIN_COUNT = 5
+#: The most frequent words, which are classes of their own.
+OWN_CLASSES = 254
+#: Classes of the other words of the vocabulary.
+GROUPS = 256
+#: Neighbouring words are told apart by this many hash values when words are grouped.
+NEIGHBOURS = 32
+#: The most frequent of the grouped words, which settle the centres of the groups.
+CENTRE_WORDS = 1 << 14
 #: Words whose counts every task holds (4 MB).
 SHARED_WORDS = 1 << 18
 #: Training documents are dealt into this many rounds, with an average after each.
@@ -51,36 +64,126 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
+def _frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``SHARED_WORDS`` of the most frequent words with their counts, most frequent first."""
+    words = counts.where(F.col("word") != END).withColumn("level", F.floor(8 * F.log2("n")))
+    room, least = SHARED_WORDS, None
+    for level, size in sorted(words.groupBy("level").count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            break
+        least = level
+    top = words.where(F.col("level") >= F.lit(least)).toArrow()
+    hashes, n = top.column("word").to_numpy().astype(np.int64).view(np.uint64), top.column("n").to_numpy().astype(np.int64)
+    order = np.lexsort((hashes, -n))
+    return hashes[order], n[order]
+
+
+def _index(words: np.ndarray) -> WordIndex:
+    index = WordIndex(max(len(words), 1))
+    index.add(words, np.arange(len(words), dtype=np.int32))
+    return index
+
+
+def _directions(places: list[list[int]], counts: list[list[int]]) -> np.ndarray:
+    """Unit vectors of the square roots of each word's neighbour counts."""
+    out = np.zeros((len(places), NEIGHBOURS), dtype=np.float32)
+    for row, at, n in zip(out, places, counts):
+        row[at] = np.sqrt(n)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def _centres(words: np.ndarray, steps: int = 10) -> np.ndarray:
+    """Centres of groups of similar rows; starts from the first rows."""
+    centres = words[:GROUPS].copy()
+    for _ in range(steps):
+        sums = summed_rows(words, (words @ centres.T).argmax(axis=1), len(centres))
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(lengths > 0, sums / np.maximum(lengths, 1e-9), centres).astype(np.float32)
+    return centres
+
+
+def word_groups(texts: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Group words by the two words on each side of them in all texts; returns each word's group."""
+    spark = texts.sparkSession
+    if not len(words):
+        return np.zeros(0, dtype=np.int64)
+    shared = spark.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, found = _index(shared.value), np.zeros(len(shared.value) * NEIGHBOURS, dtype=np.int32)
+        for batch in batches:
+            for chunk in text_chunks(batch.column(1)):
+                split = split_words(chunk, fold_case=True)
+                places = index.find(split.hashes).astype(np.int64) * NEIGHBOURS
+                kinds = (split.hashes >> np.uint64(40)).astype(np.int64) % NEIGHBOURS
+                text = np.repeat(np.arange(len(chunk)), np.diff(split.bounds))
+                for gap in (1, 2):
+                    together = text[gap:] == text[:-gap]
+                    for own, other in ((places[gap:], kinds[:-gap]), (places[:-gap], kinds[gap:])):
+                        known = together & (own >= 0)
+                        np.add.at(found, own[known] + other[known], 1)
+        cells = np.flatnonzero(found)
+        for at in range(0, len(cells), 1 << 16):
+            part = cells[at : at + (1 << 16)]
+            columns = [pa.array((part // NEIGHBOURS).astype(np.int32)), pa.array((part % NEIGHBOURS).astype(np.int32)), pa.array(found[part])]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "kind", "n"])
+
+    cells = texts.mapInArrow(count, "place int, kind int, n int").groupBy("place", "kind").agg(F.sum("n").alias("n"))
+    rows = cells.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("kind", "n"))).alias("cells"))
+    rows = stored(rows.select("place", "cells.kind", "cells.n"), "word-neighbours")
+    frequent = rows.where(F.col("place") < CENTRE_WORDS).toArrow().sort_by("place")
+    centres = _centres(_directions(frequent.column("kind").to_pylist(), frequent.column("n").to_pylist()))
+    groups = np.zeros(len(words), dtype=np.int64)
+    if not len(centres):
+        return groups
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = (_directions(batch.column(1).to_pylist(), batch.column(2).to_pylist()) @ centres.T).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nearest.astype(np.int32))], names=["place", "nearest"])
+
+    found = rows.mapInArrow(assign, "place int, nearest int").toArrow()
+    groups[found.column("place").to_numpy()] = found.column("nearest").to_numpy()
+    return groups
+
+
 @dataclass
 class Vocabulary:
-    """Shared counts, and the class of each shared word.
+    """Counts of the words that every task holds, most frequent first, and their classes.
 
-    Classes are the most frequent words by rank, then the end of a text, then
-    all other words.
+    ``groups`` has a group for each word from ``OWN_CLASSES`` on that occurs
+    ``MIN_COUNT`` times; ``total`` and ``distinct`` count all tokens.  Classes
+    are the most frequent words, the groups, the end of a text and all others.
     """
 
     words: np.ndarray
     counts: np.ndarray
+    groups: np.ndarray
+    end_count: int
     total: int
     distinct: int
 
     def __post_init__(self) -> None:
-        known = self.words != END
-        ends = int(self.counts[~known].sum())
-        self.words, self.counts = self.words[known], self.counts[known]
-        self.n_own = min(VOCABULARY, len(self.words))
-        self.end, self.other = self.n_own, self.n_own + 1
-        own = self.counts[: self.n_own]
-        self.end_count = ends
-        self.other_total = self.total - ends - int(own.sum())
-        self.other_distinct = self.distinct - (ends > 0) - self.n_own
-        shares = np.concatenate((own, [ends, self.other_total])) + SMOOTHING
+        own = min(OWN_CLASSES, int((self.counts >= MIN_COUNT).sum()))
+        used, groups = np.unique(self.groups, return_inverse=True)
+        self.classes = np.concatenate((np.arange(own), own + groups)).astype(np.int64)
+        self.end = own + len(used)
+        self.other = self.end + 1
+        grouped = self.counts[: len(self.classes)]
+        self.class_totals = np.bincount(self.classes, weights=grouped, minlength=self.end)
+        self.other_total = self.total - self.end_count - int(grouped.sum())
+        self.other_distinct = self.distinct - (self.end_count > 0) - len(self.classes)
+        shares = np.concatenate((self.class_totals, [self.end_count, self.other_total])) + SMOOTHING
         self.shares = shares / shares.sum()
+        self.classes = np.append(self.classes, np.full(len(self.words) - len(self.classes), self.other))
+        rare = self.classes == self.other
+        totals = np.append(self.class_totals, [1, 1])[self.classes]
+        #: Log10 of each word's share in its class.
+        self.inside = np.log10(np.where(rare, (self.counts + SMOOTHING) / self.other_denominator, self.counts / totals))
 
     def index(self) -> WordIndex:
-        index = WordIndex(max(len(self.words), 1))
-        index.add(self.words, np.arange(len(self.words), dtype=np.int32))
-        return index
+        return _index(self.words)
 
     @property
     def denominator(self) -> float:
@@ -92,7 +195,7 @@ class Vocabulary:
 
     def triples(self, places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Classes of the two predecessors and of each token, and the bounds of each text's tokens."""
-        classes = np.where((places >= 0) & (places < self.n_own), places, self.other)
+        classes = np.append(self.classes, self.other)[places]  # Place -1, a word that is not held, is the last.
         word = np.insert(classes, bounds[1:], self.end).astype(np.int64)
         token_bounds = bounds + np.arange(len(bounds))
         last = np.concatenate(([self.end], word[:-1]))
@@ -163,7 +266,7 @@ def _score_chunk(texts: Texts, vocabulary: Vocabulary, index: WordIndex, model:
     known = places >= 0
     counts = np.where(known, vocabulary.counts[places] if len(vocabulary.counts) else 0, 0) + SMOOTHING
     base = np.where(known, np.log10(counts / vocabulary.denominator), 0)
-    inside = np.where(known & (places >= vocabulary.n_own), np.log10(counts / vocabulary.other_denominator), 0)
+    inside = np.append(vocabulary.inside, 0)[places]
     model_score = _totals(model.log_probability(before, last, word, constants), token_bounds) / np.log(10)
     end = np.log10((vocabulary.end_count + SMOOTHING) / vocabulary.denominator)
     n_known = _totals(known, words.bounds).astype(np.int64) + (vocabulary.end_count > 0)
@@ -198,10 +301,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         training.mapInArrow(_count_batches, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts"
     )
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toArrow()
-    vocabulary = Vocabulary(
-        top.column("word").to_numpy().astype(np.int64).view(np.uint64), top.column("n").to_numpy().astype(np.int64), total, distinct
-    )
+    ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    words, n = _frequent_words(counts)
+    groups = word_groups(training, words[: int((n >= MIN_COUNT).sum())][OWN_CLASSES:])
+    vocabulary = Vocabulary(words, n, groups, ends, total, distinct)
     model = train_model(training, vocabulary)
     shared = spark.sparkContext.broadcast((vocabulary, model, model.log_constants()))
 

@@ -14,6 +14,7 @@ import pytest
 
 from cfspark.llm import (
     benchmark_leaks,
+    bilinear,
     language_model,
     licenses,
     personal_data,
@@ -165,7 +166,24 @@ def test_base_scores_and_a_better_model_on_held_out_texts(spark, mid_dir):
         assert row.n_known == sum(counts[w] > 0 for w in tokens[i])
         assert math.isclose(row.base_score, base, rel_tol=1e-6)
     held_out = [r for r in found.values() if r.held_out]
-    assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+    gain = sum(r.score - r.base_score for r in held_out) / sum(r.n_tokens for r in held_out)
+    assert gain > 0.06
+
+
+def test_word_probabilities_sum_to_one():
+    counts = np.sort(np.random.default_rng(1).geometric(0.02, 900))[::-1]
+    model_words = int((counts >= language_model.MIN_COUNT).sum()) - language_model.OWN_CLASSES
+    total, distinct = int(counts.sum()) + 40 + 25, len(counts) + 1 + 20  # 20 more words occur 25 times, held by no task.
+    words = language_model.Vocabulary(np.arange(1, 901), counts, np.arange(model_words) % 7, 40, total, distinct)
+    model = bilinear.Bilinear.start(words.shares)
+    classes = np.arange(len(words.shares))
+    for before, last in ((0, 1), (words.end, words.other), (260, 3)):
+        context = np.full(len(classes), before), np.full(len(classes), last)
+        by_class = np.exp(model.log_probability(*context, classes, model.log_constants()))
+        held = (by_class[words.classes] * 10**words.inside).sum() + by_class[words.end]
+        # Words that no task holds, and the share of unseen ones.
+        others = by_class[words.other] * (25 + language_model.SMOOTHING * (20 + 1)) / words.other_denominator
+        assert math.isclose(held + others, 1, rel_tol=1e-4)
 
 
 def test_licences(spark, odd, mid_dir):
