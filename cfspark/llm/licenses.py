@@ -1,15 +1,15 @@
 """Licence notices in texts, by their similarity to templates.
 
-Lines, paragraphs and whole texts are reduced to sets of word pairs (lower
-case, letters and digits only) and compared with each template by the Dice
-coefficient, 2 * shared / (size + template size).  A coefficient of at least t
-needs sizes within a factor of (2 - t) / t of each other, so most templates are
-ruled out by size alone, and most parts of a text by the number of pairs that
-any template has.
+Texts are reduced to word pairs (lower case, letters and digits only).  Windows
+of every length are compared with each template by the Dice coefficient of the
+sets of pairs, 2 * shared / (size + template size).  A coefficient of at least t
+needs sizes within a factor of (2 - t) / t of each other, so a window ends there
+at the latest, and one that shares too few pairs is never looked at.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +51,15 @@ TEMPLATES = [
         Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
         option) any later version.""",
     ),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    (
+        "GPL-2.0",
+        """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
+        Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+        option) any later version.""",
+    ),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     (
@@ -75,12 +84,24 @@ TEMPLATES = [
 _GAPS = np.array([chr(b).isascii() and not chr(b).isalnum() for b in range(256)])
 
 
-def _pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of word pairs, where each pair begins, and the bounds of each text's pairs."""
+def _pairs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of word pairs, where each pair begins and ends, and the bounds of each text's pairs."""
     words = split_words(texts, fold_case=True, gaps=_GAPS)
     hashes, bounds = shingle_hashes(words, 2)
     at = np.arange(len(hashes)) + np.repeat(words.bounds[:-1] - bounds[:-1], np.diff(bounds))
-    return hashes, words.starts[at], bounds
+    return hashes, words.starts[at], words.ends[np.minimum(at + 1, len(words.ends) - 1)], bounds
+
+
+def _pair_hashes(texts: list[str]) -> list[np.ndarray]:
+    hashes, _, _, bounds = _pairs(next(text_chunks(pa.array(texts), 1 << 40)))
+    return [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
+def _versions(name: str, text: str) -> list[str]:
+    """The word pairs of a template that end in its licence's version, if its name ends in one."""
+    version = re.search(r"-([0-9]+)\.[0-9]+$", name)
+    words = re.findall("[a-z0-9]+", text.lower())
+    return [f"{a} {b}" for a, b in zip(words, words[1:]) if version and b == version[1]]
 
 
 class LicenceTemplates:
@@ -88,32 +109,40 @@ class LicenceTemplates:
 
     def __init__(self, templates: list[tuple[str, str]], min_dice: float = MIN_DICE):
         self.names = [name for name, _ in templates]
-        hashes, _, bounds = _pairs(next(text_chunks(pa.array([text for _, text in templates]), 1 << 40)))
-        self.sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-        self.sizes = np.array([len(s) for s in self.sets])
-        self.all = np.unique(hashes)
-        self.min_dice, self.reach = min_dice, (2 - min_dice) / min_dice
+        pairs = _pair_hashes([text for _, text in templates])
+        self.all = np.unique(np.concatenate(pairs))
+        self.has = np.stack([np.isin(self.all, p) for p in pairs])
+        self.sizes = self.has.sum(axis=1)
+        self.versions = [np.concatenate([np.zeros(0, np.uint64), *_pair_hashes(_versions(*t))]) if _versions(*t) else None for t in templates]
+        self.min_dice, reach = min_dice, (2 - min_dice) / min_dice
+        self.longest = np.ceil([len(p) * reach for p in pairs]).astype(np.int64)
+        self.least = np.ceil(self.sizes / reach - 1e-9).astype(np.int64)
+
+    def _best_end(self, window: np.ndarray, k: int) -> tuple[float, int]:
+        """Highest coefficient of the windows that begin where ``window`` does, and the last pair of that one."""
+        first = np.zeros(len(window), dtype=bool)
+        first[np.unique(window, return_index=True)[1]] = True
+        shared = np.cumsum(first & np.isin(window, self.all[self.has[k]]))
+        dice = 2 * shared / (np.cumsum(first) + self.sizes[k])
+        if self.versions[k] is not None:
+            dice[np.cumsum(np.isin(window, self.versions[k])) == 0] = 0
+        return float(dice.max()), int(dice.argmax())
 
     def scan(self, texts: Texts) -> Iterator[tuple[int, int, float, int, int]]:
-        """Yield (text, template, dice, start, end) for parts that reach the least coefficient."""
-        hashes, starts, bounds = _pairs(texts)
-        known = self.all[np.minimum(np.searchsorted(self.all, hashes), len(self.all) - 1)] == hashes
-        sums = np.concatenate(([0], np.cumsum(known)))
-        newline = texts.data == ord("\n")
-        lines = np.union1d(texts.bounds, np.flatnonzero(newline) + 1)
-        paragraphs = np.union1d(texts.bounds, np.flatnonzero(newline[1:] & newline[:-1]) + 2)
-        for cuts in (lines, paragraphs, texts.bounds):
-            places = np.searchsorted(starts, cuts)
-            shared = np.diff(sums[places])
-            for i in np.flatnonzero(2 * shared >= self.min_dice * self.sizes.min()):
-                pairs = np.unique(hashes[places[i] : places[i + 1]])
-                near = np.flatnonzero((self.sizes <= len(pairs) * self.reach) & (len(pairs) <= self.sizes * self.reach))
-                for k in near:
-                    common = len(np.intersect1d(pairs, self.sets[k], assume_unique=True))
-                    dice = 2 * common / (len(pairs) + self.sizes[k])
-                    if dice >= self.min_dice:
-                        text = int(np.searchsorted(texts.bounds, cuts[i], side="right")) - 1
-                        yield text, int(k), float(dice), int(cuts[i] - texts.bounds[text]), int(cuts[i + 1] - texts.bounds[text])
+        """Yield (text, template, dice, start, end) for windows that reach the least coefficient."""
+        hashes, starts, ends, bounds = _pairs(texts)
+        found = np.minimum(np.searchsorted(self.all, hashes), len(self.all) - 1)
+        hits = np.flatnonzero(self.all[found] == hashes)
+        for k in range(len(self.names)):
+            own = hits[self.has[k, found[hits]]]
+            text = np.searchsorted(bounds, own, side="right") - 1
+            stop = np.minimum(own + self.longest[k], bounds[text + 1])
+            shared = np.searchsorted(own, stop) - np.arange(len(own))
+            for i in np.flatnonzero(shared >= self.least[k]).tolist():
+                dice, last = self._best_end(hashes[own[i] : stop[i]], k)
+                if dice >= self.min_dice:
+                    offset = texts.bounds[text[i]]
+                    yield int(text[i]), k, dice, int(starts[own[i]] - offset), int(ends[own[i] + last] - offset)
 
 
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
@@ -121,9 +150,10 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
 
     Returns ``doc_id``, ``licence``, ``dice`` and the part's ``start_byte`` and
     ``end_byte`` in the text's UTF-8 bytes: one row for each document and
-    licence, of the part that is most similar.  Notices are found where they
-    fill a line, a paragraph or the text.  Null and empty texts have none; ids
-    may be null or repeat; other columns are ignored.
+    licence, of the part that is most similar.  Notices are found wherever they
+    stand in a text; where a licence's name ends in a version, the part must
+    name that version.  Null and empty texts have none; ids may be null or
+    repeat; other columns are ignored; an empty table gives no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -193,6 +193,34 @@ def test_licences(spark, odd, mid_dir):
     assert licenses.find_licences(odd).count() == 0
 
 
+def test_licences_inside_other_words_equal_a_search_of_all_windows(spark):
+    # Made-up sentences around the wording of real notices.
+    notices = {
+        "This project is released under the MIT License, see the LICENSE file.": {"MIT"},
+        "All of it is licensed under CC BY 4.0. Enjoy": {"CC-BY-4.0"},
+        "Photos: licensed under CC BY-NC 4.0, by us": {"CC-BY-NC-4.0"},
+        "Note: this work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "the the license under the license of the general public of version 3": set(),
+        "/* " + licenses.TEMPLATES[1][1].replace("\n", "\n * ") + " */ int main() {}": {"Apache-2.0"},
+    }
+    pairs = lambda words: {*zip(words, words[1:])}
+    split = lambda text: re.findall("[a-z0-9]+", text.lower())
+    rows = licenses.find_licences(spark.createDataFrame(enumerate(notices), "doc_id long, text string")).collect()
+    for i, (text, names) in enumerate(notices.items()):
+        found = {r.licence: r for r in rows if r.doc_id == i}
+        assert {*found} == names
+        words = split(text)
+        for name, row in found.items():
+            best = 0
+            for template in (pairs(split(t)) for n, t in licenses.TEMPLATES if n == name):
+                for a in range(len(words)):
+                    for b in range(a + 2, len(words) + 1):
+                        window = pairs(words[a:b])
+                        best = max(best, 2 * len(window & template) / (len(window) + len(template)))
+            assert math.isclose(row.dice, best)
+            assert split(text.encode()[row.start_byte : row.end_byte].decode())
+
+
 def test_benchmark_items_with_few_edits_are_found(spark, mid_dir):
     draw, benchmark = random.Random(1), read_table(spark, mid_dir, "benchmark")
     rows = []
