@@ -12,10 +12,10 @@ similarity with less variance than two independent minima.
 3. Each bucket's smallest member is compared with the others on their full
    sets.  Most copies are joined here, by one comparison each.
 4. Members of a bucket that are still apart are compared by their signatures
-   inside the bucket (in blocks, if it is large).  Pairs whose estimate is
-   within 4.5 standard deviations of the threshold form families.  A family's
-   full sets are sent once to the task that confirms its pairs, so the data sent
-   grows with the documents and not with the pairs.
+   inside the bucket (in blocks, if it is large); pairs whose estimate is
+   within 4.5 standard deviations of the threshold are confirmed there on full
+   sets.  A set is sent once per bucket, so the data sent grows with the documents
+   and not with the pairs, and only links that connect something new are returned.
 5. Links are joined into components.
 """
 
@@ -44,9 +44,8 @@ MAX_MISSED = 1e-5
 SIGNS = 4
 #: Members of a bucket compared with each other in one task.
 BLOCK_MEMBERS = 4096
-#: Members and bytes of full sets in one block of a family; a task holds two blocks.
-FAMILY_MEMBERS = 1024
-FAMILY_BYTES = 32 << 20
+#: Bytes of full sets in one block.
+BLOCK_BYTES = 32 << 20
 
 _SKETCH_SCHEMA = (
     "doc_id long, n_shingles long, set_high long, set_low long, signs binary, bands array<long>"
@@ -138,8 +137,39 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             )
 
 
-def _close_pairs(group: pa.Table, link_percent: int) -> pa.Table:
-    """Pairs of one bucket (or of two of its blocks) that may be similar enough.
+class _Groups:
+    """Members of a block that links connect, given their labels and full sets."""
+
+    def __init__(self, labels: np.ndarray, sets: list[bytes], link_percent: int):
+        self.labels, self.link_percent = labels.tolist(), link_percent
+        self.parent = {label: label for label in self.labels}
+        hashes = [np.frombuffer(s, dtype=np.uint64) for s in sets]
+        values, codes = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.codes = np.split(codes, np.cumsum([len(h) for h in hashes])[:-1])
+        self.marked = np.zeros(len(values), dtype=bool)
+
+    def first_of(self, member: int) -> int:
+        label, parent = self.labels[member], self.parent
+        while parent[label] != label:
+            parent[label] = parent[parent[label]]
+            label = parent[label]
+        return label
+
+    def link(self, one: int, others: list[int]) -> Iterator[int]:
+        """Link a member to the others that are similar enough and not yet connected to it."""
+        own = self.codes[one]
+        self.marked[own] = True
+        for other in others:
+            if self.first_of(one) != self.first_of(other):
+                shared = np.count_nonzero(self.marked[self.codes[other]])
+                if 100 * shared >= self.link_percent * (len(own) + len(self.codes[other]) - shared):
+                    self.parent[self.first_of(one)] = self.first_of(other)
+                    yield other
+        self.marked[own] = False
+
+
+def _bucket_links(group: pa.Table, link_percent: int) -> pa.Table:
+    """Links inside one bucket (or between two of its blocks) that connect what was apart.
 
     Skips pairs that are already connected, whose sizes rule a link out, or
     that meet in an earlier band too, where they are found as well.
@@ -153,7 +183,7 @@ def _close_pairs(group: pa.Table, link_percent: int) -> pa.Table:
     bands = group.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     band = np.flatnonzero(bands[0] == group.column("bucket")[0].as_py())[0]
     other = np.unpackbits(packed[right], axis=1).astype(np.float32) * 2 - 1
-    found_a, found_b = [], []
+    groups, links = None, []
     for at in range(0, len(left), 512):
         rows = left[at : at + 512]
         estimate = (np.unpackbits(packed[rows], axis=1).astype(np.float32) * 2 - 1) @ other.T / other.shape[1]
@@ -164,9 +194,13 @@ def _close_pairs(group: pa.Table, link_percent: int) -> pa.Table:
             keep &= ids[a] < ids[b]
         a, b = a[keep], b[keep]
         keep = (bands[a] == bands[b]).argmax(axis=1) == band
-        found_a.append(ids[a[keep]])
-        found_b.append(ids[b[keep]])
-    return pa.table({"a": np.concatenate(found_a), "b": np.concatenate(found_b)})
+        a, b = a[keep], b[keep]
+        if len(a) and groups is None:
+            groups = _Groups(labels, group.column("shingles").to_pylist(), link_percent)
+        for one, others in zip(np.unique(a).tolist(), np.split(b, np.flatnonzero(np.diff(a)) + 1)):
+            links += [(ids[one], ids[other]) for other in groups.link(one, others.tolist())]
+    found = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
 def _confirm_batches(batches: Iterator[pa.RecordBatch], link_percent: int) -> Iterator[pa.RecordBatch]:
@@ -209,74 +243,6 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets, type=pa.binary())], names=["doc_id", "shingles"])
 
 
-def _confirm_family(pairs: pa.Table, members: pa.Table, link_percent: int) -> pa.Table:
-    """Links among the pairs (a, b) that are needed to connect all members that links connect."""
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in members.column("shingles").to_pylist()]
-    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    shingles: dict[int, list[np.ndarray]] = {}
-    for i, part in zip(members.column("doc_id").to_pylist(), np.split(codes, np.cumsum([len(s) for s in sets])[:-1])):
-        shingles.setdefault(i, []).append(part)
-    group = {i: i for i in shingles}
-
-    def first_of(i: int) -> int:
-        while group[i] != i:
-            group[i] = group[group[i]]
-            i = group[i]
-        return i
-
-    marked, links = np.zeros(len(values), dtype=bool), []
-    a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
-    order = np.argsort(a, kind="stable")
-    a, b = a[order], b[order]
-    for own, partners in zip(np.unique(a).tolist(), np.split(b, np.flatnonzero(np.diff(a)) + 1)):
-        for own_set in shingles[own]:
-            marked[own_set] = True
-            for partner in partners.tolist():
-                if first_of(own) == first_of(partner):
-                    continue
-                for other in shingles[partner]:
-                    shared = np.count_nonzero(marked[other])
-                    if 100 * shared >= link_percent * (len(own_set) + len(other) - shared):
-                        links.append((own, partner))
-                        group[first_of(own)] = first_of(partner)
-                        break
-            marked[own_set] = False
-    found = np.array(links, dtype=np.int64).reshape(-1, 2)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
-
-def _confirmed_by_family(pairs: DataFrame, texts: DataFrame, link_percent: int) -> DataFrame:
-    """Links that connect the same documents as all links among ``pairs`` do.
-
-    Pairs that hang together form a family.  A large one is cut into blocks,
-    and every two blocks with pairs between them are confirmed in one task.
-    """
-    pairs = stored(pairs, "close-pairs")
-    families = connected_components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id long, shingles binary"), "full-sets")
-    members = ids.join(families, "doc_id", "left").withColumn("family", F.coalesce("family", "doc_id"))
-    bytes_held = F.sum(F.octet_length("shingles"))
-    sizes = sets.join(members, "doc_id").groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / FAMILY_MEMBERS, bytes_held / FAMILY_BYTES)).alias("blocks")
-    )
-    block = lambda column: F.pmod(F.xxhash64(column), F.col("blocks"))
-    place = ["family", "left_block", "right_block"]
-    placed = (
-        pairs.join(members.withColumnRenamed("doc_id", "a"), "a")
-        .join(sizes, "family")
-        .select("a", "b", "family", F.least(block("a"), block("b")).alias(place[1]), F.greatest(block("a"), block("b")).alias(place[2]))
-    )
-    placed = stored(placed, "placed-pairs")
-    there = [F.col(name).alias(f"set_{name}") for name in place]
-    needed = placed.select(*there, F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id")
-    return (
-        placed.groupBy(*place)
-        .cogroup(needed.groupBy(*(f"set_{name}" for name in place)))
-        .applyInArrow(lambda pairs, members: _confirm_family(pairs, members, link_percent), "a long, b long")
-    )
-
-
 def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
     """Find groups of documents that near-duplicate links connect.
 
@@ -303,9 +269,10 @@ def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
     reps = sketches.join(
         classes.select(F.col("rep").alias("doc_id"), "set_high", "set_low"), ["doc_id", "set_high", "set_low"]
     )
-    places = reps.select(F.col("doc_id").alias("rep"), F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), F.min("rep").alias("centre"))
-    buckets = stored(places.join(shared.where("members > 1"), "bucket"), "buckets")
+    places = reps.select(F.col("doc_id").alias("rep"), "n_shingles", F.explode("bands").alias("bucket"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, 8 * F.sum("n_shingles") / BLOCK_BYTES)).cast("int")
+    shared = places.groupBy("bucket").agg(F.count("*").alias("members"), blocks.alias("blocks"), F.min("rep").alias("centre"))
+    buckets = stored(places.drop("n_shingles").join(shared.where("members > 1"), "bucket"), "buckets")
     members = buckets.select(F.col("rep").alias("doc_id")).distinct()
     candidates = stored(texts.join(sent_if_small(members), "doc_id", "left_semi"), "candidate-texts")
 
@@ -317,10 +284,12 @@ def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
 
     open_members = buckets.join(labels, "rep", "left").withColumn("label", F.coalesce("label", "rep"))
     divided = open_members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    open_members = stored(open_members.join(divided.where("low < high").select("bucket"), "bucket"), "open-members")
+    needed = open_members.select(F.col("rep").alias("doc_id")).distinct()
+    sets = candidates.join(needed, "doc_id", "left_semi").mapInArrow(_set_batches, "doc_id long, shingles binary")
     open_members = (
-        open_members.join(divided.where("low < high").select("bucket"), "bucket")
+        open_members.join(stored(sets, "full-sets").withColumnRenamed("doc_id", "rep"), "rep")
         .join(reps.select(F.col("doc_id").alias("rep"), "n_shingles", "signs", "bands"), "rep")
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("left_block", F.least("block", "facing"))
@@ -328,9 +297,9 @@ def duplicate_groups(docs: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
         .drop("centre", "members", "blocks", "facing")
     )
     apart = open_members.groupBy("bucket", "left_block", "right_block").applyInArrow(
-        lambda group: _close_pairs(group, link_percent), "a long, b long"
+        lambda group: _bucket_links(group, link_percent), "a long, b long"
     )
-    all_links = links.unionByName(_confirmed_by_family(apart, candidates, link_percent))
+    all_links = links.unionByName(apart)
     components = connected_components(all_links)
 
     groups = classes.join(components.withColumnRenamed("node", "rep"), "rep", "left").select(

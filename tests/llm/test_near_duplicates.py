@@ -99,6 +99,6 @@ def test_close_copies_below_the_threshold_are_sent_once_each(spark, monkeypatch)
         return result
 
     monkeypatch.setattr(near_duplicates, "stored", noted)
-    monkeypatch.setattr(near_duplicates, "FAMILY_MEMBERS", 40)
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 40)
     assert found(duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))) == brute_force(rows)
     assert 0 < sent[0] <= len(rows)
