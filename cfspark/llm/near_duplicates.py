@@ -44,8 +44,8 @@ MAX_MISSED = 1e-5
 SIGNS = 4
 #: Members of a bucket compared with each other in one task.
 BLOCK_MEMBERS = 4096
-#: Bytes of full sets in one block.
-BLOCK_BYTES = 32 << 20
+#: Bytes of full sets in one block; a worker holds two blocks and an index of their values.
+BLOCK_BYTES = 8 << 20
 
 _SKETCH_SCHEMA = (
     "doc_id long, n_shingles long, set_high long, set_low long, signs binary, bands array<long>"
