@@ -6,14 +6,28 @@ checkpoint folder."""
 from pyspark.sql import DataFrame, SparkSession
 
 from cfspark.plans.workspace import fresh_dir
+from cfspark.sources.tables import table_path
+from cfspark.sources.versioned import file_system
 from cfspark.streaming import feed_stream as fs
 
 FEED_FILE = "rating_events.parquet"
 
 
+def _feed(spark: SparkSession, tables_dir: str) -> dict:
+    """Where a stream finds the feed table: a folder of files, or one file beside other tables.
+
+    A stream watches the files right in its source folder, so a table stored as
+    a folder is the source itself.
+    """
+    files, path = file_system(spark, table_path(tables_dir, "rating_events"))
+    if files.getFileStatus(path).isDirectory():
+        return {"source_dir": path.toString()}
+    return {"source_dir": tables_dir, "file_glob": FEED_FILE}
+
+
 def _run(start, spark: SparkSession, tables_dir: str, purpose: str, **options) -> str:
     root = fresh_dir(spark, purpose)
-    query = start(spark, tables_dir, root, file_glob=FEED_FILE, **options)
+    query = start(spark, state_root=root, **_feed(spark, tables_dir), **options)
     query.awaitTermination()
     return root
 

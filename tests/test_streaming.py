@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cfspark.operators.feed import latest_valid_ratings
+from cfspark.plans import streams
 from cfspark.sources.bucketed import BucketedTable
 from cfspark.sources.tables import read_table
 from cfspark.streaming import feed_stream as fs
@@ -199,3 +200,17 @@ def test_a_conflicting_redelivery_in_a_later_batch_changes_nothing(spark):
     current, quarantined, _, events = results[0]
     assert len(current) == len(quarantined) == 1 and "event_id=2" in current[0] and "event_id=1" in quarantined[0]
     assert len(events) == 2 and "n_deliveries=2" in events[0]
+
+
+@pytest.fixture(scope="module")
+def feed_folder(spark, small_dir):
+    """The tables folder of a feed that is stored as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    read_table(spark, small_dir, "rating_events").repartition(3).write.parquet(os.path.join(folder, "rating_events.parquet"))
+    return folder
+
+
+def test_item_counts_of_a_feed_stored_as_a_folder(spark, small_dir, feed_folder):
+    expected = sorted(streams.stream_item_counts(spark, small_dir).collect())
+    assert expected and sorted(streams.stream_item_counts(spark, feed_folder).collect()) == expected
+    assert streams.stream_dedupe_events(spark, feed_folder).count() == streams.stream_dedupe_events(spark, small_dir).count()
