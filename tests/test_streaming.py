@@ -214,3 +214,8 @@ def test_item_counts_of_a_feed_stored_as_a_folder(spark, small_dir, feed_folder)
     expected = sorted(streams.stream_item_counts(spark, small_dir).collect())
     assert expected and sorted(streams.stream_item_counts(spark, feed_folder).collect()) == expected
     assert streams.stream_dedupe_events(spark, feed_folder).count() == streams.stream_dedupe_events(spark, small_dir).count()
+
+
+def test_hourly_counts_of_a_feed_stored_as_a_folder(spark, small_dir, feed_folder):
+    expected = sorted(streams.stream_watermarked_hourly_counts(spark, small_dir).collect())
+    assert expected and sorted(streams.stream_watermarked_hourly_counts(spark, feed_folder).collect()) == expected
