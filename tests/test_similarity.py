@@ -201,3 +201,22 @@ def test_pair_layout_follows_ids_and_pairs(spark):
     users, items = spark.range(1000), spark.range(40)
     many = users.withColumnRenamed("id", "user_id").join(items.withColumnRenamed("id", "item_id"), F.lit(True))
     assert pair_layout(many) == PairLayout(True, 7)
+
+
+def test_blocks_stay_few_as_pairs_grow(spark):
+    # 2,000 items of 1,000 users give a billion pairs from 2 million rows.
+    users, items = spark.range(1000), spark.range(2000)
+    many = users.withColumnRenamed("id", "user_id").join(items.withColumnRenamed("id", "item_id"), F.lit(True))
+    assert pair_layout(many) == PairLayout(True, 36)
+
+
+@pytest.mark.parametrize("symmetric", [False, True])
+def test_best_pairs_chosen_in_blocks_are_those_of_all_pairs(spark, small_dir, symmetric, monkeypatch):
+    from cfspark.operators import similarity
+
+    ratings = read_table(spark, small_dir, "ratings")
+    graphs = []
+    for blocks in (0, 3):
+        monkeypatch.setattr(similarity, "pair_layout", lambda kept: PairLayout(blocks=blocks))
+        graphs.append(sorted(build_neighbors(ratings, "corated", 20, 60, 5, symmetric).collect()))
+    assert graphs[0] and graphs[0] == graphs[1]
