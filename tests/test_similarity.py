@@ -2,9 +2,11 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cfspark.operators import pair_blocks
 from cfspark.operators.recommend import recommend_user_cf
 from cfspark.operators.similarity import (
     build_neighbors,
@@ -220,3 +222,22 @@ def test_best_pairs_chosen_in_blocks_are_those_of_all_pairs(spark, small_dir, sy
         monkeypatch.setattr(similarity, "pair_layout", lambda kept: PairLayout(blocks=blocks))
         graphs.append(sorted(build_neighbors(ratings, "corated", 20, 60, 5, symmetric).collect()))
     assert graphs[0] and graphs[0] == graphs[1]
+
+
+def test_pairs_tied_with_the_last_one_held_are_dropped_at_once():
+    best = pair_blocks._Best(np.array([1, 2]), k=2, bounded=True, min_overlap=1)
+
+    def add(user1, partners):
+        ones = np.ones(len(partners))
+        best.add({"user1": np.full(len(partners), user1), "user2": np.array(partners), "dot": ones, "sumsq1": ones,
+                  "sumsq2": ones, "overlap": np.ones(len(partners), int)})
+
+    add(1, [10, 11, 12])
+    best.rank()
+    add(1, list(range(12, 2000)))
+    assert best.pending == 0
+    add(1, [9, 13])
+    add(2, [30])
+    assert best.pending == 2
+    best.rank()
+    assert [*zip(best.held[0]["user1"], best.held[0]["user2"])] == [(1, 9), (1, 10), (2, 30)]
