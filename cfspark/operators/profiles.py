@@ -1,5 +1,7 @@
 """Per-user and per-item statistics and data-quality summaries of ratings."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,14 +83,21 @@ def rating_value_histogram(ratings: DataFrame) -> DataFrame:
     return counts.select("rating", "n_rows", (F.col("n_rows") / total).alias("share"))
 
 
+#: Ratings of one task of the quality report, and the most tasks, up to which Spark deals rows out without holding them.
+REPORT_ROWS, REPORT_TASKS = 500_000, 200
+
+
 def ratings_quality_report(ratings: DataFrame) -> DataFrame:
     """One row describing how dirty a ratings table is.
 
+    Nearly every key is new, so a sum before the shuffle would hold all rows of
+    an input file.  Rows are dealt out by key instead, to tasks of bounded size.
     Rows are first collapsed to distinct (user, item, rating) with their
     multiplicity, then to keys; item row counts travel in the same union so
     the final figures come from a single global aggregate.
     """
-    classified = classify_ratings(ratings)
+    tasks = min(max(math.ceil(ratings.count() / REPORT_ROWS), 1), REPORT_TASKS)
+    classified = classify_ratings(ratings.repartition(tasks, "user_id", "item_id"))
     per_row = classified.groupBy("user_id", "item_id", "rating", "reason").agg(F.count(F.lit(1)).alias("m"))
     per_key = per_row.groupBy("user_id", "item_id").agg(
         F.sum("m").alias("n"),

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from cfspark.operators import profiles as profile_operators
 from cfspark.plans import feed, profiles, recommendations
 
 
@@ -34,3 +35,13 @@ def test_recommendations_limit_before_the_shuffle(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_quality_report_deals_rows_out_by_key_before_it_sums(spark, small_dir, monkeypatch):
+    report = profiles.ratings_quality_report(spark, small_dir).collect()
+    monkeypatch.setattr(profile_operators, "REPORT_ROWS", 500)
+    df = profiles.ratings_quality_report(spark, small_dir)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+L, item_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, item_id#\d+L, rating", plan)
+    assert df.collect() == report
