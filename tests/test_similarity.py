@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,3 +242,38 @@ def test_pairs_tied_with_the_last_one_held_are_dropped_at_once():
     assert best.pending == 2
     best.rank()
     assert [*zip(best.held[0]["user1"], best.held[0]["user2"])] == [(1, 9), (1, 10), (2, 30)]
+
+
+def test_users_with_enough_perfect_partners_meet_no_later_block(spark, monkeypatch):
+    # 90 users share one item, so every pair scores 1 and the smaller ids win.
+    rows = [(user, 1, 5.0) for user in range(90)]
+    ratings = _ratings(spark, rows).withColumnRenamed("rating", "value")
+    best = pair_blocks.pair_sums_in_blocks(ratings, 3, k=2)
+    expected = {(u, v) for u in range(90) for v in (u + 1, u + 2) if v < 90}
+    assert {(r.user1, r.user2) for r in best.collect()} == expected
+
+    def part(block, piece, users):
+        columns = {"item_id": [1] * len(users), "user_id": users, "value": [5.0] * len(users), "_piece": [piece] * len(users)}
+        (packed,) = pair_blocks._pack(iter([pa.RecordBatch.from_pydict(columns)]))
+        return packed.append_column("_block", pa.array([block]))
+
+    met = []
+    meet = pair_blocks._meet
+    monkeypatch.setattr(pair_blocks, "_meet", lambda own, rows, *rest: met.append(len(rows)) or meet(own, rows, *rest))
+    parts = [part(0, 0, [*range(30)]), part(0, 1, [*range(30, 60)]), part(0, 2, [*range(60, 90)])]
+    found = [*pair_blocks._sum_block([30, 60], 2, False, True, 1)(iter(parts))]
+    assert sum(batch.num_rows for batch in found) == 60
+    # Only the last two users lack partners in their own block, and nobody needs the third.
+    assert met == [30, 2]
+
+
+def test_neighbors_of_chosen_users_only(spark, small_dir, monkeypatch):
+    from cfspark.operators import similarity
+
+    ratings = read_table(spark, small_dir, "ratings")
+    users = ratings.filter("user_id % 3 = 0").select("user_id").distinct()
+    for blocks in (0, 3):
+        monkeypatch.setattr(similarity, "pair_layout", lambda kept: PairLayout(blocks=blocks))
+        everyone = build_neighbors(ratings, "corated", 20, 60, 5).filter("user1 % 3 = 0").select("user1", "user2", "similarity")
+        chosen = build_neighbors(ratings, "corated", 20, 60, 5, users=users).select("user1", "user2", "similarity")
+        assert sorted(chosen.collect()) == sorted(everyone.collect()) != []
