@@ -1,69 +1,50 @@
 """A stored neighbour graph that follows its ratings.
 
-Next to the graph lie the sums behind every similarity: dot product, squares and
-overlap of each user pair.  When ratings change, only the terms of changed
-rating rows are added and subtracted, so the work grows with the changes and the
-raters of their items, not with all pairs.  An item that enters or leaves the
-popularity band counts as changed whole.  Sums of whole scores stay exact,
-whatever the number of refreshes.
-
-Both tables are bucketed by the user who gets the neighbours; users without a
-changed pair keep their rows.
+When ratings change, only the neighbours of users with a changed pair are looked
+for again, and all other users keep their rows.  A pair changes when one of its two
+users has a changed rating row of an item that both rated.  An item that enters or
+leaves the popularity band counts as changed whole.  No pair sums are stored, as
+there are hundreds of pairs for every edge of the graph.
+
+The graph is bucketed by the user who gets the neighbours, so only the buckets of
+these users are written again.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cfspark.functions.numeric import half_up_units
 from cfspark.operators.feed import first_deliveries, upsert_ratings
 from cfspark.operators.prepare import filter_items_by_popularity
-from cfspark.operators.similarity import RANK_DECIMALS, corated_similarity, pair_components, pair_layout, top_k_neighbors
+from cfspark.operators.similarity import RANK_DECIMALS, build_neighbors
 from cfspark.plans.feed import VALID_EVENTS_SQL
 from cfspark.plans.neighbors import NEIGHBORS_RAW_TOP25_SQL
 from cfspark.plans.workspace import fresh_dir
-from cfspark.schemas import NEIGHBORS, PAIR_SUMS, RATING_EVENTS
+from cfspark.schemas import NEIGHBORS, RATING_EVENTS, RATINGS
 from cfspark.sources.bucketed import BucketedTable
 from cfspark.sources.files import read_ratings_csv, write_csv, write_neighbors_csv, write_ratings_csv
 from cfspark.sources.tables import read_table
 
-_SUMS = ("dot", "sumsq1", "sumsq2", "overlap")
 
+def users_with_changed_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The users u with a pair u < v whose shared rows differ between the banded ratings ``old`` and ``new``.
 
-def pair_sum_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """What to add to the pair sums of the banded ratings ``old`` to get those of ``new``.
-
-    With c and c' the number of times that a row occurs in either table, the
-    rows x and y of a pair count c'(x)c'(y) - c(x)c(y) times more, which is
-    (c'(x) - c(x))c'(y) + c(x)(c'(y) - c(y)).  One factor of each term belongs
-    to a changed row, so only these are joined with the raters of their items.
+    Among them may be a few whose pairs are the same: users with a changed row of
+    their own, and those whose row of a changed item is in only one of the tables.
     """
-    counted = old.withColumns({"before": F.lit(1), "after": F.lit(0)}).unionByName(
-        new.withColumns({"before": F.lit(0), "after": F.lit(1)})
-    )
-    rows = counted.groupBy("user_id", "item_id", "rating").agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-    rows = rows.persist()
-    changed = rows.filter("before <> after")
-
-    def side(table: DataFrame, place: int, weight: str) -> DataFrame:
-        user, value = F.col("user_id").alias(f"user{place}"), F.col("rating").alias(f"value{place}")
-        return table.select("item_id", user, value, F.expr(weight).alias(f"weight{place}"))
-
-    terms = side(changed, 1, "after - before").join(side(rows, 2, "after"), "item_id").filter("user1 < user2")
-    terms = terms.unionByName(
-        side(rows, 1, "before").join(side(changed, 2, "after - before"), "item_id").filter("user1 < user2")
-    )
-    weight, v1, v2 = F.col("weight1") * F.col("weight2"), F.col("value1"), F.col("value2")
-    products = {"dot": v1 * v2, "sumsq1": v1 * v1, "sumsq2": v2 * v2, "overlap": F.lit(1)}
-    sums = [F.coalesce(F.sum(weight * product), F.lit(0)).alias(name) for name, product in products.items()]
-    return terms.filter(weight != 0).groupBy("user1", "user2").agg(*sums).filter(" or ".join(f"{name} <> 0" for name in _SUMS))
+    counted = old.withColumn("change", F.lit(-1)).unionByName(new.withColumn("change", F.lit(1)))
+    # The band bounds the rows of an item, so its rows can meet in one task.
+    rows = counted.repartition("item_id").groupBy("item_id", "user_id", "rating").agg(F.sum("change").alias("change"))
+    changed = F.when(F.col("change") != 0, F.col("user_id"))
+    last_changed = F.max(changed).over(Window.partitionBy("item_id"))
+    return rows.withColumn("last_changed", last_changed).filter("user_id <= last_changed").select("user_id").distinct()
 
 
 @dataclass(frozen=True)
 class StoredGraph:
-    """A raw co-rated neighbour graph under ``root`` with the sums that it follows from."""
+    """A raw co-rated neighbour graph under ``root``."""
 
     root: str
     lo: int = 50
@@ -71,49 +52,30 @@ class StoredGraph:
     k: int = 25
     buckets: int = 64
 
-    def _table(self, name: str, schema: StructType) -> BucketedTable:
-        return BucketedTable(f"{self.root}/{name}", schema, f"pmod(xxhash64(user1), {self.buckets})")
-
-    @property
-    def pairs(self) -> BucketedTable:
-        return self._table("pairs", PAIR_SUMS)
-
     @property
     def graph(self) -> BucketedTable:
-        return self._table("graph", NEIGHBORS)
+        return BucketedTable(f"{self.root}/graph", NEIGHBORS, f"pmod(xxhash64(user1), {self.buckets})")
 
-    def _best(self, pairs: DataFrame) -> DataFrame:
-        return top_k_neighbors(corated_similarity(pairs), self.k).select("user1", "user2", "similarity")
+    def _neighbors(self, ratings: DataFrame, users: DataFrame = None) -> DataFrame:
+        found = build_neighbors(ratings, "corated", self.lo, self.hi, self.k, users=users)
+        return found.select("user1", "user2", "similarity")
 
     def build(self, ratings: DataFrame) -> None:
-        """Build both tables from scratch, unless they exist."""
-        spark, everywhere = ratings.sparkSession, list(range(self.buckets))
-        kept = filter_items_by_popularity(ratings, self.lo, self.hi)
-        sums = [F.coalesce(name, F.lit(0)).alias(name) for name in _SUMS]
-        if self.pairs.version(spark) < 0:
-            self.pairs.rewrite(spark, 0, everywhere, lambda _: pair_components(kept, pair_layout(kept)).select("user1", "user2", *sums))
-        self.graph.rewrite(spark, 0, everywhere, lambda _: self._best(self.pairs.read(spark)))
+        """Build the graph from scratch, unless it exists."""
+        self.graph.rewrite(ratings.sparkSession, 0, list(range(self.buckets)), lambda _: self._neighbors(ratings))
 
     def refresh(self, old: DataFrame, new: DataFrame) -> None:
-        """Bring both tables from the ratings ``old``, which they follow from, to ``new``."""
+        """Bring the graph from the ratings ``old``, which it follows from, to ``new``."""
         spark = old.sparkSession
-        number = self.graph.version(spark) + 1
-        changes = pair_sum_changes(*(filter_items_by_popularity(ratings, self.lo, self.hi) for ratings in (old, new))).persist()
-        buckets = self.pairs.buckets_of(changes)
-
-        def add(stored: DataFrame) -> DataFrame:
-            sums = stored.unionByName(changes).groupBy("user1", "user2").agg(*(F.sum(name).alias(name) for name in _SUMS))
-            return sums.filter("overlap > 0")
-
-        self.pairs.rewrite(spark, number, buckets, add)
-        users = changes.select("user1").distinct()
+        banded = (filter_items_by_popularity(ratings, self.lo, self.hi) for ratings in (old, new))
+        users = users_with_changed_pairs(*banded).persist()
+        user1 = users.withColumnRenamed("user_id", "user1")
 
-        def rank(stored: DataFrame) -> DataFrame:
-            affected = self.pairs.read(spark, buckets).join(users, "user1", "left_semi")
-            return stored.join(users, "user1", "left_anti").unionByName(self._best(affected))
+        def search(stored: DataFrame) -> DataFrame:
+            return stored.join(user1, "user1", "left_anti").unionByName(self._neighbors(new, users))
 
-        self.graph.rewrite(spark, number, buckets, rank)
-        changes.unpersist()
+        self.graph.rewrite(spark, self.graph.version(spark) + 1, self.graph.buckets_of(user1), search)
+        users.unpersist()
 
 
 def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -134,7 +96,10 @@ def refresh_neighbors_after_feed(spark: SparkSession, tables_dir: str) -> DataFr
     stored = StoredGraph(fresh_dir(spark, "neighbor-graph"))
     stored.build(ratings)
     old = stored.graph.read(spark)
-    stored.refresh(ratings, upsert_ratings(ratings, first_deliveries(read_table(spark, tables_dir, "rating_events"))))
+    # Stored once, as the refresh reads the merged ratings several times.
+    merged = fresh_dir(spark, "merged-ratings")
+    upsert_ratings(ratings, first_deliveries(read_table(spark, tables_dir, "rating_events"))).write.parquet(merged)
+    stored.refresh(ratings, spark.read.schema(RATINGS).parquet(merged))
     return graph_changes(old, stored.graph.read(spark))
 
 

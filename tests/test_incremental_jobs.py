@@ -34,6 +34,26 @@ def test_a_refreshed_graph_equals_a_new_one(spark, small_dir, tmp_path):
         assert kinds == {"kept"} if number == 2 else "added" in kinds
 
 
+def test_only_users_with_a_changed_pair_are_searched_again(spark):
+    # Made-up ratings: users 1 to 3 share item 10, users 4 to 6 share item 20.  User 2 changes a score.
+    def table(score):
+        rows = [(1, 10, 5.0), (2, 10, score), (3, 10, 7.0), (4, 20, 5.0), (5, 20, 6.0), (6, 20, None)]
+        return spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+
+    def changed(old, new):
+        return {row.user_id for row in neighbor_refresh.users_with_changed_pairs(old, new).collect()}
+
+    assert changed(table(6.0), table(8.0)) == {1, 2}
+    assert changed(table(6.0), table(6.0)) == set()
+    assert changed(table(6.0), table(6.0).filter("item_id = 10")) == {4, 5, 6}
+
+
+def test_a_stored_graph_holds_no_pair_sums(spark, small_dir, tmp_path):
+    stored = neighbor_refresh.StoredGraph(str(tmp_path), 20, 60, 5)
+    stored.build(read_table(spark, small_dir, "ratings"))
+    assert os.listdir(tmp_path) == ["graph"]
+
+
 def test_stored_factors_serve_new_users(spark, small_dir, tmp_path):
     old, new, factors, lists = (os.path.join(tmp_path, name) for name in ("old", "new", "factors", "lists"))
     ratings = read_table(spark, small_dir, "ratings")
